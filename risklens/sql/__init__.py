@@ -1,0 +1,22 @@
+"""Independent SQL statements of query results, used to check the Spark jobs.
+
+Each ``<query>.sql`` file beside this module is DuckDB SQL over the raw export
+tables registered as views under their own names. They restate what a job
+returns in plain SQL, so tests can compare the two engines.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, one per ``.sql`` file in this package."""
+    out = {}
+    for name in sorted(os.listdir(_HERE)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out

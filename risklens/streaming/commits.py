@@ -1,0 +1,51 @@
+"""A small commit log for restartable incremental jobs.
+
+Each committed step writes a complete new version of its table to a fresh
+folder and then a one-line JSON commit record; the record is the commit point.
+Readers follow the newest record, so a step that stopped half way (a version
+folder without a record) is simply ignored and redone on restart.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def commits(spark: SparkSession, root: str) -> list[dict]:
+    """All commit records under ``root``, oldest first."""
+    fs, base = _fs(spark, f"{root.rstrip('/')}/_commits")
+    if not fs.exists(base):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("c"))
+    out = []
+    for name in names:
+        lines = spark.read.text(f"{root.rstrip('/')}/_commits/{name}").collect()
+        if lines:
+            out.append(json.loads(lines[0]["value"]))
+    return out
+
+
+def latest(spark: SparkSession, root: str) -> dict | None:
+    found = commits(spark, root)
+    return found[-1] if found else None
+
+
+def new_version_path(root: str, label: str) -> str:
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, root: str, record: dict) -> None:
+    """Append a commit record (sequence number = number of earlier commits)."""
+    seq = len(commits(spark, root))
+    text = json.dumps(record, sort_keys=True, default=str)
+    (spark.createDataFrame([(text,)], "value string").coalesce(1)
+     .write.mode("errorifexists").text(f"{root.rstrip('/')}/_commits/c{seq:09d}"))
