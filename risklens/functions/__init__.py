@@ -16,6 +16,7 @@ from risklens.functions.scores import (
     financial_year_from_date,
     financial_year_label,
     floor_zero,
+    hashed_uid,
     ratio_pct,
     risk_band,
     safe_rate,
@@ -38,7 +39,7 @@ from risklens.functions.text import (
 __all__ = [
     "HIGH_BANDS", "NULL_TOKENS", "RISK_BANDS", "SUMMARY_SERIALS",
     "clean_text", "clip", "exp_severity", "financial_year_from_date", "financial_year_label",
-    "floor_zero", "is_blank", "is_summary_serial", "link_key", "match_text", "null_tokens",
+    "floor_zero", "hashed_uid", "is_blank", "is_summary_serial", "link_key", "match_text", "null_tokens",
     "nullif_blank", "parse_bool", "parse_date", "parse_money", "parse_number", "parse_timestamp",
     "ratio_pct", "risk_band", "safe_rate", "stable_uid", "to_int_nullable", "utrim",
     "weighted_mean_available",

@@ -76,6 +76,23 @@ def financial_year_label(supplied: Column | str, d: Column | str) -> Column:
     return F.coalesce(nullif_blank(supplied), financial_year_from_date(d))
 
 
-def stable_uid(*candidates: Column | str) -> Column:
-    """First candidate that is non-blank after trimming, trimmed and lower-cased."""
-    return F.lower(F.coalesce(*[nullif_blank(c) for c in candidates]))
+def hashed_uid(schema_types: dict[str, str], columns: Sequence[str], length: int = 20) -> Column:
+    """First ``length`` hex digits of SHA-1 over ``columns`` joined by '|'.
+
+    ``schema_types`` is ``dict(df.dtypes)``. Null is written as '' and
+    fractional numbers through decimal(38,2) (so 1e7 is '10000000.00'), giving
+    one canonical text whatever the engine's default number format.
+    """
+    parts = []
+    for c in columns:
+        kind = schema_types.get(c, "string")
+        text = F.col(c).cast("decimal(38,2)").cast("string") if kind in ("double", "float") else F.col(c).cast("string")
+        parts.append(F.coalesce(text, F.lit("")))
+    return F.substring(F.sha1(F.concat_ws("|", *parts)), 1, length)
+
+
+def stable_uid(*candidates: Column | str, fallback: Column | None = None) -> Column:
+    """First candidate that is non-blank after trimming, trimmed and lower-cased;
+    ``fallback`` (for example :func:`hashed_uid`) when every candidate is blank."""
+    uid = F.lower(F.coalesce(*[nullif_blank(c) for c in candidates]))
+    return uid if fallback is None else F.coalesce(uid, fallback)

@@ -15,10 +15,11 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "null"]
 # Serial-number texts that mark export footer rows (compared trimmed, lower-cased).
 SUMMARY_SERIALS = ["grand total", "total", "sub total", "subtotal"]
 
-# Java regex with UNICODE_CHARACTER_CLASS: \s is the Unicode White_Space set,
-# so tabs, U+00A0 and U+3000 count as blanks.
-_EDGE_BLANKS = r"(?U)^\s+|\s+$"
-_INNER_BLANKS = r"(?U)\s+"
+# The Unicode White_Space characters: tab to carriage return, space, U+0085, U+00A0,
+# U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
+_SPACES = " " * len(WHITESPACE)
 
 
 def _col(c: Column | str) -> Column:
@@ -33,12 +34,17 @@ def null_tokens(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Trim Unicode white space at both ends (Spark's ``trim`` strips only spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
+def blanks_to_spaces(c: Column | str) -> Column:
+    """Every Unicode white-space character replaced by a plain space (no regex)."""
+    return F.translate(_col(c), WHITESPACE, _SPACES)
 
 
 def clean_text(c: Column | str) -> Column:
     """Trim Unicode blanks and turn each inner run into one space; keeps case and null."""
-    return F.regexp_replace(utrim(c), _INNER_BLANKS, " ")
+    return F.trim(F.regexp_replace(blanks_to_spaces(c), "  +", " "))
 
 
 def match_text(c: Column | str) -> Column:

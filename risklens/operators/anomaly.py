@@ -232,3 +232,18 @@ def score_matrix(spark: SparkSession, matrix: DataFrame, package: ModelPackage,
                  keep: Sequence[str] = ()) -> DataFrame:
     """Raw score, decision value and label for every matrix row."""
     return score_rows(spark, matrix, key, package.features, package.forest, keep)
+
+
+def score_with_package(spark: SparkSession, df: DataFrame, package: ModelPackage, key: str = "work_uid",
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """Score new rows with a loaded package: impute each model feature with the
+    package's training median (0 when the package has none), score, and place
+    each score against the package's reference distribution."""
+    cols = [F.col(key)] + [F.col(k) for k in keep if k != key]
+    for c in package.features:
+        fill = float(package.medians.get(c, 0.0))
+        src = clean_feature(c) if c in df.columns else F.lit(None).cast("double")
+        cols.append(F.coalesce(src, F.lit(fill)).alias(c))
+    matrix = df.select(*cols)
+    raw = score_rows(spark, matrix, key, package.features, package.forest, keep)
+    return percentile_against(spark, raw, "ml_raw_anomaly_score", package.reference)

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from risklens.functions.scores import financial_year_label, floor_zero, stable_uid
+from risklens.functions.scores import financial_year_label, floor_zero, hashed_uid, stable_uid
+from risklens.functions.text import clean_text
 
 # Minimum length of the normalised description for two works to count as duplicates.
 MIN_DUPLICATE_TEXT_LENGTH = 8
@@ -113,7 +114,7 @@ def data_quality(df: DataFrame) -> DataFrame:
 def work_text(df: DataFrame) -> Column:
     """Normalised description: coalesce(description, title, ''), lower-cased, blanks collapsed."""
     text = F.coalesce(F.col("work_description"), F.col("work"), F.lit(""))
-    return F.regexp_replace(F.regexp_replace(F.lower(text), r"(?U)\s+", " "), r"^ | $", "")
+    return clean_text(F.lower(text))
 
 
 def duplicate_groups(df: DataFrame) -> DataFrame:
@@ -135,9 +136,17 @@ def duplicate_groups(df: DataFrame) -> DataFrame:
             .drop("_group_n"))
 
 
+# Attributes hashed into a uid when a work has no id, code or link key.
+UID_HASH_COLUMNS = ("state", "ida", "mp", "constituency", "work", "work_description", "sanction_date",
+                    "sanction_amount")
+
+
 def with_work_uid(df: DataFrame) -> DataFrame:
-    """``work_uid``: first non-blank of work_id, work_code, link_key; trimmed, lower-cased."""
-    return df.withColumn("work_uid", stable_uid("work_id", "work_code", "link_key"))
+    """``work_uid``: first non-blank of work_id, id, work_code, link_key (trimmed, lower-cased);
+    a hash of the work's attributes when all are blank (never the case once keyed)."""
+    candidates = [c for c in ("work_id", "id", "work_code", "link_key") if c in df.columns]
+    hashed = hashed_uid(dict(df.dtypes), [c for c in UID_HASH_COLUMNS if c in df.columns])
+    return df.withColumn("work_uid", stable_uid(*candidates, fallback=hashed))
 
 
 def with_financial_year(df: DataFrame, supplied: str = "financial_year") -> DataFrame:

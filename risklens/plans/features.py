@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from risklens.operators.checks import require_unique_uids, shared_uids
+from pyspark.sql import functions as F
+
+from risklens.operators.checks import key_repeats, require_unique, require_unique_uids, shared_uids
 from risklens.operators.features import INTEGRITY_FLAGS
-from risklens.plans.linking import check_linkage
-from risklens.plans.stages import DEFAULT_AS_OF, master_works
-from risklens.sources.sinks import write_parquet
 from risklens.operators.linkage import expenditure_summary
-from risklens.plans.stages import cleaned
+from risklens.plans.stages import DEFAULT_AS_OF, cleaned_table, master_works
+from risklens.sources.sinks import write_parquet
 
 
 def build_master_works(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The feature build: clean, link, derive features and uids; checks that de-duplicated
-    sides and uids are unique. With ``out_dir`` it also replaces the master_works and
-    expenditure_summary tables there."""
-    check_linkage(spark, data_dir)
+    """The feature build: clean, link, derive features and uids.
+
+    Fails when the written master repeats a link key (a de-duplicated side
+    would have repeated its join key and the left joins added rows) or when a
+    uid is shared by several works. With ``out_dir`` it also replaces the
+    master_works and expenditure_summary tables there.
+    """
     master = master_works(spark, data_dir, as_of)
+    require_unique(key_repeats(master, F.col("link_key"), "master_works"), "linked work key")
     require_unique_uids(shared_uids(master), "error")
     if out_dir is not None:
         write_parquet(master, f"{out_dir.rstrip('/')}/master_works")
-        write_parquet(expenditure_summary(cleaned(spark, data_dir, "work_expenditure")),
+        write_parquet(expenditure_summary(cleaned_table(spark, data_dir, "work_expenditure")),
                       f"{out_dir.rstrip('/')}/expenditure_summary")
     return master
 

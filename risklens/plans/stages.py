@@ -42,28 +42,45 @@ from risklens.sources.exports import read_export
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small export stored as one or two Parquet row groups would otherwise be
+    cleaned by one or two tasks; a large scan is already split by Spark and is
+    left untouched (no extra shuffle).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The cleaned form of one raw export (lazy)."""
-    return clean_export(read_export(spark, data_dir, name), name)
+    return clean_export(spread(spark, read_export(spark, data_dir, name)), name)
+
+
+def cleaned_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The cleaned export written once per application (read by every later stage)."""
+    return written(spark, f"clean-{name}", (data_dir,), lambda: cleaned(spark, data_dir, name))
 
 
-def linked(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked(spark: SparkSession, data_dir: str, source=cleaned) -> DataFrame:
     """One row per latest sanctioned work with its recommendation, completion,
     payment summary and MP allocation (lazy; carries the chosen row's
-    financial_year, district and coordinates for later features)."""
+    financial_year, district and coordinates for later features).
+    ``source(spark, data_dir, name)`` supplies the cleaned exports."""
     return L.link_works(
-        L.latest_sanction(cleaned(spark, data_dir, "sanctioned_works")),
-        L.latest_recommendation(cleaned(spark, data_dir, "recommended_works")),
-        L.latest_completion(cleaned(spark, data_dir, "completed_works")),
-        L.expenditure_summary(cleaned(spark, data_dir, "work_expenditure")),
-        L.allocation_per_constituency(cleaned(spark, data_dir, "mp_allocation")),
+        L.latest_sanction(source(spark, data_dir, "sanctioned_works")),
+        L.latest_recommendation(source(spark, data_dir, "recommended_works")),
+        L.latest_completion(source(spark, data_dir, "completed_works")),
+        L.expenditure_summary(source(spark, data_dir, "work_expenditure")),
+        L.allocation_per_constituency(source(spark, data_dir, "mp_allocation")),
     )
 
 
 def master_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The master works table: linked works plus every per-work feature (written once)."""
     return written(spark, "master-works", (data_dir, str(as_of)),
-                   lambda: work_features(linked(spark, data_dir), as_of))
+                   lambda: work_features(linked(spark, data_dir, cleaned_table), as_of))
 
 
 def rule_scored_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -65,17 +65,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _workers_import_library(spark: SparkSession) -> bool:
+    def probe(_):
+        import importlib.util
+
+        return importlib.util.find_spec("risklens") is not None
+
+    return bool(spark.sparkContext.parallelize([0], 1).map(probe).first())
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas functions need it).
 
-    Zips the installed package once per application and registers it with
-    ``addPyFile``; Spark distributes it to every executor.
+    Where executors already have the package installed nothing is shipped.
+    Otherwise (a development checkout) the package is zipped once per
+    application and registered with ``addPyFile``, which distributes it.
     """
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if _workers_import_library(spark):
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
     handle, archive = tempfile.mkstemp(prefix="risklens-", suffix=".zip")
@@ -83,7 +96,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(archive)

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -114,12 +115,32 @@ def read_csv_text(spark: SparkSession, path: str, spec: ExportSpec | None = None
     return normalize_columns(reader.option("inferSchema", False).csv(path))
 
 
-def read_export(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw export named ``name`` from ``folder`` (``<folder>/<name>.<fmt>``)."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def read_export(spark: SparkSession, folder: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw export named ``name`` from ``folder`` (``<folder>/<name>.<fmt>``).
+
+    Without ``fmt``, Parquet is used when ``<name>.parquet`` exists and CSV
+    (every field as text) otherwise.
+    """
+    if fmt is None:
+        fmt = "parquet" if _exists(spark, f"{folder.rstrip('/')}/{name}.parquet") else "csv"
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     spec = EXPORTS.get(name)
     if fmt == "csv":
-        return read_csv_text(spark, path, spec)
+        df = read_csv_text(spark, path)
+        if spec is not None:
+            if "extracted_at" in spec.typed and "extracted_at" in df.columns:
+                df = df.withColumn("extracted_at", F.col("extracted_at").try_cast("timestamp_ntz"))
+            for c in spec.columns:
+                if c not in df.columns:
+                    df = df.withColumn(c, F.lit(None).cast("timestamp_ntz" if c in spec.typed else "string"))
+            return df.select(*spec.columns)
+        return df
     df = spark.read.parquet(path)
     if spec is None:
         return df
@@ -130,7 +151,7 @@ def read_export(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
 
 
 def read_exports(spark: SparkSession, folder: str, names: Iterable[str] = LINKED_SOURCES,
-                 fmt: str = "parquet") -> dict[str, DataFrame]:
+                 fmt: str | None = None) -> dict[str, DataFrame]:
     """Lazy frames for a set of exports; a missing path fails here, not later."""
     return {name: read_export(spark, folder, name, fmt) for name in names}
 
