@@ -20,23 +20,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def commits(spark: SparkSession, root: str) -> list[dict]:
-    """All commit records under ``root``, oldest first."""
+def _names(spark: SparkSession, root: str) -> list[str]:
     fs, base = _fs(spark, f"{root.rstrip('/')}/_commits")
     if not fs.exists(base):
         return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("c"))
-    out = []
-    for name in names:
-        lines = spark.read.text(f"{root.rstrip('/')}/_commits/{name}").collect()
-        if lines:
-            out.append(json.loads(lines[0]["value"]))
-    return out
+    return sorted(s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("c"))
+
+
+def _read(spark: SparkSession, root: str, name: str) -> dict | None:
+    lines = spark.read.text(f"{root.rstrip('/')}/_commits/{name}").collect()
+    return json.loads(lines[0]["value"]) if lines else None
+
+
+def commits(spark: SparkSession, root: str) -> list[dict]:
+    """All commit records under ``root``, oldest first."""
+    return [r for r in (_read(spark, root, n) for n in _names(spark, root)) if r is not None]
 
 
 def latest(spark: SparkSession, root: str) -> dict | None:
-    found = commits(spark, root)
-    return found[-1] if found else None
+    """The newest commit record (only that one is read)."""
+    names = _names(spark, root)
+    return _read(spark, root, names[-1]) if names else None
 
 
 def new_version_path(root: str, label: str) -> str:
@@ -45,7 +49,7 @@ def new_version_path(root: str, label: str) -> str:
 
 def commit(spark: SparkSession, root: str, record: dict) -> None:
     """Append a commit record (sequence number = number of earlier commits)."""
-    seq = len(commits(spark, root))
+    seq = len(_names(spark, root))
     text = json.dumps(record, sort_keys=True, default=str)
     (spark.createDataFrame([(text,)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{root.rstrip('/')}/_commits/c{seq:09d}"))

@@ -47,6 +47,7 @@ def _merge(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int)
     head = latest(spark, state_dir)
     if head is not None and int(head["batch_id"]) >= batch_id:
         return
+    batch = batch.persist()
     totals, vendors = _partials(batch)
     if head is not None:
         totals = totals.unionByName(spark.read.parquet(head["totals"]))
@@ -60,6 +61,7 @@ def _merge(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int)
     merged_totals.write.mode("errorifexists").parquet(totals_path)
     vendors.distinct().write.mode("errorifexists").parquet(vendors_path)
     commit(spark, state_dir, {"batch_id": batch_id, "totals": totals_path, "vendors": vendors_path})
+    batch.unpersist()
 
 
 def summary_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
