@@ -184,8 +184,7 @@ def train_package(spark: SparkSession, matrix: DataFrame, features: Sequence[str
 def training_summary(package: ModelPackage, completeness: dict, scores: DataFrame) -> dict:
     """Rows, features, trees, sample size, missing % per feature and min/median/max score."""
     rows = completeness["rows"]
-    missing = [round((rows - completeness["finite"].get(f, 0)) / rows * 100.0, 4) if rows else 0.0
-               for f in package.features]
+    missing = [(rows - completeness["finite"].get(f, 0)) / rows * 100.0 if rows else 0.0 for f in package.features]
     stats = scores.agg(F.min("ml_raw_anomaly_score").alias("min"), F.max("ml_raw_anomaly_score").alias("max")).first()
     med = group_quantiles(scores, "ml_raw_anomaly_score", [], {"median": 0.5}).first()
     return {"rows": rows, "features": package.features, "trees": package.trees, "sample_size": package.psi,

@@ -44,7 +44,7 @@ def confidence(df: DataFrame, model_features: Sequence[str]) -> DataFrame:
         present = sum((F.when(F.col(c).isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)) for c in cols), F.lit(0.0))
         return present / F.lit(float(len(cols)))
 
-    model = share([f"_raw_{c}" if f"_raw_{c}" in df.columns else c for c in model_features])
+    model = share(list(model_features))
     peer = F.least(F.coalesce(F.col("cost_peer_group_n").cast("double"), F.lit(0.0)) / F.lit(PEER_GROUP_FULL_CONFIDENCE),
                    F.lit(1.0))
     w = CONFIDENCE_WEIGHTS

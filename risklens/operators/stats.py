@@ -247,7 +247,8 @@ def numeric_profile(df: DataFrame, measures: Sequence[str], quantiles: Mapping[s
 
     Quantiles are exact linear interpolation at (count-1)*q, or sketch values
     with ``approx``. Every measure gets a row; with no values all figures are
-    null (count 0). All figures rounded to ``digits``.
+    null (count 0). Figures are rounded to ``digits`` unless it is None
+    (sketch quantiles are then actual values of the measure).
     """
     quantiles = dict(quantiles or PROFILE_QUANTILES)
     long = long_measures(df, measures)
@@ -262,8 +263,12 @@ def numeric_profile(df: DataFrame, measures: Sequence[str], quantiles: Mapping[s
     names = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     out = names.join(basic, "measure", "left").join(qs, "measure", "left")
     figures = ["min", *quantiles, "max", "mean"]
+
+    def shown(f: str) -> Column:
+        return F.col(f) if digits is None else F.round(F.col(f), digits)
+
     return out.select("measure", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-                      *[F.round(F.col(f), digits).alias(f) for f in figures])
+                      *[shown(f).alias(f) for f in figures])
 
 
 def bucket_frame(spark, bucket_sets: Mapping[str, Sequence[tuple[str, float | None, float | None]]]) -> DataFrame:

@@ -181,7 +181,7 @@ def numeric_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based profile of the same measures, for very large scopes."""
-    return numeric_profile(scored_works(spark, data_dir), PROFILE_MEASURES, approx=True)
+    return numeric_profile(scored_works(spark, data_dir), PROFILE_MEASURES, approx=True, digits=None)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

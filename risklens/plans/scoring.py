@@ -3,13 +3,9 @@ publishing with read-back verification, the ordered export and the run report.""
 
 from __future__ import annotations
 
-import logging
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from risklens.functions.scores import RISK_BANDS
 from risklens.operators.checks import (
     require_ranges,
     require_unique_uids,
@@ -19,11 +15,9 @@ from risklens.operators.checks import (
 )
 from risklens.operators.stats import numeric_profile
 from risklens.plans.stages import scored_works
-from risklens.session import shared_dir
+from risklens.session import scratch_path, shared_dir
 from risklens.sources.sinks import replace_table, write_csv
 
-log = logging.getLogger(__name__)
-
 # Scores described by the run report, in report order, and its upper percentiles.
 REPORT_SCORES = ("final_risk_score", "rule_risk_score", "ml_anomaly_percentile", "priority_score",
                  "confidence_score", "data_integrity_risk_score")
@@ -94,18 +88,30 @@ def publish_works_table(spark: SparkSession, data_dir: str, table_path: str | No
 def ordered_export(scored: DataFrame) -> DataFrame:
     """Works in review order with a 1-based position.
 
-    The order is total (uid breaks ties); positions come from a range-partitioned
-    sort plus per-partition offsets, which ``zipWithIndex`` computes without
-    moving all rows to one task.
+    The order is total (uid breaks ties). Rows are range-partitioned on the
+    sort keys and sorted inside each partition; each row's id then carries its
+    partition and its place in it. With the ids written to the shared folder,
+    the position is the row's place plus the sizes of all earlier partitions,
+    a prefix sum over one small row per partition. No step moves all rows to
+    one task.
     """
+    spark = scored.sparkSession
     cols = ["work_uid", "priority_score", "final_risk_score", "sanction_amount", "risk_category"]
-    ordered = scored.select(*cols).orderBy(F.col("priority_score").desc_nulls_last(),
-                                           F.col("final_risk_score").desc_nulls_last(),
-                                           F.col("sanction_amount").desc_nulls_last(), F.col("work_uid").asc())
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (p[1] + 1, *p[0]))
-    schema = "export_position long, work_uid string, priority_score double, final_risk_score double, " \
-             "sanction_amount double, risk_category string"
-    return scored.sparkSession.createDataFrame(indexed, schema)
+    keys = [F.col("priority_score").desc_nulls_last(), F.col("final_risk_score").desc_nulls_last(),
+            F.col("sanction_amount").desc_nulls_last(), F.col("work_uid").asc()]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stamped = (scored.select(*cols).repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+               .withColumn("_id", F.monotonically_increasing_id()))
+    path = scratch_path(spark, "ordered-export")
+    stamped.write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path).withColumns({
+        "_part": F.shiftright(F.col("_id"), 33), "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))})
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: a single-task window here is bounded by the partition count.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    out = rows.join(F.broadcast(offsets), "_part")
+    return out.select((F.col("_offset") + F.col("_local") + 1).cast("long").alias("export_position"), *cols)
 
 
 def ordered_risk_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -130,13 +136,3 @@ def run_report(scored: DataFrame) -> DataFrame:
 def score_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run report printed after scoring."""
     return run_report(scored_works(spark, data_dir))
-
-
-def band_counts(scored: DataFrame) -> DataFrame:
-    """Works per final band, in band order (a helper for quick checks)."""
-    dims = scored.sparkSession.createDataFrame([(b, i) for i, b in enumerate(RISK_BANDS, 1)], "risk_category string, o int")
-    counts = scored.groupBy("risk_category").count()
-    return dims.join(counts, "risk_category", "left").orderBy("o").drop("o")
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("reduce", "log", "logging")]

@@ -3,7 +3,6 @@ partition-independent, the reference distribution is thinned as specified."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from risklens.operators.anomaly import reference_scores
 from risklens.operators.iforest import Forest, ForestParams, average_path_length, sample_for_trees, score_rows, train_forest

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from risklens.functions.scores import hashed_uid, stable_uid
 from risklens.operators.cleaning import clean_export

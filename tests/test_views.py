@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from risklens.operators import scope as Sc
 from risklens.plans import analytics, scoring
@@ -106,4 +105,32 @@ def test_publish_and_ordered_export(spark, sf0001, pdf, tmp_path):
     assert report["passed"] and report["written_rows"] == len(pdf) and report["missing_required"] == []
     export = scoring.ordered_risk_export(spark, sf0001).toPandas().sort_values("export_position")
     assert list(export["export_position"]) == list(range(1, len(pdf) + 1))
-    assert export["priority_score"].is_monotonic_decreasing
+    expect = pdf.sort_values(["priority_score", "final_risk_score", "sanction_amount", "work_uid"],
+                             ascending=[False, False, False, True], na_position="last")
+    assert list(export["work_uid"]) == list(expect["work_uid"])
+
+
+def test_approximate_profile_laws(spark, sf0001, pdf):
+    approx = {r["measure"]: r for r in analytics.numeric_profile_approx(spark, sf0001).collect()}
+    for measure in ("final_risk_score", "sanction_amount", "utilization_pct"):
+        xs = pdf[measure].dropna()
+        xs = xs[abs(xs) != float("inf")].sort_values().to_numpy()
+        row = approx[measure]
+        assert row["count"] == len(xs)
+        assert row["mean"] == pytest.approx(xs.mean(), rel=1e-9)
+        for name, q in (("p10", 0.1), ("median", 0.5), ("p90", 0.9)):
+            v = row[name]
+            assert v in set(xs)
+            lo, hi = (xs < v).sum(), (xs <= v).sum()
+            assert lo - 0.01 * len(xs) <= q * len(xs) <= hi + 0.01 * len(xs)
+
+
+def test_approximate_cost_outliers_use_member_statistics(spark, sf0001):
+    from risklens.plans import signals
+
+    exact = {r["link_key"]: r for r in signals.cost_peer_outliers(spark, sf0001).collect()}
+    approx = {r["link_key"]: r for r in signals.approx_cost_peer_outliers(spark, sf0001).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(exact[k]["cost_peer_group_n"] == approx[k]["cost_peer_group_n"] for k in exact)
+    zero_exact = {k for k, r in exact.items() if r["cost_robust_z"] == 0.0 and r["cost_peer_group_n"] < 8}
+    assert all(approx[k]["cost_robust_z"] == 0.0 for k in zero_exact)
