@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from risklens.functions.scores import HIGH_BANDS, RISK_BANDS, ratio_pct, risk_band, safe_rate
 from risklens.operators.signals import SIGNALS
-from risklens.operators.stats import group_quantiles, join_on_groups
+from risklens.operators.stats import group_medians, group_quantiles, join_on_groups
 
 # Bands of sanctioned amount in rupees: label, inclusive lower, exclusive upper (None = unbounded).
 AMOUNT_BANDS = [
@@ -125,9 +125,8 @@ def group_stats(df: DataFrame, groups: Sequence[str], extra: Mapping[str, Column
     ]
     aggs += [c.alias(name) for name, c in (extra or {}).items()]
     out = df.groupBy(*groups).agg(*aggs)
-    for name, column in (medians or {"median_risk": "final_risk_score"}).items():
-        med = group_quantiles(df, column, groups, {name: 0.5}).drop("_n")
-        out = join_on_groups(out, med, groups, "left")
+    med = group_medians(df, groups, medians or {"median_risk": "final_risk_score"})
+    out = join_on_groups(out, med, groups, "left")
     works = F.col("works")
     return out.withColumns({
         "utilization_pct": ratio_pct(F.col("total_expenditure"), F.col("sanctioned_amount")),

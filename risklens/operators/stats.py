@@ -128,6 +128,22 @@ def group_quantiles(df: DataFrame, value: Column | str, groups: Sequence[str] =
     return _quantile_frame(pos, groups, probs)
 
 
+def group_medians(df: DataFrame, groups: Sequence[str], columns: Mapping[str, str],
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact medians of several columns per group in one ranking pass.
+
+    ``columns`` maps output names to value columns; the values are unpivoted
+    to (groups..., measure, value) so one distributed-rank pipeline serves all
+    of them. Groups keep null as their own value.
+    """
+    groups = list(groups)
+    names = list(columns)
+    long = df.select(*groups, *[F.col(c).cast("double").alias(n) for n, c in columns.items()]).unpivot(
+        groups, names, "_measure", "_x")
+    q = group_quantiles(long, "_x", [*groups, "_measure"], {"_med": 0.5}, buckets)
+    return q.groupBy(*groups).agg(*[F.max(F.when(F.col("_measure") == n, F.col("_med"))).alias(n) for n in names])
+
+
 def approx_group_quantiles(df: DataFrame, value: Column | str, groups: Sequence[str] = (),
                            probs: Mapping[str, float] | None = None,
                            accuracy: int = APPROX_ACCURACY) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from risklens.functions.parse import parse_money, parse_timestamp
 from risklens.functions.text import null_tokens
 from risklens.operators.cleaning import clean_export, summary_row_count
+from risklens.plans.stages import spread
 from risklens.sources.exports import EXPORTS, read_export
 from risklens.sources.sinks import write_parquet
 
@@ -21,7 +22,7 @@ def clean_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | No
     """Clean one export; with ``out_dir``, also replace ``<out_dir>/<name>_clean`` and log
     how many footer rows were dropped."""
     raw = read_export(spark, data_dir, name)
-    cleaned = clean_export(raw, name)
+    cleaned = clean_export(spread(spark, raw), name)
     if out_dir is not None:
         dropped = summary_row_count(raw, name).first()["summary_rows"]
         log.info("%s: dropped %d summary rows", name, dropped)

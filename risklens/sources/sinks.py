@@ -2,7 +2,9 @@
 
 A table is replaced by writing a complete new copy beside it and then swapping
 folders with the Hadoop file system's rename, so readers never see a half
-written table and a failed write leaves the old one in place.
+written table and a failed write leaves the old one in place. The previous
+copy is kept as a hidden sibling (``.<name>.retired-<id>``), which Spark
+readers skip; removing old copies is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str
     """Write ``df`` as the complete new content of ``path`` and swap it in.
 
     The new copy is written to a hidden sibling folder first; only after the
-    write job succeeds is the old folder moved aside and the new one renamed
-    into place. The old copy, which this call moved, is then deleted.
+    write job succeeds is the old folder moved aside (kept, for rollback) and
+    the new one renamed into place.
     """
     spark = df.sparkSession
     fs, target = _fs(spark, path)
@@ -52,8 +54,6 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str
         if retired is not None:
             fs.rename(retired, target)
         raise OSError(f"could not move the new copy into {path}")
-    if retired is not None:
-        fs.delete(retired, True)
     return path
 
 

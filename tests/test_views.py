@@ -134,3 +134,22 @@ def test_approximate_cost_outliers_use_member_statistics(spark, sf0001):
     assert all(exact[k]["cost_peer_group_n"] == approx[k]["cost_peer_group_n"] for k in exact)
     zero_exact = {k for k, r in exact.items() if r["cost_robust_z"] == 0.0 and r["cost_peer_group_n"] < 8}
     assert all(approx[k]["cost_robust_z"] == 0.0 for k in zero_exact)
+
+
+def test_group_stats_match_pandas(spark, sf0001, pdf):
+    got = analytics.group_risk_stats(spark, sf0001).toPandas()
+    for dim in ("state", "ida"):
+        part = got[got["dimension"] == dim].set_index("value")
+        for value, grp in pdf.groupby(pdf[dim].fillna("<null>"), dropna=False):
+            row = part.loc[None if value == "<null>" else value]
+            assert row["works"] == len(grp)
+            assert row["median_risk"] == pytest.approx(grp["final_risk_score"].median())
+            assert row["sanctioned_amount"] == pytest.approx(grp["sanction_amount"].fillna(0).sum())
+            high = grp["risk_category"].isin(["HIGH", "CRITICAL"]).sum()
+            assert row["high_or_critical_rate_pct"] == pytest.approx(high / len(grp) * 100)
+    sectors = analytics.sector_stats(spark, sf0001).toPandas()
+    for _, row in sectors.iterrows():
+        grp = pdf[pdf["work_category"].isna()] if row["work_category"] is None else \
+            pdf[pdf["work_category"] == row["work_category"]]
+        expect = grp["sanction_amount"].median()
+        assert (pd.isna(row["median_cost"]) and pd.isna(expect)) or row["median_cost"] == pytest.approx(expect)
