@@ -38,6 +38,19 @@ def key_repeats(df: DataFrame, key: Column, source: str, examples: int = MAX_EXA
                       (F.col("repeated_keys") == 0).alias("passed"))
 
 
+def require_unique_key(df: DataFrame, key: str, on_duplicate: str = "error") -> None:
+    """A null key always fails; repeated keys fail (``'error'``) or only warn (``'warn'``)."""
+    report = key_repeats(df, F.col(key), key).first()
+    nulls = df.filter(F.col(key).isNull()).limit(1).count()
+    if nulls:
+        raise ValueError(f"{key} has null values")
+    if report["repeated_keys"]:
+        message = f"{key} repeats {report['repeated_keys']} values, e.g. {list(report['examples'])}"
+        if on_duplicate == "error":
+            raise ValueError(message)
+        warnings.warn(message, stacklevel=2)
+
+
 def join_key_audit(sources: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     """Key-repeat reports for several sources, one row each."""
     reports = [key_repeats(df, key, name) for name, (df, key) in sources.items()]

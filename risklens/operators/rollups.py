@@ -94,6 +94,15 @@ def band_distribution(df: DataFrame, score: Column | str, label: str = "risk_cat
     return out.select(label, "band_order", works.alias("works"), safe_rate(works, F.col("_total"), digits).alias("pct"))
 
 
+def stored_category_distribution(df: DataFrame, column: str = "risk_category", digits: int = 2) -> DataFrame:
+    """Works and share per stored category value present (nulls left out of the rows,
+    kept in the denominator)."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    return (counts.select(column, "count", safe_rate(F.col("count"), total, digits).alias("pct"))
+            .filter(F.col(column).isNotNull()))
+
+
 def flag_summary(df: DataFrame, digits: int = 3) -> DataFrame:
     """Count and rate of each review signal, with label and family (one aggregate)."""
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[_count_if(_flag(f)).alias(f) for f, *_ in SIGNALS])

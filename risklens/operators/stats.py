@@ -287,6 +287,21 @@ def numeric_profile(df: DataFrame, measures: Sequence[str], quantiles: Mapping[s
                       *[shown(f).alias(f) for f in figures])
 
 
+def null_profile(df: DataFrame, measures: Sequence[str], digits: int = 4) -> DataFrame:
+    """Per measure: rows (nulls included), nulls, mean, median, min and max (finite values)."""
+    long = long_measures(df, measures)
+    v = F.col("value")
+    finite = _finite(v)
+    basic = long.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("count"), F.count_if(~finite).alias("nulls"),
+        F.avg(F.when(finite, v)).alias("mean"), F.min(F.when(finite, v)).alias("min"),
+        F.max(F.when(finite, v)).alias("max"))
+    med = group_quantiles(long, "value", ["measure"], {"median": 0.5}).drop("_n")
+    out = basic.join(med, "measure", "left")
+    return out.select("measure", "count", "nulls", *[F.round(F.col(c), digits).alias(c)
+                                                      for c in ("mean", "median", "min", "max")])
+
+
 def bucket_frame(spark, bucket_sets: Mapping[str, Sequence[tuple[str, float | None, float | None]]]) -> DataFrame:
     """Small literal dimension of (measure, bucket, bucket_order, lower, upper)."""
     rows = []

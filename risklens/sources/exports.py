@@ -184,3 +184,12 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     if not _IDENTIFIER.match(name):
         raise ValueError(f"invalid table name {name!r}")
     return spark.table(name)
+
+
+def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Re-read a scored works CSV export with its declared types (no inference):
+    every field as text, then the analytic column lists cast, invalid values
+    (``NaN`` included) null, absent optional columns added."""
+    from risklens.operators.schema import normalize_analytics_frame
+
+    return normalize_analytics_frame(read_csv_text(spark, path))

@@ -71,3 +71,22 @@ def test_uid_prefers_ids_and_hashes_only_as_a_last_resort(spark):
     assert uids[:2] == ["mw000000000123", "wc/1"]
     import hashlib
     assert uids[2] == hashlib.sha1(b"Z|10000000.00").hexdigest()[:20]
+
+
+def test_scored_csv_round_trip(spark, tmp_path):
+    from risklens.operators.checks import require_unique_key
+    from risklens.sources.exports import read_scored_csv
+    from risklens.sources.sinks import write_csv
+
+    df = spark.createDataFrame([("u1", 12.5, 3, True, "HIGH"), ("u2", None, None, False, None)],
+                               "work_uid string, final_risk_score double, priority_rank long, is_completed boolean, "
+                               "risk_category string")
+    path = str(tmp_path / "scored")
+    write_csv(df, path)
+    back = {r["work_uid"]: r for r in read_scored_csv(spark, path).collect()}
+    assert back["u1"]["final_risk_score"] == 12.5 and back["u1"]["priority_rank"] == 3
+    assert back["u1"]["is_completed"] is True and back["u2"]["final_risk_score"] is None
+    assert back["u2"]["risk_category"] is None and back["u2"]["flag_bad_dates"] is False
+    require_unique_key(df, "work_uid")
+    with pytest.raises(ValueError):
+        require_unique_key(df.unionByName(df), "work_uid")
