@@ -53,3 +53,10 @@ def commit(spark: SparkSession, root: str, record: dict) -> None:
     text = json.dumps(record, sort_keys=True, default=str)
     (spark.createDataFrame([(text,)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{root.rstrip('/')}/_commits/c{seq:09d}"))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

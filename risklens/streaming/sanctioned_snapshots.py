@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from risklens.operators.linkage import SANCTION_COLUMNS, latest_per_key, with_link_key
 from risklens.plans.stages import cleaned
 from risklens.session import scratch_path
-from risklens.streaming.commits import commit, latest, new_version_path
+from risklens.streaming.commits import commit, latest, new_version_path, remove_own_folder
 
 CURRENT_COLUMNS = ("link_key", *SANCTION_COLUMNS[:8], "work_id", "work_code", "recommended_date", "sanction_date",
                    "sanction_amount", "extracted_at")
@@ -39,26 +39,33 @@ def merge_exports(spark: SparkSession, sanctioned: DataFrame, table_dir: str, mo
                   max_steps: int | None = None) -> DataFrame:
     """Apply pending exports to the current-works table under ``table_dir`` and return it.
 
+    The cleaned rows are staged once per call in a folder of this call,
+    partitioned by export month, so each step reads only its own months.
     ``max_steps`` stops early (as a stopped job would); calling again resumes.
     """
-    rows = _prepare(sanctioned)
-    months = [r["_export"] for r in rows.select("_export").distinct().orderBy("_export").collect()]
     head = latest(spark, table_dir)
     done = head["last_export"] if head else None
-    pending = [m for m in months if done is None or str(m) > done]
+    rows = _prepare(sanctioned)
+    if done is not None:
+        rows = rows.filter(F.col("_export") > F.lit(done).cast("timestamp_ntz"))
+    staging = new_version_path(table_dir, "_staging")
+    rows.select(*CURRENT_COLUMNS, "_export").write.mode("errorifexists").partitionBy("_export").parquet(staging)
+    staged = spark.read.parquet(staging)
+    pending = [r["_export"] for r in staged.select("_export").distinct().orderBy("_export").collect()]
     steps = [pending[i:i + months_per_step] for i in range(0, len(pending), months_per_step)]
     for n, step in enumerate(steps):
         if max_steps is not None and n >= max_steps:
             break
-        batch = rows.filter(F.col("_export").isin(step)).select(*CURRENT_COLUMNS)
+        batch = staged.filter(F.col("_export").isin(step)).select(*CURRENT_COLUMNS)
         if head is not None:
             batch = batch.unionByName(spark.read.parquet(head["table"]))
         path = new_version_path(table_dir, "current")
         _pick(batch).write.mode("errorifexists").parquet(path)
         head = {"table": path, "last_export": str(step[-1])}
         commit(spark, table_dir, head)
+    remove_own_folder(spark, staging)
     if head is None:
-        return spark.createDataFrame([], rows.select(*CURRENT_COLUMNS).schema)
+        return spark.createDataFrame([], staged.select(*CURRENT_COLUMNS).schema)
     return spark.read.parquet(head["table"])
 
 
