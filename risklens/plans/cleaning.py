@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from risklens.functions.parse import parse_money, parse_timestamp
 from risklens.functions.text import null_tokens
 from risklens.operators.cleaning import clean_export, summary_row_count
-from risklens.plans.stages import spread
+from risklens.plans.stages import cleaned_table, spread
 from risklens.sources.exports import EXPORTS, read_export
 from risklens.sources.sinks import write_parquet
 
@@ -19,16 +19,15 @@ log = logging.getLogger(__name__)
 
 
 def clean_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
-    """Clean one export; with ``out_dir``, also replace ``<out_dir>/<name>_clean`` and log
-    how many footer rows were dropped."""
+    """Clean one export; with ``out_dir``, also replace ``<out_dir>/<name>_clean`` (a copy of
+    the cleaned table the later stages read) and log how many footer rows were dropped."""
     raw = read_export(spark, data_dir, name)
-    cleaned = clean_export(spread(spark, raw), name)
     if out_dir is not None:
         dropped = summary_row_count(raw, name).first()["summary_rows"]
         log.info("%s: dropped %d summary rows", name, dropped)
-        write_parquet(cleaned, f"{out_dir.rstrip('/')}/{name}_clean")
+        write_parquet(cleaned_table(spark, data_dir, name), f"{out_dir.rstrip('/')}/{name}_clean")
         return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}_clean")
-    return cleaned
+    return clean_export(spread(spark, raw), name)
 
 
 def clean_sanctioned_works(spark: SparkSession, data_dir: str) -> DataFrame:
