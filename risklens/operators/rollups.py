@@ -98,6 +98,7 @@ def stored_category_distribution(df: DataFrame, column: str = "risk_category", d
     """Works and share per stored category value present (nulls left out of the rows,
     kept in the denominator)."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    # Totals over the grouped rows (one per category), not over the works.
     total = F.sum("count").over(Window.partitionBy())
     return (counts.select(column, "count", safe_rate(F.col("count"), total, digits).alias("pct"))
             .filter(F.col(column).isNotNull()))
@@ -249,6 +250,7 @@ def value_shares(df: DataFrame, column: str, digits: int = 3) -> DataFrame:
     """Works and share per value; null and empty pooled as 'Unknown'."""
     value = F.when(F.col(column).isNull() | (F.col(column) == ""), F.lit("Unknown")).otherwise(F.col(column))
     counts = df.select(value.alias(column)).groupBy(column).agg(F.count(F.lit(1)).alias("works"))
+    # Totals over the grouped rows (one per value), not over the works.
     total = F.sum("works").over(Window.partitionBy())
     return counts.select(column, "works", safe_rate(F.col("works"), total, digits).alias("share_pct"))
 
@@ -289,6 +291,7 @@ def risk_financial(df: DataFrame, digits: int = 3) -> DataFrame:
         _sum0("priority_score").alias("priority_total"),
         F.avg("final_risk_score").alias("mean_risk"),
         _count_if(F.col("is_completed")).alias("completed_works"))
+    # At most four band rows.
     all_money = F.sum("sanctioned_amount").over(Window.partitionBy())
     share = F.when(all_money > 0, F.round(F.col("sanctioned_amount") / all_money * 100, digits)).otherwise(F.lit(0.0))
     return out.select("risk_category", "works", "sanctioned_amount", "total_expenditure", "priority_total", "mean_risk",
@@ -341,6 +344,7 @@ def high_risk_exposure_by_state(df: DataFrame) -> DataFrame:
         _count_if(high).alias("high_rule_works"),
         F.coalesce(F.sum(F.when(high, F.col("sanction_amount"))), F.lit(0.0)).alias("high_rule_sanction"),
         F.coalesce(F.sum(F.when(high, F.col("total_expenditure"))), F.lit(0.0)).alias("high_rule_expenditure"))
+    # Totals over the grouped rows (one per state), not over the works.
     all_money = F.sum("high_rule_sanction").over(Window.partitionBy())
     share = F.when(all_money > 0, F.round(F.col("high_rule_sanction") / all_money * 100, 2)).otherwise(F.lit(0.0))
     return agg.select("state", "works", "high_rule_works", "high_rule_sanction", "high_rule_expenditure",
