@@ -190,9 +190,11 @@ def _top_per_group(df: DataFrame, keys: Sequence[str], k: int, order: Sequence[C
     return kept.withColumn("_rank", F.row_number().over(second)).filter(F.col("_rank") <= k).drop("_r", "_salt")
 
 
-def similar_works(df: DataFrame, n: int = 10, keys: Sequence[str] = SIMILARITY_KEYS, salts: int = 64) -> DataFrame:
-    """For every work, the ``n`` highest-priority other works equal to it on each key
-    where it is not blank (raw text); keys where it is blank are not compared.
+def similar_works(df: DataFrame, n: int = 10, keys: Sequence[str] = SIMILARITY_KEYS, salts: int = 64,
+                  probe_uids: Sequence[str] | None = None) -> DataFrame:
+    """For every work (or only the works in ``probe_uids``), the ``n`` highest-priority
+    other works equal to it on each key where it is not blank (raw text); keys
+    where it is blank are not compared. Candidates always come from all of ``df``.
 
     Works are grouped by which keys they have (at most 2^4 patterns). Per
     pattern, the top ``n + 1`` works of every key group are found with a
@@ -203,6 +205,8 @@ def similar_works(df: DataFrame, n: int = 10, keys: Sequence[str] = SIMILARITY_K
     present = {k: F.col(k).isNotNull() & (F.col(k) != "") for k in keys}
     code = sum((F.when(present[k], F.lit(1 << i)).otherwise(F.lit(0)) for i, k in enumerate(keys)), F.lit(0))
     probes = df.select("work_uid", *keys, code.alias("_pattern"))
+    if probe_uids is not None:
+        probes = probes.filter(F.col("work_uid").isin(list(probe_uids)))
     patterns = sorted(r["_pattern"] for r in probes.select("_pattern").distinct().collect() if r["_pattern"] > 0)
     parts = []
     for pattern in patterns:

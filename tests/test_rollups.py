@@ -84,3 +84,8 @@ def test_similar_works_skip_blank_keys(works):
     # "e" and "e2" have a blank state and no category: only agency and constituency are compared.
     assert ("e", "e2") in pairs and ("e2", "e") in pairs
     assert all(u != s for u, s in pairs)
+
+
+def test_similar_works_for_one_probe(works):
+    out = Sc.similar_works(works, n=5, probe_uids=["a"]).collect()
+    assert {r["work_uid"] for r in out} == {"a"} and [r["similar_uid"] for r in out] == ["b"]
