@@ -68,3 +68,28 @@ def test_reference_thinning(spark, n, cap):
         expect = [ordered[int(np.floor(i * (n - 1) / (cap - 1) + 0.5))] for i in range(cap)]
     assert [r["position"] for r in got] == list(range(len(expect)))
     assert [r["score"] for r in got] == pytest.approx(expect)
+
+
+def test_package_round_trip(spark, sf0001, tmp_path):
+    import json
+
+    from risklens.operators.anomaly import load_package, save_package, score_with_package
+    from risklens.plans.stages import anomaly_run, master_works
+
+    run = anomaly_run(spark, sf0001)
+    path = save_package(spark, run.package, run.nodes, run.reference, str(tmp_path / "models"))
+    loaded = load_package(spark, path)
+    assert loaded.features == run.package.features and loaded.version == run.package.version
+    rescored = score_with_package(spark, master_works(spark, sf0001), loaded, key="link_key")
+    again = {r["link_key"]: (r["ml_raw_anomaly_score"], r["ml_anomaly_percentile"]) for r in rescored.collect()}
+    first = {r["link_key"]: (r["ml_raw_anomaly_score"], r["ml_anomaly_percentile"]) for r in run.scores.collect()}
+    assert again.keys() == first.keys()
+    assert all(again[k][0] == pytest.approx(first[k][0], abs=1e-12) and again[k][1] == pytest.approx(first[k][1])
+               for k in first)
+    # A package whose metadata lacks a required key is rejected.
+    broken = tmp_path / "broken"
+    meta = run.package.metadata()
+    meta.pop("medians")
+    spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(str(broken / "metadata"))
+    with pytest.raises(ValueError):
+        load_package(spark, str(broken))
