@@ -36,3 +36,19 @@ def test_snapshot_merge_resumes_to_the_same_table(spark, sf0001, tmp_path):
     cols = list(CURRENT_COLUMNS)
     assert compare(resumed.select(*cols).collect(), [tuple(r) for r in whole.select(*cols).collect()], cols) == []
     assert resumed.count() == latest_sanction_per_work(spark, sf0001).count()
+
+
+def test_replayed_micro_batch_is_not_counted_twice(spark, sf0001, tmp_path):
+    from risklens.streaming.expenditure_stream import _merge, summary_from_state
+
+    batch = cleaned(spark, sf0001, "work_expenditure")
+    state = str(tmp_path / "state")
+    _merge(spark, state, batch, 0)
+    once = [tuple(r) for r in summary_from_state(spark, state).collect()]
+    _merge(spark, state, batch, 0)
+    cols = ["link_key", "total_expenditure", "num_transactions", "num_vendors", "first_expenditure_date",
+            "last_expenditure_date"]
+    assert compare(summary_from_state(spark, state).collect(), once, cols) == []
+    expected = expenditure_summary(spark, sf0001)
+    assert compare(summary_from_state(spark, state).collect(),
+                   [tuple(r) for r in expected.select(*cols).collect()], cols) == []
