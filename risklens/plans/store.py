@@ -22,7 +22,9 @@ _OBJECTS: dict[tuple, object] = {}
 
 
 def _app_key(spark: SparkSession, key: tuple) -> tuple:
-    return (spark.sparkContext.applicationId, *key)
+    # Folder names are compared without a trailing slash, so "x/" and "x" share tables.
+    norm = tuple(k.rstrip("/") if isinstance(k, str) and "/" in k else k for k in key)
+    return (spark.sparkContext.applicationId, *norm)
 
 
 def written(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
