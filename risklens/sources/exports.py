@@ -107,7 +107,12 @@ def normalize_columns(df: DataFrame, variants: dict[str, str] | None = None) ->
 
 
 def read_csv_text(spark: SparkSession, path: str, spec: ExportSpec | None = None) -> DataFrame:
-    """Read a CSV export with every field as text (no inference), headers normalised."""
+    """Read a CSV export with every field as text (no inference), headers normalised.
+
+    Quoted fields may hold line breaks (long work descriptions), so files are
+    read whole (``multiLine``): each file is one task. Large exports should
+    arrive as many files, as monthly exports do, or be converted to Parquet.
+    """
     reader = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
     if spec is not None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
