@@ -93,3 +93,14 @@ def test_package_round_trip(spark, sf0001, tmp_path):
     spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(str(broken / "metadata"))
     with pytest.raises(ValueError):
         load_package(spark, str(broken))
+
+
+def test_training_summary_matches_scores(spark, sf0001):
+    from risklens.plans import model
+
+    summary = model.train_anomaly_model(spark, sf0001, None).first()
+    scores = np.array([r[0] for r in model.anomaly_scores(spark, sf0001).select("ml_raw_anomaly_score").collect()])
+    assert summary["rows"] == len(scores) and summary["trees"] == 300 and summary["sample_size"] == 256
+    assert summary["min_score"] == scores.min() and summary["max_score"] == scores.max()
+    assert summary["median_score"] == pytest.approx(float(np.median(scores)))
+    assert 0 < summary["min_score"] <= summary["median_score"] <= summary["max_score"] < 1
