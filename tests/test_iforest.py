@@ -100,7 +100,8 @@ def test_training_summary_matches_scores(spark, sf0001):
 
     summary = model.train_anomaly_model(spark, sf0001, None).first()
     scores = np.array([r[0] for r in model.anomaly_scores(spark, sf0001).select("ml_raw_anomaly_score").collect()])
-    assert summary["rows"] == len(scores) and summary["trees"] == 300 and summary["sample_size"] == 256
+    assert summary["rows"] == len(scores) and summary["trees"] == 300
+    assert summary["sample_size"] == min(256, len(scores))
     assert summary["min_score"] == scores.min() and summary["max_score"] == scores.max()
     assert summary["median_score"] == pytest.approx(float(np.median(scores)))
     assert 0 < summary["min_score"] <= summary["median_score"] <= summary["max_score"] < 1
