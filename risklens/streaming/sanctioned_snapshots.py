@@ -19,6 +19,9 @@ from risklens.plans.stages import cleaned
 from risklens.session import scratch_path
 from risklens.streaming.commits import commit, latest, new_version_path, remove_own_folder
 
+# Tasks a single export month may be split over when staged.
+STAGING_SALTS = 16
+
 CURRENT_COLUMNS = ("link_key", *SANCTION_COLUMNS[:8], "work_id", "work_code", "recommended_date", "sanction_date",
                    "sanction_amount", "extracted_at")
 
@@ -49,7 +52,12 @@ def merge_exports(spark: SparkSession, sanctioned: DataFrame, table_dir: str, mo
     if done is not None:
         rows = rows.filter(F.col("_export") > F.lit(done).cast("timestamp_ntz"))
     staging = new_version_path(table_dir, "_staging")
-    rows.select(*CURRENT_COLUMNS, "_export").write.mode("errorifexists").partitionBy("_export").parquet(staging)
+    # Cluster by month and a hash salt before the partitioned write: each task then writes few
+    # month folders, a large month is still split over STAGING_SALTS tasks, and adaptive
+    # execution merges the small ones.
+    salt = F.pmod(F.xxhash64("link_key"), F.lit(STAGING_SALTS))
+    (rows.select(*CURRENT_COLUMNS, "_export").repartition(F.col("_export"), salt)
+     .write.mode("errorifexists").partitionBy("_export").parquet(staging))
     staged = spark.read.parquet(staging)
     pending = [r["_export"] for r in staged.select("_export").distinct().orderBy("_export").collect()]
     steps = [pending[i:i + months_per_step] for i in range(0, len(pending), months_per_step)]
