@@ -1,4 +1,4 @@
-"""Data contracts checked before a table is trusted or published.
+"""Data checks run before a table is trusted or published.
 
 Each check is a small aggregate returning a report DataFrame; the ``require_*``
 helpers turn a failed report into an exception (or a warning where a failure
