@@ -50,7 +50,11 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     left untouched (no extra shuffle).
     """
     cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing the whole row is deterministic on retry without the local sort that
+    # round-robin repartitioning needs, and spreads rows evenly.
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
