@@ -175,40 +175,49 @@ def primary_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("primary_risk_reason", reason)
 
 
-def _thousands(c: Column) -> Column:
-    """Whole days with thousands separators, truncated toward zero (12345.9 -> '12,345')."""
-    return F.format_number(c.cast("long"), 0)
+# Reason phrases of the explanation, in the order they are listed: per flag, the
+# phrase with a figure (text before and after it) and the phrase without one.
+EXPLANATION_PHRASES = {
+    "flag_disbursement_over_sanction": (("Expenditure exceeds sanction by ", "%"), "Expenditure exceeds sanction"),
+    "flag_overdue_open_work": (("Open beyond the general one-year benchmark by ", " days"),
+                               "Open beyond the general one-year benchmark"),
+    "flag_stalled_expenditure": (("No recorded expenditure for ", " days"), "Long expenditure gap"),
+    "flag_duplicate_candidate": (None, "Potential duplicate/similar work candidate"),
+    "flag_cost_outlier": (None, "Sanction amount is an outlier within the work category"),
+    "flag_duration_outlier": (None, "Completion duration is an outlier within the work category"),
+    "flag_bad_dates": (None, "Inconsistent or future date sequence"),
+}
+# The figure each phrase quotes, when it has one.
+EXPLANATION_FIGURES = {
+    "flag_disbursement_over_sanction": "overspend_pct",
+    "flag_overdue_open_work": "days_over_general_one_year_benchmark",
+    "flag_stalled_expenditure": "days_since_last_expenditure",
+}
+NO_SIGNAL_EXPLANATION = "No strong transparent rule-based signal"
+
+
+def _figure(flag: str) -> Column:
+    """The quoted figure: percentages with one decimal, days as whole numbers with separators."""
+    value = F.col(EXPLANATION_FIGURES[flag])
+    if flag == "flag_disbursement_over_sanction":
+        return F.format_string("%.1f", value)
+    return F.format_number(value.cast("long"), 0)
 
 
 def explanation(df: DataFrame) -> DataFrame:
     """Readable explanation: up to seven reason phrases joined by ' • ', or a default sentence."""
-    def flag(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(False))
-
-    overspend = F.col("overspend_pct")
-    phrases = [
-        F.when(flag("flag_disbursement_over_sanction"),
-               F.when(overspend.isNotNull(),
-                      F.concat(F.lit("Expenditure exceeds sanction by "), F.format_string("%.1f", overspend), F.lit("%")))
-               .otherwise(F.lit("Expenditure exceeds sanction"))),
-        F.when(flag("flag_overdue_open_work"),
-               F.when(F.col("days_over_general_one_year_benchmark").isNotNull(),
-                      F.concat(F.lit("Open beyond the general one-year benchmark by "),
-                               _thousands(F.col("days_over_general_one_year_benchmark")), F.lit(" days")))
-               .otherwise(F.lit("Open beyond the general one-year benchmark"))),
-        F.when(flag("flag_stalled_expenditure"),
-               F.when(F.col("days_since_last_expenditure").isNotNull(),
-                      F.concat(F.lit("No recorded expenditure for "),
-                               _thousands(F.col("days_since_last_expenditure")), F.lit(" days")))
-               .otherwise(F.lit("Long expenditure gap"))),
-        F.when(flag("flag_duplicate_candidate"), F.lit("Potential duplicate/similar work candidate")),
-        F.when(flag("flag_cost_outlier"), F.lit("Sanction amount is an outlier within the work category")),
-        F.when(flag("flag_duration_outlier"), F.lit("Completion duration is an outlier within the work category")),
-        F.when(flag("flag_bad_dates"), F.lit("Inconsistent or future date sequence")),
-    ]
-    text = F.concat_ws(" • ", *phrases)
-    return df.withColumn("risk_explanation",
-                         F.when(text == "", F.lit("No strong transparent rule-based signal")).otherwise(text))
+    phrases = []
+    for flag, (with_figure, plain) in EXPLANATION_PHRASES.items():
+        raised = F.coalesce(F.col(flag), F.lit(False))
+        if with_figure is None:
+            text = F.lit(plain)
+        else:
+            before, after = with_figure
+            figure = F.concat(F.lit(before), _figure(flag), F.lit(after))
+            text = F.when(F.col(EXPLANATION_FIGURES[flag]).isNotNull(), figure).otherwise(F.lit(plain))
+        phrases.append(F.when(raised, text))
+    joined = F.concat_ws(" • ", *phrases)
+    return df.withColumn("risk_explanation", F.when(joined == "", F.lit(NO_SIGNAL_EXPLANATION)).otherwise(joined))
 
 
 def rule_features(master: DataFrame, approx: bool = False) -> DataFrame:
