@@ -37,3 +37,15 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     got = JOBS[name](spark, data_dir)
     assert got.columns == cols
     assert compare(got.collect(), rows, cols) == []
+
+
+def test_parsing_does_not_depend_on_the_session_time_zone(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    cols, rows = duck_rows(data_dir, REFERENCE_SQL["parse_date_values"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = JOBS["parse_date_values"](spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert compare(got, rows, cols) == []
