@@ -227,12 +227,25 @@ def similar_works(df: DataFrame, n: int = 10, keys: Sequence[str] = SIMILARITY_K
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def filter_option_values(df: DataFrame, dimensions: Sequence[str] = EQUALITY_FILTERS) -> DataFrame:
+    """Distinct non-blank values per dimension as (dimension, value) rows.
+
+    A distributed distinct with no per-dimension gathering; order with
+    ``orderBy("dimension", "value")`` when needed. Use this form when a
+    dimension has too many values for one array.
+    """
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    return (df.select(F.explode(pairs).alias("_d")).select("_d.dimension", "_d.value")
+            .filter(F.col("value").isNotNull() & (utrim(F.col("value")) != "")).distinct())
+
+
 def filter_options(df: DataFrame, dimensions: Sequence[str] = EQUALITY_FILTERS) -> DataFrame:
-    """Sorted distinct non-blank values per dimension; risk bands in their fixed order."""
+    """Sorted distinct non-blank values per dimension, one array each; risk bands in their
+    fixed order. Each array holds a whole dimension's values (filter lists are bounded by
+    the number of states, agencies, members, constituencies, categories and statuses);
+    :func:`filter_option_values` gives the same values without gathering them."""
     others = [d for d in dimensions if d != "risk_category"]
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in others])
-    values = (df.select(F.explode(pairs).alias("_d")).select("_d.dimension", "_d.value")
-              .filter(F.col("value").isNotNull() & (utrim(F.col("value")) != "")).distinct())
+    values = filter_option_values(df, others)
     out = values.groupBy("dimension").agg(F.sort_array(F.collect_list("value")).alias("values"))
     dims = df.sparkSession.createDataFrame([(d,) for d in others], "dimension string")
     out = dims.join(out, "dimension", "left").select(
