@@ -18,6 +18,7 @@ sure no file is missed. Nothing is dropped by event time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from risklens.functions.text import nullif_blank
@@ -85,13 +86,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def run_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every payment file now available under ``source`` and return the summary.
-
-    Restart with the same ``state_dir`` and ``checkpoint_dir`` to continue where
-    a previous run stopped.
-    """
+def _payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     spec = EXPORTS["work_expenditure"]
     reader = spark.readStream.schema(spec.raw_schema())
     if max_files_per_trigger:
@@ -103,7 +98,26 @@ def run_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir:
         reader = reader.option("pathGlobFilter", pattern)
     else:
         folder = source
-    stream = clean_export(reader.parquet(folder), spec)
+    return clean_export(reader.parquet(folder), spec)
+
+
+def start_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
+                 interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the summary current: start a query that merges new payment files every
+    ``interval`` and return it (stop it with ``query.stop()``; restart resumes)."""
+    stream = _payment_stream(spark, source, max_files_per_trigger)
+    return (stream.writeStream.foreachBatch(lambda df, bid: _merge(spark, state_dir, df, bid))
+            .option("checkpointLocation", checkpoint_dir).trigger(processingTime=interval).start())
+
+
+def run_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every payment file now available under ``source`` and return the summary.
+
+    Restart with the same ``state_dir`` and ``checkpoint_dir`` to continue where
+    a previous run stopped.
+    """
+    stream = _payment_stream(spark, source, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, bid: _merge(spark, state_dir, df, bid))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()

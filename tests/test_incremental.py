@@ -52,3 +52,22 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, sf0001, tmp_path):
     expected = expenditure_summary(spark, sf0001)
     assert compare(summary_from_state(spark, state).collect(),
                    [tuple(r) for r in expected.select(*cols).collect()], cols) == []
+
+
+def test_continuous_stream_keeps_summary_current(spark, sf0001, tmp_path):
+    from risklens.streaming.expenditure_stream import start_stream, summary_from_state
+
+    table = pq.read_table(os.path.join(sf0001, "work_expenditure.parquet"))
+    src = tmp_path / "src"
+    src.mkdir()
+    pq.write_table(table, src / "part-a.parquet")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    query = start_stream(spark, str(src), state, ckpt, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = expenditure_summary(spark, sf0001)
+    cols = batch.columns
+    assert compare(summary_from_state(spark, state).collect(),
+                   [tuple(r) for r in batch.select(*cols).collect()], cols) == []
