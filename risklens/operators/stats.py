@@ -198,14 +198,17 @@ def peer_statistics(df: DataFrame, measures: Mapping[str, str], group: Column |
     probs = {"_q1": 0.25, "_m": 0.5, "_q3": 0.75}
     if approx:
         first = approx_group_quantiles(long, "_x", keys, probs, accuracy)
-    else:
-        first = group_quantiles(long, "_x", keys, probs, buckets)
-    dev = join_on_groups(long.filter(_finite(F.col("_x"))), first.select(*keys, "_m"), keys)
-    dev = dev.select(*keys, F.abs(F.col("_x") - F.col("_m")).alias("_dev"))
-    if approx:
+        dev = join_on_groups(long.filter(_finite(F.col("_x"))), first.select(*keys, "_m"), keys)
+        dev = dev.select(*keys, F.abs(F.col("_x") - F.col("_m")).alias("_dev"))
         mad = approx_group_quantiles(dev, "_dev", keys, {"_mad": 0.5}, accuracy)
     else:
-        mad = group_quantiles(dev, "_dev", keys, {"_mad": 0.5}, buckets)
+        # Both passes work on rows per (measure, group, value): the deviations of the
+        # second pass are weighted by those counts instead of re-reading every work.
+        counts = value_counts(long, "_x", keys)
+        first = _quantile_frame(positions(counts, keys, buckets), keys, probs)
+        dev = join_on_groups(counts, first.select(*keys, "_m"), keys)
+        dev = dev.groupBy(*keys, F.abs(F.col("_v") - F.col("_m")).alias("_dev")).agg(F.sum("_c").alias("_c"))
+        mad = _quantile_frame(positions(dev.withColumnRenamed("_dev", "_v"), keys, buckets), keys, {"_mad": 0.5})
     stats = join_on_groups(first, mad.drop("_n"), keys, "left")
     wide = []
     for p in prefixes:
