@@ -1 +1 @@
-"""risklens package."""
+"""Jobs: each is a function of a Spark session and the folder holding the raw exports."""

@@ -1 +1 @@
-"""risklens package."""
+"""Incremental jobs: the streamed payment summary and the current-works upsert."""
