@@ -89,3 +89,37 @@ def test_similar_works_skip_blank_keys(works):
 def test_similar_works_for_one_probe(works):
     out = Sc.similar_works(works, n=5, probe_uids=["a"]).collect()
     assert {r["work_uid"] for r in out} == {"a"} and [r["similar_uid"] for r in out] == ["b"]
+
+
+def test_null_profile_and_stored_categories(spark, works):
+    from risklens.operators.stats import null_profile
+
+    prof = {r["measure"]: r for r in null_profile(works, ["final_risk_score", "sanction_amount"]).collect()}
+    assert prof["final_risk_score"]["count"] == 7 and prof["final_risk_score"]["nulls"] == 1
+    assert prof["final_risk_score"]["median"] == 50.0 and prof["final_risk_score"]["max"] == 80.0
+    cats = {r["risk_category"]: (r["count"], r["pct"]) for r in R.stored_category_distribution(works).collect()}
+    assert cats == {"HIGH": (2, 28.57), "CRITICAL": (1, 14.29), "LOW": (1, 14.29), "MEDIUM": (2, 28.57)}
+
+
+def test_filter_values_long_and_array_forms_agree(works):
+    long = {(r["dimension"], r["value"]) for r in Sc.filter_option_values(works, ["state", "work_status"]).collect()}
+    assert long == {("state", "S1"), ("state", "S2"), ("work_status", "Open"), ("work_status", "Closed")}
+    arrays = {r["dimension"]: r["values"] for r in Sc.filter_options(works, ["state", "work_status", "risk_category"]).collect()}
+    assert arrays == {"state": ["S1", "S2"], "work_status": ["Closed", "Open"],
+                      "risk_category": ["LOW", "MEDIUM", "HIGH", "CRITICAL"]}
+
+
+def test_coordinates_by_any_accepted_name(spark):
+    df = spark.createDataFrame([("u1", "12.5", "77.1", 50.0, "HIGH", 10.0, "S", "D"),
+                                ("u2", "0", "0", 30.0, "MEDIUM", 20.0, "S", "D"),
+                                ("u3", "91", "10", 90.0, "CRITICAL", 30.0, "S", "D"),
+                                ("u4", "NA", "10", 90.0, "CRITICAL", 40.0, "S", "D")],
+                               "work_uid string, lat_text string, lng string, final_risk_score double, "
+                               "risk_category string, priority_score double, state string, ida string")
+    assert Sc.geo_availability(df).first()["available"] is False
+    renamed = df.withColumnRenamed("lat_text", "lat")
+    avail = Sc.geo_availability(renamed).first()
+    assert avail["available"] and avail["latitude_column"] == "lat" and avail["longitude_column"] == "lng"
+    points = [r["work_uid"] for r in Sc.geo_points(renamed, min_risk=25).collect()]
+    assert points == ["u2", "u1"]
+    assert Sc.geo_points(df, min_risk=0).count() == 0
