@@ -123,3 +123,24 @@ def test_coordinates_by_any_accepted_name(spark):
     points = [r["work_uid"] for r in Sc.geo_points(renamed, min_risk=25).collect()]
     assert points == ["u2", "u1"]
     assert Sc.geo_points(df, min_risk=0).count() == 0
+
+
+def test_scope_status_lists_missing_columns_in_order(works):
+    import datetime as dt
+
+    got = Sc.scope_status(works.drop("work_status"), dt.date(2026, 6, 30)).first()
+    assert got["rows"] == 7 and got["as_of"] == dt.date(2026, 6, 30) and got["status"] == "degraded"
+    assert got["missing_columns"][:4] == ["work", "work_description", "mp", "work_status"]
+
+
+def test_score_ranges_count_only_non_null_out_of_range(spark):
+    from risklens.operators.checks import require_ranges, score_ranges
+
+    df = spark.createDataFrame([(101.0, 50.0, -0.5, None), (None, 0.0, 100.0, 100.0)],
+                               "ml_anomaly_percentile double, final_risk_score double, priority_score double, "
+                               "confidence_score double")
+    got = {r["column_name"]: (r["invalid"], r["passed"]) for r in score_ranges(df).collect()}
+    assert got == {"ml_anomaly_percentile": (1, False), "final_risk_score": (0, True),
+                   "priority_score": (1, False), "confidence_score": (0, True)}
+    with pytest.raises(ValueError):
+        require_ranges(score_ranges(df))
