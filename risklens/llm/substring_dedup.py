@@ -15,17 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from risklens.llm.suffix_array import repeats_predecessor, suffix_array
+from risklens.llm.tables import written
 from risklens.session import ship_library
 
 SPAN = 50
 ANCHOR_BYTES = 16
 SHARD_BYTES = 4 << 20
 _CHUNK = 1 << 20
+_NO_ID = -(1 << 63)
 _PRIME, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,15 +98,15 @@ class Shard:
 
     def __init__(self):
         self.first: dict[bytes, tuple[int, int, int, int]] = {}  # piece -> anchor, doc_id, doc, start
-        self.again: dict[bytes, list[tuple[int, int]]] = {}  # further places (doc, start) under the same document id
+        self.again: dict[bytes, list[tuple[int, int, int]]] = {}  # further places (doc_id, doc, start) under the same id
         self.size = 0
 
     def add(self, piece: bytes, place: tuple[int, int, int, int]) -> None:
         self.first[piece] = place
         self.size += len(piece) + 1
 
-    def removed(self) -> tuple[list[tuple[int, int, int]], set[bytes]]:
-        """(doc, start, end) of the strings that an earlier document has, and the pieces made up of these alone."""
+    def removed(self) -> tuple[list[tuple[int, int, int, int]], set[bytes]]:
+        """(doc_id, doc, start, end) of the strings that an earlier document has, and the pieces made up of these alone."""
         names, places = list(self.first), np.array(list(self.first.values()), np.int64).reshape(-1, 4)
         if not names:
             return [], set()
@@ -126,8 +128,8 @@ class Shard:
         starts, ends = edges[::2], edges[1::2]
         of = owner[starts]
         starts, ends = starts - begins[of], ends - begins[of] + SPAN - 1
-        spans = [(doc, at + start, at + end) for i, start, end in zip(of.tolist(), starts.tolist(), ends.tolist())
-                 for doc, at in [tuple(places[i, 2:].tolist()), *self.again.get(names[i], ())]]
+        spans = [(doc_id, doc, at + start, at + end) for i, start, end in zip(of.tolist(), starts.tolist(), ends.tolist())
+                 for doc_id, doc, at in [places[i, 1:].tolist(), *self.again.get(names[i], ())]]
         full = of[ends - starts == lengths[of]]
         return spans, {names[i] for i in full.tolist()}
 
@@ -141,8 +143,8 @@ def _repeat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     shard, out = Shard(), []
 
     def flush() -> pa.RecordBatch:
-        columns = zip(*out) if out else [[]] * 3
-        batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "start", "end"])
+        columns = zip(*out) if out else [[]] * 4
+        batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "doc", "start", "end"])
         out.clear()
         return batch
 
@@ -160,9 +162,9 @@ def _repeat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if known is None:
                 shard.add(piece, (anchor, doc_id, doc, start))
             elif known[1] < doc_id:
-                out.append((doc, start, start + len(piece)))
+                out.append((doc_id, doc, start, start + len(piece)))
             else:
-                shard.again.setdefault(piece, []).append((doc, start))
+                shard.again.setdefault(piece, []).append((doc_id, doc, start))
         if len(out) > 100_000:
             yield flush()
     out += shard.removed()[0]
@@ -187,6 +189,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "kept", "removed"])
 
 
+def _doc() -> Column:
+    """Tells documents apart that share an id."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _copies(named: DataFrame) -> DataFrame:
+    """(doc_id, doc, size, copy) of each document; ``copy``: a document with a smaller id has the same text.
+
+    Of such a document every string of ``SPAN`` bytes repeats, so it needs no pieces.
+    """
+    texts = written(named.select("doc_id", _doc().alias("doc"), F.octet_length("text").cast("long").alias("size"),
+                                 F.unhex(F.sha2("text", 256)).alias("digest")), "passage-copies")
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return written(texts.join(firsts, "digest").select("doc_id", "doc", "size", (F.col("first") < F.col("doc_id")).alias("copy")),
+                   "passage-copies")
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, ``kept`` (the bytes that stay) and ``removed`` (start, end in UTF-8 bytes).
 
@@ -194,21 +213,24 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     document with a smaller id. Null texts are empty, a null id counts as
     smallest, and documents that share an id never remove each other's text.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    rank = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    ranked = named.select(rank.alias("doc_id"), "text")
+    ship_library(docs.sparkSession)
+    text, known_id = F.coalesce(F.col(text_col), F.lit("")), F.col(id_col).cast("long")
+    # Both joins below use these columns and this key, so Spark moves the texts once.
+    named = docs.select(F.coalesce(known_id, F.lit(_NO_ID)).alias("doc_id"), text.alias("text"))
+    copies = _copies(named)
     same = Window.partitionBy("anchor")
-    shared = (ranked.mapInArrow(_anchor_batches, "anchor long, doc_id long")
+    shared = (named.select("doc_id", "text").mapInArrow(_anchor_batches, "anchor long, doc_id long")
               .withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
-              .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
-    doc = F.xxhash64("doc_id", "text")
-    ranges = (ranked.join(shared, "doc_id").select("doc_id", doc.alias("doc"), "text", "shared")
-              .mapInArrow(_piece_batches, "anchor long, doc_id long, doc long, start long, piece binary")
-              .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-              .mapInArrow(_repeat_batches, "doc long, start long, end long")
-              .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
-    return (named.withColumn("doc", F.xxhash64(rank, "text")).join(ranges, "doc", "left").select("doc_id", "text", "ranges")
+              .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+              .join(copies.groupBy("doc_id").agg(F.min("copy").alias("copy")).filter("copy"), "doc_id", "left_anti"))
+    found = (named.join(shared, "doc_id").select("doc_id", _doc().alias("doc"), "text", "shared")
+             .mapInArrow(_piece_batches, "anchor long, doc_id long, doc long, start long, piece binary")
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+             .mapInArrow(_repeat_batches, "doc_id long, doc long, start long, end long"))
+    whole = copies.filter(F.col("copy") & (F.col("size") >= SPAN)).select(
+        "doc_id", "doc", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
+    ranges = found.union(whole).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "doc"))).alias("ranges"))
+    own = F.filter("ranges", lambda r: r["doc"] == F.col("doc"))
+    return (named.join(ranges, "doc_id", "left").withColumn("doc", _doc())
+            .select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text", own.alias("ranges"))
             .mapInArrow(_cut, "doc_id long, kept binary, removed array<struct<start: bigint, end: bigint>>"))
