@@ -5,7 +5,7 @@ smallest hash, its anchor, so equal strings meet at equal anchors. Documents are
 cut into pieces, runs of strings with the same anchor (about 70 bytes each). Anchors
 seen in one document only are dropped early. The pieces of the others are dealt
 out by anchor, in order of document id, and each task builds suffix arrays over
-shards of a few megabytes of distinct pieces: neighbours that agree on ``SPAN`` bytes
+shards of about a megabyte of distinct pieces: neighbours that agree on ``SPAN`` bytes
 are the same string, which stays in its first document.
 """
 
@@ -25,7 +25,7 @@ from risklens.session import ship_library
 
 SPAN = 50
 ANCHOR_BYTES = 16
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 _CHUNK = 1 << 20
 _NO_ID = -(1 << 63)
 _PRIME, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
