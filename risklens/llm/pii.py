@@ -76,7 +76,9 @@ def _running(lengths: Column) -> Column:
 
     blocks = F.transform(F.sequence(F.lit(1), F.size(lengths), F.lit(_BLOCK)), lambda i: sums(F.slice(lengths, i, _BLOCK)))
     offsets = sums(F.transform(blocks, lambda b: F.element_at(b, -1)))
-    return F.flatten(F.transform(blocks, lambda b, i: F.transform(F.slice(b, F.lit(1), F.size(b) - 1), lambda x: x + F.get(offsets, i))))
+    # Offsets enter as an argument: inside the function they would be summed again for every item.
+    return F.flatten(F.zip_with(blocks, F.slice(offsets, F.lit(1), F.size(offsets) - 1), lambda b, before: (
+        F.transform(F.slice(b, F.lit(1), F.size(b) - 1), lambda x: x + before))))
 
 
 def _with_matches(docs: DataFrame, name: str, pattern: str) -> DataFrame:
