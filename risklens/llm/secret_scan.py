@@ -25,7 +25,7 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_DIGIT = re.compile(r"[0-9]")
+_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Strings the models are asked about.
 MIN_CHARS = 16
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_CHARS)
@@ -78,6 +78,12 @@ def _outside(pattern: re.Pattern, text: str, spans: list[Span]) -> Iterator[re.M
             yield m
 
 
+def _candidates(text: str, spans: list[Span]) -> list[Span]:
+    """Long strings outside ``spans`` that mix letters with digits."""
+    found = _outside(_STRING, text, spans) if _DIGIT.search(text) else ()
+    return [Span(*m.span(), "random") for m in found if _DIGIT.search(m[0]) and _LETTER.search(m[0])]
+
+
 def _steps(text: bytes) -> np.ndarray:
     """The steps (two characters, next character) inside all strings of ``text``, as numbers below 68 ** 3."""
     codes = _CLASSES[np.frombuffer(b"  " + text, np.uint8)]
@@ -107,6 +113,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for text in batch.column(0).to_pylist():
             if text:
                 spans, values = known_secrets(text)
+                spans = sorted(spans + _candidates(text, spans))  # strings yet to be judged teach neither model
                 plain.append(_without(text, spans) if spans else text)
                 secrets += values
                 size += len(text)
@@ -146,8 +153,7 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def looks_random(string: str, ratios: np.ndarray) -> bool:
-    mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-    return mixed and float(ratios[_steps(string.encode())].mean()) >= MIN_RATIO
+    return float(ratios[_steps(string.encode())].mean()) >= MIN_RATIO
 
 
 def _scanner(shared):
@@ -158,8 +164,7 @@ def _scanner(shared):
             for text in batch.column(1).to_pylist():
                 text = text or ""
                 spans, _ = known_secrets(text)
-                strings = _outside(_STRING, text, spans) if _DIGIT.search(text) else ()
-                more = [Span(*m.span(), "random") for m in strings if looks_random(m[0], ratios)]
+                more = [s for s in _candidates(text, spans) if looks_random(text[s.start:s.end], ratios)]
                 found.append([s._asdict() for s in spans + more])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["doc_id", "secrets"])
