@@ -82,23 +82,17 @@ def sample_for_trees(matrix: DataFrame, key: str, features: Sequence[str], n_row
 
     Each tree gets exactly ``min(psi, n)`` rows with overwhelming probability:
     candidates are offered at twice the needed rate and the ``psi`` smallest
-    hashes are kept per tree (a window over at most about ``2 psi`` rows).
+    hashes are kept per tree (a window over at most about ``2 psi`` rows). Trees
+    draw independently at every size, so a row may serve several of them.
     """
     psi = min(params.max_sample, n_rows)
     seed = F.lit(params.seed)
     cols = [key, *features]
     base = matrix.select(*cols)
     rate = min(1.0, 2.0 * psi / max(n_rows, 1) + 64.0 / max(n_rows, 1))
-    if params.trees * rate < 1.0:
-        # Large input: draw each row at most once and deal it to one tree.
-        pick = _unit_hash(F.col(key), seed)
-        cand = (base.filter(pick < F.lit(params.trees * rate))
-                .withColumn("tree", F.pmod(F.xxhash64(F.col(key), seed, F.lit("tree")), F.lit(params.trees)).cast("int")))
-    else:
-        # Small input: offer every row to every tree at the given rate.
-        trees = F.sequence(F.lit(0), F.lit(params.trees - 1))
-        cand = (base.withColumn("tree", F.explode(trees))
-                .filter(_unit_hash(F.col(key), F.col("tree"), seed) < F.lit(rate)))
+    trees = F.sequence(F.lit(0), F.lit(params.trees - 1))
+    drawn = F.filter(trees, lambda tree: _unit_hash(F.col(key), tree, seed) < F.lit(rate))
+    cand = base.withColumn("tree", F.explode(drawn))
     order = F.xxhash64(F.col(key), F.col("tree"), seed, F.lit("order"))
     w = Window.partitionBy("tree").orderBy(order, F.col(key))
     return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r")

@@ -3,7 +3,8 @@
 The feature build, the rule run and the scoring job each end in a table that
 many analytics read. Writing it once to the shared folder (``spark.checkpoint.dir``)
 cuts the lineage, so a lost executor re-reads Parquet instead of recomputing
-the whole chain, and later jobs in the same application reuse the written copy.
+the whole chain, and later jobs in the same application reuse the written copy
+for as long as the input files stay the same.
 """
 
 from __future__ import annotations
@@ -21,9 +22,18 @@ _TABLES: dict[tuple, str] = {}
 _OBJECTS: dict[tuple, object] = {}
 
 
+def _files(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and times of what lies in ``folder``: replaced inputs give another key."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path)))
+
+
 def _app_key(spark: SparkSession, key: tuple) -> tuple:
     # Folder names are compared without a trailing slash, so "x/" and "x" share tables.
-    norm = tuple(k.rstrip("/") if isinstance(k, str) and "/" in k else k for k in key)
+    norm = tuple((k.rstrip("/"), _files(spark, k)) if isinstance(k, str) and "/" in k else k for k in key)
     return (spark.sparkContext.applicationId, *norm)
 
 

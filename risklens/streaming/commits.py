@@ -28,19 +28,22 @@ def _names(spark: SparkSession, root: str) -> list[str]:
 
 
 def _read(spark: SparkSession, root: str, name: str) -> dict | None:
+    """The record, or None where it is empty or cut short."""
     lines = spark.read.text(f"{root.rstrip('/')}/_commits/{name}").collect()
-    return json.loads(lines[0]["value"]) if lines else None
+    try:
+        return json.loads(lines[0]["value"]) if lines else None
+    except ValueError:
+        return None
 
 
 def commits(spark: SparkSession, root: str) -> list[dict]:
-    """All commit records under ``root``, oldest first."""
+    """All complete commit records under ``root``, oldest first."""
     return [r for r in (_read(spark, root, n) for n in _names(spark, root)) if r is not None]
 
 
 def latest(spark: SparkSession, root: str) -> dict | None:
-    """The newest commit record (only that one is read)."""
-    names = _names(spark, root)
-    return _read(spark, root, names[-1]) if names else None
+    """The newest complete commit record."""
+    return next((r for r in (_read(spark, root, n) for n in reversed(_names(spark, root))) if r is not None), None)
 
 
 def new_version_path(root: str, label: str) -> str:
@@ -48,11 +51,16 @@ def new_version_path(root: str, label: str) -> str:
 
 
 def commit(spark: SparkSession, root: str, record: dict) -> None:
-    """Append a commit record (sequence number = number of earlier commits)."""
-    seq = len(_names(spark, root))
-    text = json.dumps(record, sort_keys=True, default=str)
-    (spark.createDataFrame([(text,)], "value string").coalesce(1)
-     .write.mode("errorifexists").text(f"{root.rstrip('/')}/_commits/c{seq:09d}"))
+    """Append a commit record. It is written under another name and renamed, so readers see all of it or nothing."""
+    names = _names(spark, root)
+    number = int(names[-1][1:]) + 1 if names else 0
+    text, folder = json.dumps(record, sort_keys=True, default=str), f"{root.rstrip('/')}/_commits"
+    draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(draft)
+    fs, source = _fs(spark, draft)
+    target = _fs(spark, f"{folder}/c{number:09d}")[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"another job committed to {root} at the same time")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

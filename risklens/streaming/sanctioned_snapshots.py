@@ -6,7 +6,8 @@ link_key, the row with the greatest ``extracted_at`` and, among those, the
 latest sanction by the usual rule. That choice is a ``max`` over a struct, so
 it is associative: any grouping of exports into steps, and any stop and
 restart, ends with the same table. Each step writes a new version and a commit
-record naming the last applied month; a restart skips committed months.
+record with the greatest applied ``extracted_at``; a restart goes on from that
+moment. Rows of that moment may be merged twice, which changes nothing.
 """
 
 from __future__ import annotations
@@ -47,29 +48,29 @@ def merge_exports(spark: SparkSession, sanctioned: DataFrame, table_dir: str, mo
     ``max_steps`` stops early (as a stopped job would); calling again resumes.
     """
     head = latest(spark, table_dir)
-    done = head["last_export"] if head else None
     rows = _prepare(sanctioned)
-    if done is not None:
-        rows = rows.filter(F.col("_export") > F.lit(done).cast("timestamp_ntz"))
+    if head is not None:
+        rows = rows.filter(F.col("extracted_at") >= F.lit(head["applied_to"]).cast("timestamp_ntz"))
     staging = new_version_path(table_dir, "_staging")
     # Cluster by month and a hash salt before the partitioned write: each task then writes few
     # month folders, a large month is still split over STAGING_SALTS tasks, and adaptive
     # execution merges the small ones.
     salt = F.pmod(F.xxhash64("link_key"), F.lit(STAGING_SALTS))
-    (rows.select(*CURRENT_COLUMNS, "_export").repartition(F.col("_export"), salt)
+    rows = rows.select(*CURRENT_COLUMNS, "_export")
+    (rows.repartition(F.col("_export"), salt)
      .write.mode("errorifexists").partitionBy("_export").parquet(staging))
-    staged = spark.read.parquet(staging)
-    pending = [r["_export"] for r in staged.select("_export").distinct().orderBy("_export").collect()]
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    pending = staged.groupBy("_export").agg(F.max("extracted_at").alias("last")).orderBy("_export").collect()
     steps = [pending[i:i + months_per_step] for i in range(0, len(pending), months_per_step)]
     for n, step in enumerate(steps):
         if max_steps is not None and n >= max_steps:
             break
-        batch = staged.filter(F.col("_export").isin(step)).select(*CURRENT_COLUMNS)
+        batch = staged.filter(F.col("_export").isin([r["_export"] for r in step])).select(*CURRENT_COLUMNS)
         if head is not None:
             batch = batch.unionByName(spark.read.parquet(head["table"]))
         path = new_version_path(table_dir, "current")
         _pick(batch).write.mode("errorifexists").parquet(path)
-        head = {"table": path, "last_export": str(step[-1])}
+        head = {"table": path, "applied_to": str(step[-1]["last"])}
         commit(spark, table_dir, head)
     remove_own_folder(spark, staging)
     if head is None:
