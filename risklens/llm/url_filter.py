@@ -55,14 +55,15 @@ def step_ratios(steps: DataFrame) -> DataFrame:
     """(step, ratio) from ``steps`` (step, accepted, rejected): counts per distinct step.
 
     Shorter contexts are sums over the distinct steps, joined back one level at a
-    time; steps of neither class get the ratio their shorter contexts give.
+    time; steps of neither class get the ratio their shorter contexts give. Every
+    level sums ``steps`` itself, so the plan grows with the order and not with its power.
     """
     kinds = ("accepted", "rejected")
     chances = [F.lit(1 / ALPHABET)] * 2
     table = steps.select("step", *kinds)
     for order in range(ORDER + 1):
         end, context = F.substring("step", ORDER + 1 - order, order + 1), F.substring("step", ORDER + 1 - order, order)
-        seen = table.groupBy(end.alias("end")).agg(*(F.sum(k).alias(f"{k}_seen") for k in kinds))
+        seen = steps.groupBy(end.alias("end")).agg(*(F.sum(k).alias(f"{k}_seen") for k in kinds))
         around = seen.groupBy(F.substring("end", 1, order).alias("context")).agg(
             *(F.sum(f"{k}_seen").alias(f"{k}_around") for k in kinds))
         table = table.withColumns({"end": end, "context": context}).join(seen, "end").join(around, "context")
