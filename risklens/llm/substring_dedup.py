@@ -215,14 +215,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     ship_library(docs.sparkSession)
     text, known_id = F.coalesce(F.col(text_col), F.lit("")), F.col(id_col).cast("long")
-    # Both joins below use these columns and this key, so Spark moves the texts once.
+    # All joins with texts below use these columns and this key, so Spark moves the texts once.
     named = docs.select(F.coalesce(known_id, F.lit(_NO_ID)).alias("doc_id"), text.alias("text"))
     copies = _copies(named)
+    copied = copies.groupBy("doc_id").agg(F.min("copy").alias("copy")).filter("copy").select("doc_id")
+    # One short row per id is looked up; the texts are neither sorted nor moved again.
+    fresh = named.join(copied.hint("shuffle_hash"), "doc_id", "left_anti")
     same = Window.partitionBy("anchor")
-    shared = (named.select("doc_id", "text").mapInArrow(_anchor_batches, "anchor long, doc_id long")
+    shared = (fresh.select("doc_id", "text").mapInArrow(_anchor_batches, "anchor long, doc_id long")
               .withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
-              .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-              .join(copies.groupBy("doc_id").agg(F.min("copy").alias("copy")).filter("copy"), "doc_id", "left_anti"))
+              .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
     found = (named.join(shared, "doc_id").select("doc_id", _doc().alias("doc"), "text", "shared")
              .mapInArrow(_piece_batches, "anchor long, doc_id long, doc long, start long, piece binary")
              .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
