@@ -182,21 +182,11 @@ def train_package(spark: SparkSession, matrix: DataFrame, features: Sequence[str
 
 
 def training_summary(package: ModelPackage, completeness: dict, scores: DataFrame) -> dict:
-    """Rows, features, trees, sample size, missing % per feature and min/median/max score.
-
-    Minimum and maximum are the ends of the reference distribution; when it
-    holds every training score (N <= cap) the median comes from it too,
-    otherwise from an exact distributed median over ``scores``.
-    """
+    """Rows, features, trees, sample size, missing % per feature and min/median/max of all ``scores``."""
     rows = completeness["rows"]
     missing = [(rows - completeness["finite"].get(f, 0)) / rows * 100.0 if rows else 0.0 for f in package.features]
-    ref = package.reference
-    if ref is not None and len(ref) == rows and rows > 0:
-        low, median, high = float(ref[0]), float(np.median(ref)), float(ref[-1])
-    else:
-        stats = scores.agg(F.min("ml_raw_anomaly_score").alias("min"), F.max("ml_raw_anomaly_score").alias("max")).first()
-        med = group_quantiles(scores, "ml_raw_anomaly_score", [], {"median": 0.5}).first()
-        low, median, high = float(stats["min"]), float(med["median"]), float(stats["max"])
+    spread = group_quantiles(scores, "ml_raw_anomaly_score", [], {"min": 0.0, "median": 0.5, "max": 1.0}).first()
+    low, median, high = (float(spread[c]) for c in ("min", "median", "max"))
     return {"rows": rows, "features": package.features, "trees": package.trees, "sample_size": package.psi,
             "missing_pct": missing, "min_score": low, "median_score": median, "max_score": high}
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from risklens.functions.scores import HIGH_BANDS, RISK_BANDS, ratio_pct, risk_band, safe_rate
-from risklens.operators.signals import SIGNALS
+from risklens.operators.signals import SIGNAL_FLAGS, SIGNALS
 from risklens.operators.stats import group_medians, group_quantiles, join_on_groups
 
 # Bands of sanctioned amount in rupees: label, inclusive lower, exclusive upper (None = unbounded).
@@ -164,34 +164,19 @@ def group_risk_stats(df: DataFrame, dimensions: Sequence[str] = ("state", "ida")
                       "high_or_critical_rate_pct", "critical_rate_pct", "overdue_open_works", "duplicate_candidates")
 
 
-DEEP_COLUMNS = STAT_COLUMNS + ("priority_score", "confidence_score", "ml_anomaly_percentile",
-                               "flag_stalled_expenditure", "flag_cost_outlier", "flag_duration_outlier",
-                               "flag_bad_dates", "independent_signal_count", "flag_duplicate_candidate")
-
-
 def group_deep_stats(df: DataFrame, dimensions: Sequence[str] = ("state", "ida", "work_category")) -> DataFrame:
-    """Twenty measures and eight rates per value of each dimension, in one pass over a tagged scan."""
-    extra = {
-        "mean_risk": F.avg("final_risk_score"),
-        "mean_priority": F.avg("priority_score"),
-        "mean_confidence": F.avg("confidence_score"),
-        "mean_ml_anomaly": F.avg("ml_anomaly_percentile"),
-        "stalled_works": _count_if(F.col("flag_stalled_expenditure")),
-        "cost_outliers": _count_if(F.col("flag_cost_outlier")),
-        "duration_outliers": _count_if(F.col("flag_duration_outlier")),
-        "bad_date_issues": _count_if(F.col("flag_bad_dates")),
-        "mean_independent_signals": F.avg("independent_signal_count"),
-    }
-    medians = {"median_risk": "final_risk_score", "median_sanction": "sanction_amount",
-               "median_expenditure": "total_expenditure"}
-    out = group_stats(tagged(df, dimensions, DEEP_COLUMNS), ["dimension", "value"], extra, medians)
-    works = F.col("works")
-    return out.withColumns({
-        "overdue_rate_pct": safe_rate(F.col("overdue_open_works"), works, None),
-        "stalled_rate_pct": safe_rate(F.col("stalled_works"), works, None),
-        "duplicate_rate_pct": safe_rate(F.col("duplicate_candidates"), works, None),
-        "bad_date_rate_pct": safe_rate(F.col("bad_date_issues"), works, None),
-    })
+    """Risk, delivery and money per value of each dimension, with works and rate per review signal.
+
+    A signal's columns bear its flag's name; all dimensions share one tagged scan.
+    """
+    signals = {flag.removeprefix("flag_"): flag for flag in SIGNAL_FLAGS}
+    medians = {"median_risk": "final_risk_score", "median_priority": "priority_score", "median_sanction": "sanction_amount"}
+    keep = list(dict.fromkeys([*STAT_COLUMNS, *medians.values(), *signals.values()]))
+    out = group_stats(tagged(df, dimensions, keep), ["dimension", "value"],
+                      {name: _count_if(F.col(flag)) for name, flag in signals.items()}, medians)
+    # The signals count these works already.
+    return out.drop("overdue_open_works", "duplicate_candidates").withColumns(
+        {f"{name}_rate_pct": safe_rate(F.col(name), F.col("works"), None) for name in signals})
 
 
 def sector_stats(df: DataFrame) -> DataFrame:

@@ -127,42 +127,23 @@ def scatter_sample(df: DataFrame, n: int = 3500, seed: int = 42, columns: Sequen
     return out.orderBy(F.xxhash64(F.col("work_uid"), F.lit(seed)), F.col("work_uid")).limit(n)
 
 
-# Accepted names of coordinate columns, in order of preference.
-LATITUDE_COLUMNS = ("latitude", "lat", "work_latitude")
-LONGITUDE_COLUMNS = ("longitude", "lon", "lng", "work_longitude")
-
-
-def coordinate_columns(df: DataFrame) -> tuple[str | None, str | None]:
-    """The first present latitude and longitude columns (None when absent)."""
-    lat = next((c for c in LATITUDE_COLUMNS if c in df.columns), None)
-    lon = next((c for c in LONGITUDE_COLUMNS if c in df.columns), None)
-    return lat, lon
-
-
-def geo_availability(df: DataFrame) -> DataFrame:
-    """One row saying whether map points can be drawn, and from which columns."""
-    lat, lon = coordinate_columns(df)
-    ok = lat is not None and lon is not None
-    return df.sparkSession.createDataFrame(
-        [(ok, lat, lon, "available" if ok else "unavailable: no latitude/longitude columns")],
-        "available boolean, latitude_column string, longitude_column string, status string")
+def geo_availability(df: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+    """One row saying whether map points can be drawn, and which columns are missing."""
+    missing = [c for c in (latitude, longitude) if c not in df.columns]
+    return df.sparkSession.createDataFrame([(not missing, missing)], "available boolean, missing_columns array<string>")
 
 
 def geo_points(df: DataFrame, min_risk: float = 0.0, cap: int = 5000,
                columns: Sequence[str] = ("work_uid", "lat", "lon", "final_risk_score", "risk_category",
-                                         "priority_score", "state", "ida")) -> DataFrame:
+                                         "priority_score", "state", "ida"),
+               latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
     """Works with valid coordinates and at least ``min_risk``; the first ``cap`` by priority.
 
-    Coordinates come from the first present column of :data:`LATITUDE_COLUMNS`
-    and :data:`LONGITUDE_COLUMNS`; without them no point is returned (see
-    :func:`geo_availability`).
+    Without the columns ``latitude`` and ``longitude`` no point is returned (see :func:`geo_availability`).
     """
-    lat, lon = coordinate_columns(df)
-    if lat is None or lon is None:
-        df = df.withColumns({"latitude": F.lit(None).cast("string"), "longitude": F.lit(None).cast("string")})
-        lat, lon = "latitude", "longitude"
-    with_geo = df.withColumns({"lat": parse_number(F.col(lat).cast("string")),
-                               "lon": parse_number(F.col(lon).cast("string"))})
+    lat, lon = (parse_number(F.col(c).cast("string")) if c in df.columns else F.lit(None).cast("double")
+                for c in (latitude, longitude))
+    with_geo = df.withColumns({"lat": lat, "lon": lon})
     kept = with_geo.filter(F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0)
                            & (F.col("final_risk_score") >= F.lit(float(min_risk))))
     return kept.select(*columns).orderBy(F.col("priority_score").desc_nulls_last(), F.col("work_uid").asc()).limit(cap)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from risklens.functions.scores import clip, risk_band, weighted_mean_available
+from risklens.operators.features import INTEGRITY_FLAGS
 from risklens.operators.stats import average_rank_percentile, competition_rank_desc
 
 # Blend of the final risk score: model percentile and the three rule components.
@@ -71,33 +72,25 @@ def priority_rank(df: DataFrame) -> DataFrame:
     return competition_rank_desc(df, "priority_score", "priority_rank")
 
 
-def _num(c: str, integer: bool = False):
-    x = F.col(c)
-    return x.cast("long") if integer else x.cast("double")
+# The score of each evidence group and the terms its formula takes.
+EVIDENCE = {
+    "financial": ("financial_risk_score", ("financial_overspend_severity", "cost_outlier_score")),
+    "execution": ("execution_risk_score", ("overdue_open_score", "stalled_expenditure_score", "duration_outlier_score")),
+    "duplicate": ("duplicate_risk_score", ("is_duplicate_candidate",)),
+    "integrity": ("data_integrity_risk_score", INTEGRITY_FLAGS),
+    "model": ("ml_anomaly_percentile", ("ml_raw_anomaly_score",)),
+}
 
 
 def evidence(df: DataFrame) -> DataFrame:
-    """``evidence_json``: five groups (financial, execution, duplicate, data_integrity,
-    model) with nulls kept as JSON null and whole-day figures truncated to integers."""
-    doc = F.struct(
-        F.struct(F.coalesce(_num("financial_risk_score"), F.lit(0.0)).alias("score"),
-                 _num("overspend_pct").alias("overspend_pct"),
-                 _num("utilization_pct").alias("utilization_pct"),
-                 _num("cost_robust_z").alias("cost_robust_z"),
-                 _num("cost_peer_group_n", True).alias("peer_group_n")).alias("financial"),
-        F.struct(F.coalesce(_num("execution_risk_score"), F.lit(0.0)).alias("score"),
-                 _num("days_open_since_sanction", True).alias("days_open_since_sanction"),
-                 _num("days_over_general_one_year_benchmark", True).alias("days_over_general_one_year_benchmark"),
-                 _num("days_since_last_expenditure", True).alias("days_since_last_expenditure")).alias("execution"),
-        F.struct(F.coalesce(_num("duplicate_risk_score"), F.lit(0.0)).alias("score"),
-                 F.coalesce(F.col("is_duplicate_candidate"), F.lit(False)).alias("is_candidate"),
-                 _num("duplicate_group_count", True).alias("group_count")).alias("duplicate"),
-        F.struct(F.coalesce(_num("data_integrity_risk_score"), F.lit(0.0)).alias("score"),
-                 F.coalesce(_num("data_quality_issue_count", True), F.lit(0).cast("long")).alias("issue_count")
-                 ).alias("data_integrity"),
-        F.struct(F.coalesce(_num("ml_anomaly_percentile"), F.lit(0.0)).alias("ml_anomaly_percentile")).alias("model"),
-    )
-    return df.withColumn("evidence_json", F.to_json(doc, {"ignoreNullFields": "false"}))
+    """``evidence_json``: how the final risk came about, so that a reader can recompute it.
+
+    Each group holds its score, the weight of that score in the final risk (null
+    where it has none) and the terms the score was computed from. Nulls stay, as JSON null.
+    """
+    groups = [F.struct(F.col(score).alias("score"), F.lit(FINAL_WEIGHTS.get(score)).cast("double").alias("weight"),
+                       F.struct(*terms).alias("terms")).alias(name) for name, (score, terms) in EVIDENCE.items()]
+    return df.withColumn("evidence_json", F.to_json(F.struct(*groups), {"ignoreNullFields": "false"}))
 
 
 def final_scores(df: DataFrame, model_features: Sequence[str]) -> DataFrame:

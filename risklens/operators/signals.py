@@ -175,49 +175,28 @@ def primary_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("primary_risk_reason", reason)
 
 
-# Reason phrases of the explanation, in the order they are listed: per flag, the
-# phrase with a figure (text before and after it) and the phrase without one.
-EXPLANATION_PHRASES = {
-    "flag_disbursement_over_sanction": (("Expenditure exceeds sanction by ", "%"), "Expenditure exceeds sanction"),
-    "flag_overdue_open_work": (("Open beyond the general one-year benchmark by ", " days"),
-                               "Open beyond the general one-year benchmark"),
-    "flag_stalled_expenditure": (("No recorded expenditure for ", " days"), "Long expenditure gap"),
-    "flag_duplicate_candidate": (None, "Potential duplicate/similar work candidate"),
-    "flag_cost_outlier": (None, "Sanction amount is an outlier within the work category"),
-    "flag_duration_outlier": (None, "Completion duration is an outlier within the work category"),
-    "flag_bad_dates": (None, "Inconsistent or future date sequence"),
+# What a reviewer should check per flag: a sentence around the figure to look up in the
+# work's file, that figure's column and its decimals.
+TO_CHECK = {
+    "flag_disbursement_over_sanction": ("paid {}% more than was sanctioned", "overspend_pct", 1),
+    "flag_overdue_open_work": ("not finished {} days after sanction", "days_open_since_sanction", 0),
+    "flag_stalled_expenditure": ("last payment {} days ago", "days_since_last_expenditure", 0),
+    "flag_duplicate_candidate": ("{} works here share this description", "duplicate_group_count", 0),
+    "flag_cost_outlier": ("cost unlike the {} works of its category", "cost_peer_group_n", 0),
+    "flag_duration_outlier": ("took {} days, unlike its category", "days_sanction_to_complete", 0),
+    "flag_bad_dates": ("{} data faults, dates among them", "data_quality_issue_count", 0),
 }
-# The figure each phrase quotes, when it has one.
-EXPLANATION_FIGURES = {
-    "flag_disbursement_over_sanction": "overspend_pct",
-    "flag_overdue_open_work": "days_over_general_one_year_benchmark",
-    "flag_stalled_expenditure": "days_since_last_expenditure",
-}
-NO_SIGNAL_EXPLANATION = "No strong transparent rule-based signal"
-
-
-def _figure(flag: str) -> Column:
-    """The quoted figure: percentages with one decimal, days as whole numbers with separators."""
-    value = F.col(EXPLANATION_FIGURES[flag])
-    if flag == "flag_disbursement_over_sanction":
-        return F.format_string("%.1f", value)
-    return F.format_number(value.cast("long"), 0)
 
 
 def explanation(df: DataFrame) -> DataFrame:
-    """Readable explanation: up to seven reason phrases joined by ' • ', or a default sentence."""
-    phrases = []
-    for flag, (with_figure, plain) in EXPLANATION_PHRASES.items():
-        raised = F.coalesce(F.col(flag), F.lit(False))
-        if with_figure is None:
-            text = F.lit(plain)
-        else:
-            before, after = with_figure
-            figure = F.concat(F.lit(before), _figure(flag), F.lit(after))
-            text = F.when(F.col(EXPLANATION_FIGURES[flag]).isNotNull(), figure).otherwise(F.lit(plain))
-        phrases.append(F.when(raised, text))
-    joined = F.concat_ws(" • ", *phrases)
-    return df.withColumn("risk_explanation", F.when(joined == "", F.lit(NO_SIGNAL_EXPLANATION)).otherwise(joined))
+    """``risk_explanation``: what to check about a work, one part per raised flag; a '?' stands for an unknown figure."""
+    parts = []
+    for flag, (sentence, column, decimals) in TO_CHECK.items():
+        before, after = sentence.split("{}")
+        figure = F.coalesce(F.format_number(F.col(column), decimals), F.lit("?"))
+        parts.append(F.when(F.col(flag), F.concat(F.lit(before), figure, F.lit(after))))
+    text = F.concat_ws("; ", *parts)
+    return df.withColumn("risk_explanation", F.when(text == "", "nothing to check by the rules").otherwise(text))
 
 
 def rule_features(master: DataFrame, approx: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@ matrices, profiles, the review queue and the composite request bundles."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from risklens.operators import rollups as R
 from risklens.operators import scope as Sc
-from risklens.operators.stats import PROFILE_QUANTILES, bucket_distribution as histograms, numeric_profile
+from risklens.operators.stats import bucket_distribution as histograms, numeric_profile
 from risklens.plans.stages import DEFAULT_AS_OF, scored_works
+from risklens.plans.store import written
 
 # The standing review of open road works: category ' ROADS ' (trimmed, any case),
 # open works only, "road" in the text, at least one lakh sanctioned, risk 10 to 100.
@@ -27,6 +28,10 @@ PROFILE_MEASURES = (
     "priority_score", "sanction_amount", "total_expenditure",
 )
 
+# What a chart of exposure against risk needs of each sampled work.
+SAMPLE_COLUMNS = ("work_uid", "sanction_amount", "total_expenditure", "final_risk_score", "priority_score",
+                  "risk_category", "work_category", "state")
+
 
 def _day_buckets(bounds, suffix="d"):
     """Day buckets [b_i, b_{i+1}) labelled 'a–cd' (c one below the next bound), last 'bd+'."""
@@ -52,22 +57,45 @@ BUCKET_SETS = {
     "expenditure_gap": ("days_since_last_expenditure", _day_buckets([0, 31, 91, 181, 366, 731])),
     "signal_count": ("signal_count", _count_buckets(7)),
 }
-# Further sets shown by the deep analytics request.
-EXTRA_BUCKET_SETS = {
-    "sanction_to_complete": ("days_sanction_to_complete", _day_buckets([0, 91, 181, 366, 731, 1096])),
-    "rec_to_sanction": ("days_rec_to_sanction", _day_buckets([0, 8, 31, 91, 181])),
-    "confidence": ("confidence_score", [("0–50", 0.0, 50.0), ("50–60", 50.0, 60.0), ("60–70", 60.0, 70.0),
-                                        ("70–80", 70.0, 80.0), ("80–90", 80.0, 90.0), ("90–100", 90.0, 100.0001)]),
-    "model_missing": ("model_input_missing_pct", [("0%", 0.0, 0.0001), (">0–10%", 0.0001, 10.0), ("10–25%", 10.0, 25.0),
-                                                  ("25–50%", 25.0, 50.0), ("50%+", 50.0, None)]),
-    "independent_signal_count": ("independent_signal_count", _count_buckets(7)),
-    "data_quality_issues": ("data_quality_issue_count", _count_buckets(4)),
-    "duplicate_group": ("duplicate_group_count", _count_buckets(4)),
-}
 
 
-def _histograms(df: DataFrame, sets: Mapping[str, tuple]) -> DataFrame:
-    return histograms(df, {m: c for m, (c, _) in sets.items()}, {m: b for m, (_, b) in sets.items()})
+def _histograms(scored: DataFrame) -> DataFrame:
+    return histograms(scored, {m: c for m, (c, _) in BUCKET_SETS.items()}, {m: b for m, (_, b) in BUCKET_SETS.items()})
+
+
+def _bands_by_basis(scored: DataFrame) -> DataFrame:
+    parts = [R.band_distribution(scored, col).select(F.lit(name).alias("basis"), "risk_category", "works", "pct")
+             for name, col in (("final", "final_risk_score"), ("rule", "rule_risk_score"), ("ml", "ml_anomaly_percentile"))]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# The analytics that describe any scope of works, by the name of their stand-alone job.
+SCOPE_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "portfolio_summary": R.summary,
+    "risk_distribution_by_basis": _bands_by_basis,
+    "flag_summary": R.flag_summary,
+    "group_risk_stats": R.group_risk_stats,
+    "sector_stats": R.sector_stats,
+    "time_by_financial_year": R.time_by_financial_year,
+    "risk_financial": R.risk_financial,
+    "financial_bands": R.financial_bands,
+    "status_distribution": lambda scored: R.value_shares(scored, "work_status"),
+    "quality_distribution": lambda scored: R.value_shares(scored, "data_quality_status"),
+    "group_deep_stats": R.group_deep_stats,
+    "time_by_calendar_year": R.time_by_calendar_year,
+    "category_risk_matrix": R.category_risk_matrix,
+    "status_risk_matrix": lambda scored: R.pair_counts(scored, "work_status", "risk_category"),
+    "signal_cooccurrence": R.signal_cooccurrence,
+    "state_signal_matrix": R.state_signal_matrix,
+    "exposure_by_group": R.exposure_by_group,
+    "bucket_distribution": _histograms,
+    "numeric_profile_exact": lambda scored: numeric_profile(scored, PROFILE_MEASURES),
+    "filter_options": Sc.filter_options,
+    "scatter_sample": lambda scored: Sc.scatter_sample(scored, columns=SAMPLE_COLUMNS),
+}
+# What an overview page shows first; the deep request adds the others.
+OVERVIEW = ("portfolio_summary", "risk_distribution_by_basis", "flag_summary", "group_risk_stats", "sector_stats",
+            "time_by_financial_year", "risk_financial", "financial_bands", "status_distribution")
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +116,7 @@ def risk_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_distribution_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works per band of the final score, the rule score and the model percentile."""
-    scored = scored_works(spark, data_dir)
-    parts = [R.band_distribution(scored, col).select(F.lit(name).alias("basis"), "risk_category", "works", "pct")
-             for name, col in (("final", "final_risk_score"), ("rule", "rule_risk_score"), ("ml", "ml_anomaly_percentile"))]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return _bands_by_basis(scored_works(spark, data_dir))
 
 
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +196,7 @@ def exposure_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled histograms of risk, utilisation, ages, payment gaps and signal counts."""
-    return _histograms(scored_works(spark, data_dir), BUCKET_SETS)
+    return _histograms(scored_works(spark, data_dir))
 
 
 def numeric_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +227,7 @@ def work_queue(spark: SparkSession, data_dir: str, sort: str = "sanction_amount"
 
 def scatter_sample(spark: SparkSession, data_dir: str, n: int = 3500, seed: int = 42) -> DataFrame:
     """A repeatable sample of works for exposure-against-risk charts."""
-    cols = ["work_uid", "sanction_amount", "total_expenditure", "final_risk_score", "priority_score",
-            "risk_category", "work_category", "state"]
-    return Sc.scatter_sample(scored_works(spark, data_dir), n, seed, cols)
+    return Sc.scatter_sample(scored_works(spark, data_dir), n, seed, SAMPLE_COLUMNS)
 
 
 def geo_points(spark: SparkSession, data_dir: str, min_risk: float = 25.0) -> DataFrame:
@@ -222,73 +245,24 @@ def work_detail(spark: SparkSession, data_dir: str, uids=DETAIL_UIDS) -> DataFra
     return Sc.work_detail(scored_works(spark, data_dir), uids)
 
 
-def bundle(sets: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack named result sets as (result_set, row) with each row as JSON; nothing is collected."""
+def bundle(scoped: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named views of ``scoped``, stacked as (result_set, row) with each row as JSON; nothing is collected."""
+    views = {name: SCOPE_VIEWS[name](scoped) for name in names}
     parts = [df.select(F.lit(name).alias("result_set"), F.to_json(F.struct(*df.columns)).alias("row"))
-             for name, df in sets.items()]
+             for name, df in views.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def scope_result_sets(scoped: DataFrame) -> dict[str, DataFrame]:
-    """The nine overview result sets of one scope."""
-    return {
-        "summary": R.summary(scoped),
-        "risk_distribution": R.band_distribution(scoped, "final_risk_score"),
-        "risk_reasons": R.flag_summary(scoped),
-        "state": R.group_risk_stats(scoped, ("state",)),
-        "district": R.group_risk_stats(scoped, ("ida",)),
-        "sector": R.sector_stats(scoped),
-        "financial_year": R.time_by_financial_year(scoped),
-        "risk_financial": R.risk_financial(scoped),
-        "top_queue": Sc.work_queue(scoped, "priority_score", True, 1, 25),
-    }
-
-
-def deep_result_sets(scoped: DataFrame) -> dict[str, DataFrame]:
-    """The twenty-six result sets of a deep analytics request over one scope."""
-    by_basis = {f"risk_{name}": R.band_distribution(scoped, col)
-                for name, col in (("final", "final_risk_score"), ("rule", "rule_risk_score"),
-                                  ("ml", "ml_anomaly_percentile"))}
-    calendar = R.time_by_calendar_year(scoped)
-    groups = R.group_deep_stats(scoped, ("state", "ida", "work_category"))
-    components = ("financial_risk_score", "execution_risk_score", "duplicate_risk_score", "data_integrity_risk_score",
-                  "rule_risk_score", "ml_anomaly_percentile")
-    measures = list(dict.fromkeys([*PROFILE_MEASURES, *components]))
-    profiles = numeric_profile(scoped, measures, PROFILE_QUANTILES)
-    return {
-        "scope": R.summary(scoped),
-        **by_basis,
-        "risk_reasons": R.flag_summary(scoped),
-        "state": groups.filter(F.col("dimension") == "state"),
-        "district": groups.filter(F.col("dimension") == "ida"),
-        "sector": groups.filter(F.col("dimension") == "work_category"),
-        "time": R.time_by_financial_year(scoped),
-        "sanction_time": calendar.filter(F.col("date_basis") == "sanction"),
-        "recommendation_time": calendar.filter(F.col("date_basis") == "recommended"),
-        "completion_time": calendar.filter(F.col("date_basis") == "completion"),
-        "component_profiles": profiles.filter(F.col("measure").isin(list(components))),
-        "risk_financial": R.risk_financial(scoped),
-        "financial_bands": R.financial_bands(scoped),
-        "status_distribution": R.value_shares(scoped, "work_status"),
-        "status_risk": R.pair_counts(scoped, "work_status", "risk_category"),
-        "category_risk": R.category_risk_matrix(scoped),
-        "state_signal": R.state_signal_matrix(scoped),
-        "signal_cooccurrence": R.signal_cooccurrence(scoped),
-        "quality_distribution": R.value_shares(scoped, "data_quality_status"),
-        "high_critical_state_exposure": R.exposure_by_group(scoped, ("state",)),
-        "high_critical_category_exposure": R.exposure_by_group(scoped, ("work_category",)),
-        "scatter_sample": Sc.scatter_sample(scoped, 3500, 42, ["work_uid", "sanction_amount", "final_risk_score",
-                                                                "priority_score", "risk_category"]),
-        "distributions": _histograms(scoped, {**BUCKET_SETS, **EXTRA_BUCKET_SETS}),
-        "profiles": profiles.filter(F.col("measure").isin(list(PROFILE_MEASURES))),
-    }
+def _scope(spark: SparkSession, data_dir: str, scope: Sc.Scope) -> DataFrame:
+    """The works of ``scope``, filtered and written once for all views of a request."""
+    return written(spark, "scope", (data_dir, scope), lambda: Sc.filter_scope(scored_works(spark, data_dir), scope))
 
 
 def scope_analytics(spark: SparkSession, data_dir: str, scope: Sc.Scope = Sc.Scope()) -> DataFrame:
-    """The nine overview result sets over one scope, stacked as JSON rows."""
-    return bundle(scope_result_sets(Sc.filter_scope(scored_works(spark, data_dir), scope)))
+    """The overview of one scope: nine analytics, stacked as JSON rows."""
+    return bundle(_scope(spark, data_dir, scope), OVERVIEW)
 
 
 def deep_analytics(spark: SparkSession, data_dir: str, scope: Sc.Scope = Sc.Scope()) -> DataFrame:
-    """The twenty-six deep result sets over one scope, stacked as JSON rows."""
-    return bundle(deep_result_sets(Sc.filter_scope(scored_works(spark, data_dir), scope)))
+    """Every analytic that describes a scope, over the same works, stacked as JSON rows."""
+    return bundle(_scope(spark, data_dir, scope), SCOPE_VIEWS)

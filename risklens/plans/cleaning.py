@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from risklens.functions.parse import parse_money, parse_timestamp
 from risklens.functions.text import null_tokens
-from risklens.operators.cleaning import clean_export, summary_row_count
-from risklens.plans.stages import cleaned_table, spread
+from risklens.operators.cleaning import summary_row_count
+from risklens.plans.stages import cleaned_table
 from risklens.sources.exports import EXPORTS, read_export
 from risklens.sources.sinks import write_parquet
 
@@ -19,15 +19,18 @@ log = logging.getLogger(__name__)
 
 
 def clean_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
-    """Clean one export; with ``out_dir``, also replace ``<out_dir>/<name>_clean`` (a copy of
-    the cleaned table the later stages read) and log how many footer rows were dropped."""
-    raw = read_export(spark, data_dir, name)
-    if out_dir is not None:
-        dropped = summary_row_count(raw, name).first()["summary_rows"]
-        log.info("%s: dropped %d summary rows", name, dropped)
-        write_parquet(cleaned_table(spark, data_dir, name), f"{out_dir.rstrip('/')}/{name}_clean")
-        return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}_clean")
-    return clean_export(spread(spark, raw), name)
+    """Clean one export, log how many footer rows were dropped, and return the written table.
+
+    The table lies in the shared folder, where later stages read it too; with
+    ``out_dir``, ``<out_dir>/<name>_clean`` is replaced by a copy, which is then returned.
+    """
+    dropped = summary_row_count(read_export(spark, data_dir, name), name).first()["summary_rows"]
+    log.info("%s: dropped %d summary rows", name, dropped)
+    table = cleaned_table(spark, data_dir, name)
+    if out_dir is None:
+        return table
+    write_parquet(table, f"{out_dir.rstrip('/')}/{name}_clean")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}_clean")
 
 
 def clean_sanctioned_works(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from risklens.operators.checks import key_repeats, require_unique, require_unique_uids, shared_uids
 from risklens.operators.features import INTEGRITY_FLAGS
-from risklens.operators.linkage import expenditure_summary
-from risklens.plans.stages import DEFAULT_AS_OF, cleaned_table, master_works
+from risklens.plans.linking import expenditure_summary
+from risklens.plans.stages import DEFAULT_AS_OF, master_works
 from risklens.sources.sinks import write_parquet
 
 
@@ -19,16 +19,17 @@ def build_master_works(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Fails when the written master repeats a link key (a de-duplicated side
     would have repeated its join key and the left joins added rows) or when a
-    uid is shared by several works. With ``out_dir`` it also replaces the
-    master_works and expenditure_summary tables there.
+    uid is shared by several works. Master works and payment summary are
+    written to the shared folder; with ``out_dir``, the master_works and
+    expenditure_summary tables there are replaced as well.
     """
     master = master_works(spark, data_dir, as_of)
     require_unique(key_repeats(master, F.col("link_key"), "master_works"), "linked work key")
     require_unique_uids(shared_uids(master), "error")
+    payments = expenditure_summary(spark, data_dir)
     if out_dir is not None:
         write_parquet(master, f"{out_dir.rstrip('/')}/master_works")
-        write_parquet(expenditure_summary(cleaned_table(spark, data_dir, "work_expenditure")),
-                      f"{out_dir.rstrip('/')}/expenditure_summary")
+        write_parquet(payments, f"{out_dir.rstrip('/')}/expenditure_summary")
     return master
 
 

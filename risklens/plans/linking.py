@@ -10,11 +10,16 @@ from risklens.operators import linkage as L
 from risklens.operators.checks import join_key_audit as audit_keys
 from risklens.operators.checks import require_unique
 from risklens.plans.stages import cleaned, linked
+from risklens.plans.store import written
 
 
 def expenditure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments per linked work: total, transactions, distinct vendors, first and last date."""
-    return L.expenditure_summary(cleaned(spark, data_dir, "work_expenditure"))
+    """Payments per linked work: total, transactions, distinct vendors, first and last date.
+
+    Written as its own table in the shared folder, which is returned.
+    """
+    return written(spark, "expenditure-summary", (data_dir,),
+                   lambda: L.expenditure_summary(cleaned(spark, data_dir, "work_expenditure")))
 
 
 def latest_sanction_per_work(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,10 +115,9 @@ def ordered_export(scored: DataFrame) -> DataFrame:
 
 
 def ordered_risk_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The ordered export; with ``out_path`` it is also written as a CSV file set."""
+    """The ordered export, also written as a CSV file set (default location: the shared folder)."""
     out = ordered_export(scored_works(spark, data_dir))
-    if out_path is not None:
-        write_csv(out.orderBy("export_position"), out_path)
+    write_csv(out.orderBy("export_position"), out_path or f"{shared_dir(spark).rstrip('/')}/risklens-published/ordered-works")
     return out
 
 

@@ -109,22 +109,28 @@ def test_filter_values_long_and_array_forms_agree(works):
                       "risk_category": ["LOW", "MEDIUM", "HIGH", "CRITICAL"]}
 
 
-def test_coordinates_by_any_accepted_name(spark):
+def test_coordinates_from_named_columns(spark):
     df = spark.createDataFrame([("u1", "12.5", "77.1", 50.0, "HIGH", 10.0, "S", "D"),
                                 ("u2", "0", "0", 30.0, "MEDIUM", 20.0, "S", "D"),
                                 ("u3", "91", "10", 90.0, "CRITICAL", 30.0, "S", "D"),
                                 ("u4", "NA", "10", 90.0, "CRITICAL", 40.0, "S", "D")],
                                "work_uid string, lat_text string, lng string, final_risk_score double, "
                                "risk_category string, priority_score double, state string, ida string")
-    assert Sc.geo_availability(df).first()["available"] is False
-    renamed = df.withColumnRenamed("lat_text", "lat")
-    avail = Sc.geo_availability(renamed).first()
-    assert avail["available"] and avail["latitude_column"] == "lat" and avail["longitude_column"] == "lng"
-    points = [r["work_uid"] for r in Sc.geo_points(renamed, min_risk=25).collect()]
+    assert tuple(Sc.geo_availability(df).first()) == (False, ["latitude", "longitude"])
+    assert tuple(Sc.geo_availability(df, "lat_text", "lng").first()) == (True, [])
+    points = [r["work_uid"] for r in Sc.geo_points(df, min_risk=25, latitude="lat_text", longitude="lng").collect()]
     assert points == ["u2", "u1"]
     assert Sc.geo_points(df, min_risk=0).count() == 0
 
 
+def test_deep_stats_count_every_signal(works):
+    got = {(r["dimension"], r["value"]): r for r in R.group_deep_stats(works).collect()}
+    roads = got["work_category", "Roads"]
+    assert (roads["works"], roads["disbursement_over_sanction"], roads["stalled_expenditure"], roads["bad_dates"]) == (2, 2, 1, 1)
+    assert (roads["bad_dates_rate_pct"], roads["median_risk"], roads["median_priority"]) == (50.0, 70.0, 60.0)
+    assert got["state", None]["works"] == 1 and got["ida", "D2"]["works"] == 3
+
+
 def test_scope_status_lists_missing_columns_in_order(works):
     import datetime as dt
 

@@ -27,15 +27,15 @@ def test_primary_reason_ties_go_to_the_earlier_component(spark):
                    "Execution delay / stalled spending", "Potential duplicate / similar work"]
 
 
-def test_explanation_phrases_and_default(spark):
-    cols = (FLAGS + ", overspend_pct double, days_over_general_one_year_benchmark double, "
-            "days_since_last_expenditure double")
-    rows = [(True, True, True, True, True, False, False, 20.349, 12345.9, None),
-            (False, False, False, False, False, False, False, None, None, None),
-            (None, None, None, None, None, None, True, None, None, None)]
+def test_explanation_says_what_to_check(spark):
+    cols = (FLAGS + ", overspend_pct double, days_open_since_sanction double, days_since_last_expenditure double, "
+            "duplicate_group_count long, cost_peer_group_n long, days_sanction_to_complete double, "
+            "data_quality_issue_count long")
+    rows = [(True, True, True, True, True, False, False, 20.349, 12345.0, None, 3, 40, None, 2),
+            (False, False, False, False, False, False, False, None, None, None, 1, 40, None, 0),
+            (None, None, None, None, None, True, True, None, None, None, 1, 40, 900.0, 0)]
     got = [r[0] for r in explanation(spark.createDataFrame(rows, cols)).select("risk_explanation").collect()]
-    assert got[0] == ("Expenditure exceeds sanction by 20.3% • Open beyond the general one-year benchmark by "
-                      "12,345 days • Long expenditure gap • Potential duplicate/similar work candidate • "
-                      "Inconsistent or future date sequence")
-    assert got[1] == "No strong transparent rule-based signal"
-    assert got[2] == "Completion duration is an outlier within the work category"
+    assert got == ["paid 20.3% more than was sanctioned; not finished 12,345 days after sanction; last payment ? days ago; "
+                   "3 works here share this description; 2 data faults, dates among them",
+                   "nothing to check by the rules",
+                   "cost unlike the 40 works of its category; took 900 days, unlike its category"]

@@ -1,5 +1,7 @@
 """Scoring laws and review views on the smallest tables, checked against brute force."""
 
+import json
+
 import pandas as pd
 import pytest
 
@@ -136,6 +138,40 @@ def test_approximate_cost_outliers_use_member_statistics(spark, sf0001):
     assert all(approx[k]["cost_robust_z"] == 0.0 for k in zero_exact)
 
 
+def test_final_scores_follow_their_formulas(pdf):
+    parts = {"ml_anomaly_percentile": 0.35, "financial_risk_score": 0.30, "execution_risk_score": 0.25,
+             "duplicate_risk_score": 0.10}
+    known = pdf[list(parts)].notna() * pd.Series(parts)
+    risk = (pdf[list(parts)].fillna(0) * pd.Series(parts)).sum(axis=1) / known.sum(axis=1)
+    assert (risk - pdf["final_risk_score"]).abs().max() < 0.0051
+    priority = (pdf["final_risk_score"] * (0.5 + pdf["financial_exposure_percentile"].fillna(0) / 200)
+                * (0.7 + 0.003 * pdf["confidence_score"]))
+    assert (priority - pdf["priority_score"]).abs().max() < 0.0051
+    # A larger raw anomaly never has a smaller percentile.
+    assert pdf.sort_values("ml_raw_anomaly_score")["ml_anomaly_percentile"].is_monotonic_increasing
+
+
+def test_evidence_holds_the_terms_of_each_score(pdf):
+    for work, text in zip(pdf.to_dict("records"), pdf["evidence_json"]):
+        found = json.loads(text)
+        assert list(found) == ["financial", "execution", "duplicate", "integrity", "model"]
+        terms = found["financial"]["terms"]
+        score = 0.6 * terms["financial_overspend_severity"] + 0.4 * terms["cost_outlier_score"]
+        assert found["financial"]["score"] == work["financial_risk_score"] == pytest.approx(score, abs=0.0051)
+        assert found["integrity"]["weight"] is None and found["model"]["weight"] == 0.35
+
+
+def test_deep_analytics_agrees_with_the_single_jobs(spark, sf0001):
+    rows = analytics.deep_analytics(spark, sf0001).toPandas().groupby("result_set")["row"].apply(sorted)
+    assert set(rows.index) == set(analytics.SCOPE_VIEWS)
+    for name in ("flag_summary", "group_deep_stats", "time_by_calendar_year", "exposure_by_group", "scatter_sample"):
+        alone = getattr(analytics, name)(spark, sf0001).toJSON().collect()
+        assert len(alone) == len(rows[name])
+        for key in ("works", "count", "work_uid", "high_critical_works"):
+            values = lambda texts: sorted(str(json.loads(t).get(key)) for t in texts)
+            assert values(alone) == values(rows[name]), (name, key)
+
+
 def test_group_stats_match_pandas(spark, sf0001, pdf):
     got = analytics.group_risk_stats(spark, sf0001).toPandas()
     for dim in ("state", "ida"):
