@@ -32,14 +32,17 @@ _PRIME, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``ANCHOR_BYTES`` bytes from each position, doubled up from single bytes."""
+    """A 48-bit hash of the ``ANCHOR_BYTES`` bytes from each position, doubled up from single bytes.
+
+    Two zero bytes in each anchor save shuffle space; strings that share a hash by chance only meet in vain.
+    """
     total, power, size = data.astype(np.uint64) + np.uint64(1), _PRIME, 1
     while size < ANCHOR_BYTES:
         total = total[:-size] * power + total[size:]
         power, size = power * power, 2 * size
     total ^= total >> np.uint64(32)
     total *= _MIX
-    return total ^ total >> np.uint64(29)
+    return (total ^ total >> np.uint64(29)) >> np.uint64(16)
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -190,8 +193,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _doc() -> Column:
-    """Tells documents apart that share an id."""
-    return F.xxhash64("doc_id", "text")
+    """Tells documents apart that share an id, in 48 bits."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 16)
 
 
 def _copies(named: DataFrame) -> DataFrame:
