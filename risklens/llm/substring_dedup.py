@@ -102,7 +102,7 @@ class Shard:
     def __init__(self):
         self.first: dict[bytes, tuple[int, int, int, int]] = {}  # piece -> anchor, doc_id, doc, start
         self.again: dict[bytes, list[tuple[int, int, int]]] = {}  # further places (doc_id, doc, start) under the same id
-        self.size = 0
+        self.size = 0  # bytes of new pieces, without those kept from an earlier shard
 
     def add(self, piece: bytes, place: tuple[int, int, int, int]) -> None:
         self.first[piece] = place
@@ -159,7 +159,7 @@ def _repeat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 old, shard = shard, Shard()
                 for known, place in old.first.items():
                     if place[0] == anchor and known not in full:
-                        shard.add(known, place)
+                        shard.first[known] = place
                 yield flush()
             known = shard.first.get(piece)
             if known is None:
