@@ -52,7 +52,7 @@ def clean_export(df: DataFrame, spec: ExportSpec | str) -> DataFrame:
     Drops footer rows (a null serial is kept), maps null tokens to null, parses
     the serial as a number, dates as ``timestamp_ntz`` and money as double, and
     tidies all other text (Unicode trim, inner blank runs to one space, case
-    kept). Typed columns such as ``extracted_at`` pass through unchanged.
+    kept) but for columns that stay verbatim. Typed columns such as ``extracted_at`` pass through unchanged.
     """
     spec = _spec(spec)
     kept = df.filter(~summary_row_mask(df, spec))
@@ -69,6 +69,8 @@ def clean_export(df: DataFrame, spec: ExportSpec | str) -> DataFrame:
             stage.append(money_text(null_tokens(c)).alias(f"_t_{c}"))
         elif c == spec.serial:
             stage.append(utrim(null_tokens(c)).alias(f"_t_{c}"))
+        elif c in spec.verbatim:
+            stage.append(null_tokens(c).alias(c))
         else:
             stage.append(clean_text(null_tokens(c)).alias(c))
     staged = kept.select(*stage)

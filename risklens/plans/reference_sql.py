@@ -83,6 +83,8 @@ def _clean_select(name: str) -> str:
             cols.append(f"{_timestamp(_null(c))} AS {c}")
         elif c in spec.money:
             cols.append(f"{_money(_null(c))} AS {c}")
+        elif c in spec.verbatim:
+            cols.append(f"{_null(c)} AS {c}")
         else:
             cols.append(f"{_tidy(_null(c))} AS {c}")
     footer = (f"coalesce(lower({_trim(_null(spec.serial))}) IN ('grand total', 'total', 'sub total', 'subtotal'), "

@@ -26,6 +26,7 @@ class ExportSpec:
     dates: tuple[str, ...] = ()
     money: tuple[str, ...] = ()
     typed: tuple[str, ...] = field(default=())
+    verbatim: tuple[str, ...] = ()  # text that cleaning leaves exactly as exported
     serial: str = "sr_no"
 
     @property
@@ -59,7 +60,8 @@ EXPORTS: dict[str, ExportSpec] = {
         "work_expenditure",
         ("sr_no", "work_id", "work", "ida", "vendor_name", "payment_status", "expenditure_date",
          "fund_disbursed_amount", "extracted_at"),
-        dates=("expenditure_date",), money=("fund_disbursed_amount",), typed=("extracted_at",)),
+        dates=("expenditure_date",), money=("fund_disbursed_amount",), typed=("extracted_at",),
+        verbatim=("work_id",)),
     "mp_allocation": ExportSpec(
         "mp_allocation",
         ("sr_no", "state", "mp", "constituency", "allocated_amount", "financial_year"),
@@ -75,7 +77,10 @@ LINKED_SOURCES = ("sanctioned_works", "recommended_works", "completed_works", "w
 
 # Known header spellings mapped to canonical column names (after snake-casing).
 HEADER_VARIANTS = {
+    "honble_members_of_parliament": "mp",
+    "honble_members_of_parliaments": "mp",
     "hon_ble_members_of_parliament": "mp",
+    "hon_ble_members_of_parliaments": "mp",
     "hon_ble_member_of_parliament": "mp",
     "member_of_parliament": "mp",
     "mp_name": "mp",
@@ -139,6 +144,10 @@ def read_export(spark: SparkSession, folder: str, name: str, fmt: str | None = N
     if fmt == "csv":
         df = read_csv_text(spark, path)
         if spec is not None:
+            unknown = [c for c in df.columns if c not in spec.columns]
+            missing = [c for c in spec.columns if c not in df.columns]
+            if unknown and missing:
+                raise ValueError(f"{name}: columns {missing} are missing and headers {unknown} are not recognised")
             if "extracted_at" in spec.typed and "extracted_at" in df.columns:
                 df = df.withColumn("extracted_at", F.col("extracted_at").try_cast("timestamp_ntz"))
             for c in spec.columns:
