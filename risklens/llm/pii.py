@@ -25,11 +25,14 @@ _FORMS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Strings that may be identifiers of no known form: they hold a digit or an at sign.
-_OTHER = r"(?<![^\s])[^\s0-9@]{0,40}+[0-9@][^\s]*+"
-#: What a string must look like to be taken for a kind by its context.
-_LIKE = {"email": r"^[^@]+@[^@]+$", "ip": r"^[0-9]+[.:][0-9.:]+$", "card": r"^([^0-9]?[0-9]){12,19}[^0-9]?$",
-         "phone": r"^([^0-9]{0,2}[0-9]){6,15}[^0-9]?$"}
+#: Strings that may be identifiers of no known form: they hold a digit or an at sign. Groups of digits
+#: that follow each other, as in "(555) 123-4567", are one string; no kind has more than 19 of them.
+_OTHER = (r"(?<!\S)(?:\+?+[().\[\]-]*+[0-9][0-9().\[\]-]*+\h++(?:[.-]\h++)?+(?=[().\[\]-]*+[0-9])){0,18}+"
+          r"[^\s0-9@]*+[0-9@]\S*+")
+#: What a string, or its first groups, must look like to be taken for a kind by its context.
+_LIKE = {"email": r"^[^@\s]+@[^@\s]+$", "ip": r"^[0-9]+[.:][0-9.:]+(?=\s|$)",
+         "card": r"^(?:(?:[\h().\[\]-]{2,5}+|[^0-9]?+)[0-9]){12,19}[^0-9\s]?(?=\s|$)",
+         "phone": r"^(?:(?:[\h().\[\]-]{3,5}+|[^0-9]{0,2}+)[0-9]){6,15}[^0-9\s]?(?=\s|$)"}
 _MARK, _INSTEAD = "\u0001", "\u0002"
 _BLOCK = 128
 _BEFORE = 60
@@ -97,15 +100,28 @@ def _with_matches(docs: DataFrame, name: str, pattern: str) -> DataFrame:
     return docs.withColumn(name, F.when(F.size(parts) > 1, matches).otherwise(none)).drop(parts, starts)
 
 
+def _outside(others: Column, known: Column) -> Column:
+    """``others`` up to the first of the ``known`` spans in them, without those whose first word a span touches."""
+    def cut(o: Column) -> Column:
+        inside = F.filter(known, lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"]))
+        free = F.array_min(F.transform(inside, lambda k: F.greatest(k["start"] - o["start"], F.lit(0)))).cast("int")
+        words = F.regexp_extract(F.left(o["value"], free), r"^(.*\S)\s+[(\[]*$", 1)
+        return F.struct(o["start"].alias("start"), F.coalesce(words, o["value"]).alias("value"), o["before"].alias("before"))
+
+    def ended(o: Column) -> Column:
+        return F.struct(o["start"].alias("start"), (o["start"] + F.char_length(o["value"])).alias("end"),
+                        o["value"].alias("value"), o["before"].alias("before"))
+
+    return F.filter(F.transform(F.transform(others, cut), ended), lambda o: o["value"] != "")
+
+
 def _forms(docs: DataFrame) -> DataFrame:
     """Per document the valid spans of every kind, and other strings that look like identifiers."""
     for kind in KINDS:
         docs = _with_matches(docs, kind, _FORMS[kind])
         docs = docs.withColumn(kind, F.filter(kind, _validator(kind)))
     docs = _with_matches(docs, "other", _OTHER).drop("text")
-    known = F.concat(*KINDS)
-    return docs.withColumn("other", F.filter("other", lambda o: ~F.exists(
-        known, lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"]))))
+    return docs.withColumn("other", _outside(F.col("other"), F.concat(*KINDS)))
 
 
 def _mentions(spans: DataFrame) -> DataFrame:
@@ -137,16 +153,16 @@ def discovered(docs: DataFrame, mentions: DataFrame, rounds: int = ROUNDS) -> Da
     links = written(usable.join(places, "pattern").groupBy("pattern", "places", "value").agg(
         F.count("*").alias("uses"), F.min("kind").alias("seed")), "pii-links")
     known = links.filter("seed IS NOT NULL").select("value", F.col("seed").alias("kind")).distinct()
-    likeness = reduce(lambda c, k: F.when(F.col("kind") == k, F.col("value").rlike(_LIKE[k])).otherwise(c), KINDS, F.lit(False))
+    named = reduce(lambda c, k: F.when(F.col("kind") == k, F.regexp_extract("value", _LIKE[k], 0)).otherwise(c), KINDS, F.lit(""))
     for _ in range(rounds):
         trusted = links.join(known, "value").groupBy("pattern", "kind").agg(
             F.count("*").alias("support"), (F.sum("uses") / F.first("places")).alias("trust")
         ).filter((F.col("support") >= MIN_SUPPORT) & (F.col("trust") >= MIN_TRUST))
         found = (links.filter("seed IS NULL").join(trusted, "pattern").groupBy("value", "kind").agg(F.avg("trust").alias("trust"))
-                 .filter(likeness).groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind")))
+                 .filter(named != "").groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind")))
         known = written(links.filter("seed IS NOT NULL").select("value", F.col("seed").alias("kind")).distinct()
                         .union(found), "pii-known")
-    new = usable.filter("kind IS NULL").drop("kind").join(known, "value")
+    new = usable.filter("kind IS NULL").drop("kind").join(known, "value").withColumn("end", F.col("start") + F.char_length(named))
     trusted = trusted.select("pattern", "kind")
     return new.join(trusted, ["pattern", "kind"], "left_semi").select(ROW, "kind", "start", "end")
 

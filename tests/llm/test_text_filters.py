@@ -41,6 +41,27 @@ def test_personal_data_by_form_and_by_context(spark):
     assert not any(found[1][k] for k in (*pii.KINDS, "discovered"))
 
 
+def test_identifiers_of_several_groups(spark):
+    """All numbers are made up for this test."""
+    seeds = [f"phone +1 555 010 {1000 + i} or card 4111 1111 1111 1111" for i in range(12)]
+    seeds += [f"card {c}" for c in ("5500 0000 0000 0004", "6011 0000 0000 0004")]
+    hidden = {"phone: (555) 123-4567": "phone", "phone: 555 123 4567": "phone", "phone 5551234567": "phone",
+              "card 3782 822463 10005": "card", f"phone {'x' * 50}555.123.4567": None}
+    texts = [f"{t} was given" for t in (*seeds, *hidden)] + ["my phone 555 765 4321 10.0.0.1 is here"]
+    found = {r.doc_id: r.discovered for r in pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    for i, (text, kind) in enumerate(hidden.items(), len(seeds)):
+        assert [(d.kind, text[d.start:d.end]) for d in found[i]] == ([(kind, text.split(" ", 1)[1])] if kind else [])
+    assert [texts[-1][d.start:d.end] for d in found[len(texts) - 1]] == ["555 765 4321"]
+
+
+def test_long_strings_before_an_at_sign(spark):
+    """All addresses are made up for this test."""
+    odd = f"{'long.' * 12}name(at)x@y"
+    rows = [(i, f"mail {v} here") for i, v in enumerate(["a@b.cc", "c@d.ee", "e@f.gg", odd])]
+    found = {r.doc_id: r.discovered for r in pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [(d.kind, rows[3][1][d.start:d.end]) for d in found[3]] == [("email", odd)]
+
+
 def test_many_matches_in_one_text(spark):
     text = " ".join(f"10.0.{i % 256}.7" for i in range(1000))
     row = pii.find_personal_data(spark.createDataFrame([(1, text)], SCHEMA)).first()
