@@ -2,8 +2,7 @@
 
 A unit is one line. Its digest covers the words alone, lower-cased, so spacing
 and case don't matter. The first occurrence, by document id and then by place,
-stays; all later ones go. Lines of fewer than ``min_words`` words ("Thanks.")
-say little about where a text comes from and always stay.
+stays; all later ones go, however short, so menus and notices go too. Blank lines stay.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from risklens.llm.tables import ROW, numbered, written
 from risklens.session import ship_library
 
-MIN_WORDS = 5
 _LINE = re.compile(r"[^\r\n]+")
 _UNITS = f"{ROW} long, doc_id long, start long, end long, high long, low long"
 
@@ -29,19 +27,16 @@ def _digest(line: str) -> tuple[int, int] | None:
     return int.from_bytes(value[:8], "big", signed=True), int.from_bytes(value[8:], "big", signed=True)
 
 
-def _unit_scanner(min_words: int):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for line in _LINE.finditer(text or ""):
-                    words = line[0].lower().split()
-                    if len(words) >= min_words:
-                        out.append((row, doc_id, line.start(), line.end(), *_digest(" ".join(words))))
-            columns = zip(*out) if out else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             names=[ROW, "doc_id", "start", "end", "high", "low"])
-    return scan
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for line in _LINE.finditer(text or ""):
+                if words := line[0].lower().split():
+                    out.append((row, doc_id, line.start(), line.end(), *_digest(" ".join(words))))
+        columns = zip(*out) if out else [[]] * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                         names=[ROW, "doc_id", "start", "end", "high", "low"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +55,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "text", "removed"])
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, the text that stays, and the removed ranges.
 
     ``removed`` lists (start, end) in characters of the original text, in
@@ -70,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     """
     ship_library(docs.sparkSession)
     rows = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "lines-of")
-    units = written(rows.select(ROW, "doc_id", "text").mapInArrow(_unit_scanner(min_words), _UNITS), "lines")
+    units = written(rows.select(ROW, "doc_id", "text").mapInArrow(_units, _UNITS), "lines")
     place = F.struct("doc_id", ROW, "start")
     firsts = written(units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                      .filter("n > 1").drop("n"), "first-lines")

@@ -140,6 +140,12 @@ def test_repeated_lines_go_except_the_first(docs):
     assert [source[4][r.start:r.end] for r in rows[4].removed] == [shared]
 
 
+def test_short_repeated_lines_go_too(spark):
+    rows = [(1, "Home\nSome news of today\n\nShare this"), (2, "HOME\r\nOther news\r\n\r\nshare  this\r\nEnd")]
+    first, second = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert first.text == rows[0][1] and second.text == "Other news\r\n\r\nEnd"
+
+
 def test_suffix_array_matches_sorting():
     rng = np.random.default_rng(1)
     for n, kinds in ((1, 3), (2, 1), (9, 2), (150, 2), (800, 5)):
