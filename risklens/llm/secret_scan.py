@@ -3,8 +3,8 @@
 Known forms (assignments to names such as ``token``, access key ids, long
 hexadecimal strings) come from patterns. They also serve as labelled samples:
 character Markov models are counted over all of them and over all ordinary
-words and identifiers of the corpus. Any other string that mixes letters with digits and
-is far likelier under the first model than under the second is reported as ``random``.
+words and identifiers of the corpus. Any other long string that is far likelier
+under the first model than under the second is reported as ``random``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Strings the models are asked about.
 MIN_CHARS = 16
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_CHARS)
@@ -79,9 +78,13 @@ def _outside(pattern: re.Pattern, text: str, spans: list[Span]) -> Iterator[re.M
 
 
 def _candidates(text: str, spans: list[Span]) -> list[Span]:
-    """Long strings outside ``spans`` that mix letters with digits."""
-    found = _outside(_STRING, text, spans) if _DIGIT.search(text) else ()
-    return [Span(*m.span(), "random") for m in found if _DIGIT.search(m[0]) and _LETTER.search(m[0])]
+    """Long strings outside ``spans``."""
+    return [Span(*m.span(), "random") for m in _outside(_STRING, text, spans)]
+
+
+def _is_ordinary(string: str) -> bool:
+    """Numbers, and rulers or padding ("-----"), which repeat a few characters as random strings hardly ever do."""
+    return string.isdigit() or len(set(string)) < 5
 
 
 def _steps(text: bytes) -> np.ndarray:
@@ -113,7 +116,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for text in batch.column(0).to_pylist():
             if text:
                 spans, values = known_secrets(text)
-                spans = sorted(spans + _candidates(text, spans))  # strings yet to be judged teach neither model
+                # Strings yet to be judged teach neither model.
+                spans = sorted(spans + [s for s in _candidates(text, spans) if not _is_ordinary(text[s.start:s.end])])
                 plain.append(_without(text, spans) if spans else text)
                 secrets += values
                 size += len(text)

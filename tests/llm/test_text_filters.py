@@ -145,6 +145,17 @@ def test_secrets_by_form_and_by_character_model(spark):
     assert found[901] == [] and all([s.kind for s in found[i]] == ["assign"] for i in range(200))
 
 
+def test_random_strings_without_digits(spark):
+    """All keys are made up for this test."""
+    rng = random.Random(2)
+    key = lambda n, of: "".join(rng.choices(of, k=n))
+    rows = [(i, f'{prose(i, 40)} api_key = "{key(24, string.ascii_letters + string.digits)}" {prose(i + 1, 40)}') for i in range(200)]
+    letters = key(32, string.ascii_letters)
+    text = f"see {letters} and people_walk_their_dogs or {'-' * 40} or {'=' * 40}"
+    found = secret_scan.find_secrets(spark.createDataFrame([*rows, (900, text)], SCHEMA)).filter("doc_id = 900").first().secrets
+    assert [(s.kind, text[s.start:s.end]) for s in found] == [("random", letters)]
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
