@@ -13,7 +13,8 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ OPEN_BINS = 1024
 BATCH_DOCS = 5_000
 #: How byte-level vocabularies with this split cut a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANKS = re.compile(r"\s*")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -40,15 +42,28 @@ def _byte_of_char() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE tokenizer file's content; its ids are also the merge ranks.
+def encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Turns texts into the ids of a byte-level BPE tokenizer file's content; ids are also the merge ranks.
 
-    Strings of special tokens in a text are ordinary text.
+    Where an added token of the file, such as ``<|endoftext|>``, stands in a text, it gets its own id.
     """
     spec, byte = json.loads(tokenizer_json), _byte_of_char()
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {t["content"]: t for t in spec["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
+    ordinary = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    marks = re.compile("|".join(rf"(?<!\w){re.escape(c)}(?!\w)" if added[c]["single_word"] else re.escape(c)
+                                for c in sorted(added, key=len, reverse=True)) or "(?!)")
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for mark in marks.finditer(text):
+            token, before = added[mark[0]], text[at:mark.start()]
+            ids += [*ordinary(before.rstrip() if token["lstrip"] else before), token["id"]]
+            at = mark.end()
+            if token["rstrip"]:
+                at = _BLANKS.match(text, at).end()
+        return ids + ordinary(text[at:]) if at else ordinary(text)
+    return encode
 
 
 class OpenBins:
@@ -96,7 +111,7 @@ def _packer(shared, capacity: int, limit: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_ordinary
+        encode = encoder(shared.value)
         bins, base = OpenBins(capacity, limit), TaskContext.get().partitionId() << 36
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH_DOCS):

@@ -159,7 +159,7 @@ def test_random_strings_without_digits(spark):
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = [prose(i, 1 + 37 * i % 500) for i in range(60)] + [None, "", " a  b\n\n  c\t'll <é> \U0001F600 ", prose(5, 3000)]
+    texts = [prose(i, 1 + 37 * i % 500) for i in range(60)] + [None, "", " a  b\n\n  c\t'll <é> \U0001F600 ", prose(5, 3000), "<|endoftext|>one <|endoftext|> two<|endoftext|><|endoftext|>"]
     pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), SCHEMA), path, capacity=256, open_bins=4).collect()
     ids = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.piece)):
