@@ -22,7 +22,7 @@ ORDER = 4
 ALPHABET = 64
 TRUST = 2.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)"
 
 
 def host_of(url: Column) -> Column:
@@ -34,6 +34,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """What follows the path, from the first ``?`` or ``#`` on."""
+    return F.coalesce(F.regexp_extract(url, _PARTS, 3), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule (host and path, like ``example.org/en/``) that fits host or parent domain and path start."""
     choice = F.lit(None).cast("string")
@@ -88,15 +93,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     """One row per page: page_id, host, path, rule, score, verdict.
 
     ``rules`` maps a host and path start to ``allow`` or ``block``; the longest
-    fitting rule decides. Other URLs are allowed when their score, the calibrated
+    fitting rule decides. Other URLs, with their query, are allowed when their score, the calibrated
     log-likelihood difference per character, is 0 or more. Null, empty and other
     texts without ``://`` have empty host and path and no evidence, so the score is null and they are allowed.
     """
     url = F.col(url_col)
-    parts = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
+    parts = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"),
+                         query_of(url).alias("query"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = reduce(lambda c, r: F.when(F.col("rule") == r[0], r[1]).otherwise(c), rules.items(), F.lit(None).cast("string"))
-    parts = written(parts.withColumns({"ruled": verdict, "address": F.concat("host", "path")}), "url-parts")
+    parts = written(parts.withColumns({"ruled": verdict, "address": F.concat("host", "path", "query")}).drop("query"), "url-parts")
 
     accept = F.col("ruled") == "allow"
     urls = parts.filter("address != ''").groupBy("address").agg(F.first("ruled").alias("ruled"), F.count("*").alias("pages"))

@@ -31,6 +31,14 @@ def test_url_rules_and_models(spark):
         ("x.com", "/en/story-7", None, "allow"), ("shop", "/", "shop/", "block")]
 
 
+def test_url_models_see_the_query(spark):
+    urls = [f"https://a{i}.shop/index.php?page=casino-{i}" for i in range(40)] + [f"https://a{i}.org/index.php?page=story-{i}" for i in range(40)]
+    urls += ["https://x.com/index.php?page=casino-7", "https://x.com/index.php?page=story-7"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {"shop/": "block", "org/": "allow"})
+    rows = found.filter("page_id >= 80").orderBy("page_id").collect()
+    assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == [("x.com", "/index.php", None, v) for v in ("block", "allow")]
+
+
 def test_personal_data_by_form_and_by_context(spark):
     text = "a@b.c%x@d.ee \u0001 1.2.3.4.5.6.7.8 card 4111 1111 1111 1111, +1 (555) 123-4567 \U0001F600 z@z.zz 999.1.1.1"
     rows = [(0, text), (1, None), (2, "")] + [(10 + i, f"{'so ' * i}passport {v} here") for i, v in enumerate(["a@b.cc", "c@d.ee", "e@f.gg", "who(at)x@y"])]
