@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risklens.llm import (
-    decontaminate, exact_dedup, line_dedup, packing, pii, secret_scan, simhash, substring_dedup, toxicity, url_filter)
+    common_lines, decontaminate, exact_dedup, fill_in_middle, line_dedup, packing, pii, secret_scan, simhash,
+    substring_dedup, toxicity, url_filter)
 
 #: Which parts of the web to take without asking the models, and which never.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -114,3 +115,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_digest(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-middle training, with digests of the new text and the restored one."""
+    return fill_in_middle.round_trips(_table(spark, data_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because other documents share them, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents")
+    kept = common_lines.apply_bitmaps(docs, common_lines.keep_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
