@@ -137,13 +137,41 @@ def test_repeated_lines_go_except_the_first(docs):
     shared = prose(2, 60)
     assert shared in rows[None].text and shared not in rows[4].text and rows[5].text == ""
     assert rows[6].text == source[6] and rows[8].text is None and rows[10].text == "one two"
-    assert [source[4][r.start:r.end] for r in rows[4].removed] == [shared]
-
-
-def test_short_repeated_lines_go_too(spark):
-    rows = [(1, "Home\nSome news of today\n\nShare this"), (2, "HOME\r\nOther news\r\n\r\nshare  this\r\nEnd")]
-    first, second = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
-    assert first.text == rows[0][1] and second.text == "Other news\r\n\r\nEnd"
+    assert [source[4][r.start:r.end] for r in rows[4].removed] == [shared + "\n"]
+
+
+def plain_runs(rows, min_words):
+    """Removed ranges per document by the definition, unit by unit."""
+    seen, result = set(), {}
+    for doc_id, text in sorted(rows):
+        runs, words, start, end = [], 0, None, None
+        for unit in [*re.finditer(r"\S[^.!?\r\n]*[.!?]*\s*", text or ""), None]:
+            key = unit and tuple(unit[0].lower().split())
+            if unit and key in seen:
+                start, end, words = unit.start() if start is None else start, unit.end(), words + len(key)
+                continue
+            if words >= min_words:
+                runs.append((start, end))
+            words, start = 0, None
+            seen.add(key)
+        result[doc_id] = runs
+    return result
+
+
+def test_repeated_passages_inside_lines_go(spark):
+    rng = random.Random(6)
+    sentences = [" ".join(prose(i, rng.randint(2, 14)).split()).capitalize() + rng.choice(".!?") for i in range(150)]
+    passage = " ".join(sentences[:6])
+    rows = [(i, " ".join(rng.choice(sentences) + rng.choice(["", "", "\n", "\r\n\n"]) for _ in range(30))) for i in range(15)]
+    rows += [(20 + i, f"own start {i} of a line. {passage} and an own end {i}\nHome\nShare this") for i in range(4)]
+    rows += [(30, None), (31, ""), (32, " \n"), (33, "..."), (34, passage.upper() + "\n" + prose(999, 400_000))]
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = plain_runs(rows, line_dedup.MIN_RUN_WORDS)
+    assert {i: [tuple(x) for x in r.removed] for i, r in found.items()} == want
+    assert len(want[21]) == 1 and found[21].text.startswith("own start 1 of a line. and an own end 1") and want[34]
+    for doc_id, text in rows:
+        edges = [0, *(e for run in want[doc_id] for e in run), len(text or "")]
+        assert found[doc_id].text == (text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
 
 
 def test_suffix_array_matches_sorting():
