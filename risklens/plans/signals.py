@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from risklens.functions.text import nullif_blank
 from risklens.operators import rollups as R
 from risklens.operators import signals as G
 from risklens.operators.scoring import exposure
+from risklens.operators.similarity import near_duplicates, word_set
 from risklens.plans.stages import master_works, rule_scored_works
+from risklens.plans.store import written
 
 
 def cost_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,24 @@ def duplicate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_scored_works(spark, data_dir).select("link_key", "flag_duplicate_candidate", "duplicate_risk_score")
 
 
+def near_duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works of one constituency whose title and description share at least nine tenths of their words."""
+    def build() -> DataFrame:
+        works = master_works(spark, data_dir).select("link_key", "constituency", "work", "work_description")
+        return near_duplicates(works, "link_key", F.lower(nullif_blank("constituency")), word_set("work", "work_description"))
+
+    return written(spark, "near-duplicates", (data_dir,), build)
+
+
+def text_duplicate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate flag and score where similar wording counts too: works that aren't
+    candidates by place and description score by their most similar other work."""
+    similar = near_duplicate_works(spark, data_dir).select("link_key", "text_similarity")
+    works = master_works(spark, data_dir).select("link_key", "is_duplicate_candidate").join(similar, "link_key", "left")
+    return G.duplicate_signals(works, ["text_similarity"]).select(
+        "link_key", "text_similarity", "flag_duplicate_candidate", "duplicate_risk_score")
+
+
 def integrity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-integrity score (kept out of the final risk) and bad-dates flag."""
     return rule_scored_works(spark, data_dir).select("link_key", "data_integrity_risk_score", "flag_bad_dates")
