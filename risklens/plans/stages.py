@@ -78,6 +78,22 @@ def rule_scored_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
                    lambda: rule_features(master_works(spark, data_dir, as_of)))
 
 
+def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """The rule run as it would have gone on ``day``: only rows extracted by then, ages measured at it.
+
+    Master works and rule scores are written once per day and application.
+    """
+    def known(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        table = cleaned_table(spark, data_dir, name)
+        if "extracted_at" not in table.columns:
+            return table
+        return table.filter(F.col("extracted_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz"))
+
+    key = (data_dir, str(day))
+    return written(spark, "rule-works-known", key, lambda: rule_features(
+        written(spark, "master-works-known", key, lambda: work_features(linked(spark, data_dir, known), day))))
+
+
 @dataclass
 class AnomalyRun:
     """A trained model with its inputs and outputs for one monitoring run."""
