@@ -48,33 +48,31 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def _dates(df: DataFrame, *columns: str) -> DataFrame:
+    return df.withColumns({c: F.col(c).cast("date") for c in columns})
+
+
 def latest_sanction(sanctioned: DataFrame, extra: Sequence[str] = SANCTION_EXTRA_COLUMNS) -> DataFrame:
-    """Latest sanctioned record per link_key: greatest sanction date, then amount.
+    """Latest sanctioned record per link_key: greatest sanction date with its time, then amount.
 
-    Dates are compared as dates. ``extra`` carries more fields of the chosen row.
+    Times are cut from the result's dates. ``extra`` carries more fields of the chosen row.
     """
-    s = with_link_key(sanctioned).withColumns({
-        "recommended_date": F.col("recommended_date").cast("date"),
-        "sanction_date": F.col("sanction_date").cast("date"),
-    })
     payload = [*SANCTION_COLUMNS, "recommended_date", "sanction_date", "sanction_amount", *extra]
-    return latest_per_key(s, "link_key", ["sanction_date", "sanction_amount"], payload)
+    latest = latest_per_key(with_link_key(sanctioned), "link_key", ["sanction_date", "sanction_amount"], payload)
+    return _dates(latest, "recommended_date", "sanction_date")
 
 
 def latest_recommendation(recommended: DataFrame) -> DataFrame:
-    """Latest recommendation per link_key: greatest recommended date, then amount."""
-    r = with_link_key(recommended).withColumn("recommended_date", F.col("recommended_date").cast("date"))
-    return latest_per_key(r, "link_key", ["recommended_date", "recommended_amount"],
-                          ["recommended_date", "recommended_amount"])
+    """Latest recommendation per link_key: greatest recommended date with its time, then amount."""
+    columns = ["recommended_date", "recommended_amount"]
+    return _dates(latest_per_key(with_link_key(recommended), "link_key", columns, columns), "recommended_date")
 
 
 def latest_completion(completed: DataFrame) -> DataFrame:
     """Latest completion report per link_key, with its disbursed amount as completed_amount."""
-    c = (with_link_key(completed)
-         .withColumn("completion_date", F.col("completion_date").cast("date"))
-         .withColumnRenamed("amount_disbursed", "completed_amount"))
-    return latest_per_key(c, "link_key", ["completion_date", "completed_amount"],
-                          ["completion_date", "completed_amount"])
+    columns = ["completion_date", "completed_amount"]
+    reports = with_link_key(completed).withColumnRenamed("amount_disbursed", "completed_amount")
+    return _dates(latest_per_key(reports, "link_key", columns, columns), "completion_date")
 
 
 def expenditure_summary(expenditure: DataFrame) -> DataFrame:

@@ -150,24 +150,24 @@ expenditure_summary AS (
   FROM (SELECT *, {_key()} AS link_key FROM payments) WHERE link_key IS NOT NULL GROUP BY link_key),
 sanction_keyed AS (
   SELECT {_key()} AS link_key, state, ida, mp, constituency, work, work_description, work_category, work_status,
-         work_id, work_code, CAST(recommended_date AS DATE) AS recommended_date,
-         CAST(sanction_date AS DATE) AS sanction_date, sanction_amount, financial_year, district, latitude, longitude
+         work_id, work_code, recommended_date, sanction_date, sanction_amount, financial_year, district, latitude, longitude
   FROM sanctioned),
 latest_sanction AS (
-  SELECT * EXCLUDE (rn) FROM (
+  SELECT * EXCLUDE (rn) REPLACE (CAST(recommended_date AS DATE) AS recommended_date,
+                                 CAST(sanction_date AS DATE) AS sanction_date) FROM (
     SELECT *, row_number() OVER (PARTITION BY link_key ORDER BY sanction_date DESC NULLS LAST,
                                  sanction_amount DESC NULLS LAST, {_desc(_SANCTION_PAYLOAD)}) AS rn
     FROM sanction_keyed WHERE link_key IS NOT NULL) WHERE rn = 1),
 latest_recommendation AS (
   SELECT link_key, recommended_date, recommended_amount FROM (
     SELECT {_key()} AS link_key, CAST(recommended_date AS DATE) AS recommended_date, recommended_amount,
-           row_number() OVER (PARTITION BY {_key()} ORDER BY CAST(recommended_date AS DATE) DESC NULLS LAST,
+           row_number() OVER (PARTITION BY {_key()} ORDER BY recommended_date DESC NULLS LAST,
                               recommended_amount DESC NULLS LAST) AS rn
     FROM recommended) WHERE link_key IS NOT NULL AND rn = 1),
 latest_completion AS (
   SELECT link_key, completion_date, completed_amount FROM (
     SELECT {_key()} AS link_key, CAST(completion_date AS DATE) AS completion_date, amount_disbursed AS completed_amount,
-           row_number() OVER (PARTITION BY {_key()} ORDER BY CAST(completion_date AS DATE) DESC NULLS LAST,
+           row_number() OVER (PARTITION BY {_key()} ORDER BY completion_date DESC NULLS LAST,
                               amount_disbursed DESC NULLS LAST) AS rn
     FROM completed) WHERE link_key IS NOT NULL AND rn = 1),
 allocation_per_constituency AS (

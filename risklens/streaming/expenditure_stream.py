@@ -1,130 +1,56 @@
-"""Payment summary maintained from a stream of payment exports.
+"""Payment summary kept current from a stream of payment exports.
 
-Payment lines are read with Structured Streaming, cleaned exactly as in the
-batch job, and each micro-batch is merged into two state tables with
-``foreachBatch``:
-
-* ``totals``: per link_key the sum of amounts (null when no amount seen yet),
-  lines with a work id, first and last payment date;
-* ``vendors``: distinct (link_key, vendor) pairs, so distinct vendor counts
-  stay exact across batches.
-
-A merge writes new versions of both tables and then a commit record carrying
-the micro-batch id. A batch whose id is already committed (a replay after a
-stop) is skipped, so no line is counted twice; the stream checkpoint makes
-sure no file is missed. Nothing is dropped by event time.
+Each batch appends its own partial totals, one row per work and vendor, so the
+amount written grows with the batch and not with the summary. Reading adds the
+parts up. A repeated batch appends rows that carry the same batch number, work
+and vendor as before, of which one counts. Nothing is dropped by event time.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from risklens.functions.text import nullif_blank
-from risklens.operators.cleaning import clean_export
 from risklens.operators.linkage import with_link_key
 from risklens.session import scratch_path
-from risklens.sources.exports import EXPORTS
-from risklens.streaming.commits import commit, latest, new_version_path
+from risklens.streaming.exports import appended, export_stream, follow
 
-TOTALS_SCHEMA = ("link_key string, amount double, num_transactions long, first_expenditure_date date, "
-                 "last_expenditure_date date")
-VENDORS_SCHEMA = "link_key string, vendor string"
+PARTS_SCHEMA = ("batch long, link_key string, vendor string, amount double, num_transactions long, "
+                "first_expenditure_date date, last_expenditure_date date")
+_PART = ["batch", "link_key", "vendor"]
 
 
-def _partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keyed = with_link_key(batch)
-    d = F.col("expenditure_date").cast("date")
-    totals = keyed.groupBy("link_key").agg(
-        F.sum("fund_disbursed_amount").alias("amount"), F.count("work_id").alias("num_transactions"),
-        F.min(d).alias("first_expenditure_date"), F.max(d).alias("last_expenditure_date"))
-    vendors = keyed.select("link_key", nullif_blank("vendor_name").alias("vendor")).filter(
-        F.col("vendor").isNotNull()).distinct()
-    return totals, vendors
+def append_totals(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Append the totals of a batch of cleaned payment lines."""
+    paid = F.col("expenditure_date").cast("date")
+    (with_link_key(batch).groupBy(F.lit(batch_id).cast("long").alias("batch"), "link_key", nullif_blank("vendor_name").alias("vendor"))
+     .agg(F.sum("fund_disbursed_amount").alias("amount"), F.count("work_id").alias("num_transactions"),
+          F.min(paid).alias("first_expenditure_date"), F.max(paid).alias("last_expenditure_date"))
+     .write.mode("append").parquet(f"{folder}/payments"))
 
 
-def _merge(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    head = latest(spark, state_dir)
-    if head is not None and int(head["batch_id"]) >= batch_id:
-        return
-    batch = batch.persist()
-    totals, vendors = _partials(batch)
-    if head is not None:
-        totals = totals.unionByName(spark.read.parquet(head["totals"]))
-        vendors = vendors.unionByName(spark.read.parquet(head["vendors"]))
-    merged_totals = totals.groupBy("link_key").agg(
-        F.sum("amount").alias("amount"), F.sum("num_transactions").cast("long").alias("num_transactions"),
-        F.min("first_expenditure_date").alias("first_expenditure_date"),
+def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary of all batches so far, with the columns of the batch job's expenditure summary."""
+    parts = appended(spark, f"{folder}/payments", PARTS_SCHEMA).dropDuplicates(_PART)
+    return parts.groupBy("link_key").agg(
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_expenditure"), F.sum("num_transactions").alias("num_transactions"),
+        F.count_distinct("vendor").alias("num_vendors"), F.min("first_expenditure_date").alias("first_expenditure_date"),
         F.max("last_expenditure_date").alias("last_expenditure_date"))
-    totals_path = new_version_path(state_dir, "totals")
-    vendors_path = new_version_path(state_dir, "vendors")
-    merged_totals.write.mode("errorifexists").parquet(totals_path)
-    vendors.distinct().write.mode("errorifexists").parquet(vendors_path)
-    commit(spark, state_dir, {"batch_id": batch_id, "totals": totals_path, "vendors": vendors_path})
-    batch.unpersist()
-
-
-def summary_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current payment summary (same columns as the batch expenditure summary)."""
-    head = latest(spark, state_dir)
-    if head is None:
-        return spark.createDataFrame([], "link_key string, total_expenditure double, num_transactions long, "
-                                         "num_vendors long, first_expenditure_date date, last_expenditure_date date")
-    totals = spark.read.parquet(head["totals"])
-    vendors = spark.read.parquet(head["vendors"]).groupBy("link_key").agg(F.count(F.lit(1)).alias("num_vendors"))
-    return totals.join(vendors, "link_key", "left").select(
-        "link_key", F.coalesce(F.col("amount"), F.lit(0.0)).alias("total_expenditure"), "num_transactions",
-        F.coalesce(F.col("num_vendors"), F.lit(0)).cast("long").alias("num_vendors"),
-        "first_expenditure_date", "last_expenditure_date")
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
-
-
-def _payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    spec = EXPORTS["work_expenditure"]
-    reader = spark.readStream.schema(spec.raw_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, pattern = source, None
-    if source.rstrip("/").endswith(".parquet"):
-        folder, pattern = source.rstrip("/").rsplit("/", 1)
-    if pattern is not None and _is_file(spark, source):
-        reader = reader.option("pathGlobFilter", pattern)
-    else:
-        folder = source
-    return clean_export(reader.parquet(folder), spec)
-
-
-def start_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
-                 interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the summary current: start a query that merges new payment files every
-    ``interval`` and return it (stop it with ``query.stop()``; restart resumes)."""
-    stream = _payment_stream(spark, source, max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(lambda df, bid: _merge(spark, state_dir, df, bid))
-            .option("checkpointLocation", checkpoint_dir).trigger(processingTime=interval).start())
-
 
-def run_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every payment file now available under ``source`` and return the summary.
 
-    Restart with the same ``state_dir`` and ``checkpoint_dir`` to continue where
-    a previous run stopped.
-    """
-    stream = _payment_stream(spark, source, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(lambda df, bid: _merge(spark, state_dir, df, bid))
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return summary_from_state(spark, state_dir)
+def follow_payments(spark: SparkSession, source: str, folder: str, interval: str | None = None,
+                    files_per_batch: int | None = None) -> StreamingQuery:
+    """Add the payment files of ``source`` to the summary in ``folder``: once, or every ``interval`` until stopped."""
+    stream = export_stream(spark, "work_expenditure", source, files_per_batch)
+    return follow(stream, folder, partial(append_totals, folder=folder), interval)
 
 
 def stream_expenditure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the payment export of ``data_dir`` into a fresh state folder and return the summary."""
-    state = scratch_path(spark, "payment-stream")
-    return run_stream(spark, f"{data_dir.rstrip('/')}/work_expenditure.parquet", f"{state}/state", f"{state}/checkpoint")
+    """Stream the payment export of ``data_dir`` into a fresh folder and return the summary."""
+    folder = scratch_path(spark, "payment-stream")
+    follow_payments(spark, f"{data_dir.rstrip('/')}/work_expenditure.parquet", folder)
+    return payment_summary(spark, folder)

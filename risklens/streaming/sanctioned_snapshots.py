@@ -1,83 +1,53 @@
-"""Current-works table kept up to date from monthly sanctioned exports.
-
-Exports are applied in ``extracted_at`` order, grouped into steps of whole
-months. A step merges the current table with the step's rows and keeps, per
-link_key, the row with the greatest ``extracted_at`` and, among those, the
-latest sanction by the usual rule. That choice is a ``max`` over a struct, so
-it is associative: any grouping of exports into steps, and any stop and
-restart, ends with the same table. Each step writes a new version and a commit
-record with the greatest applied ``extracted_at``; a restart goes on from that
-moment. Rows of that moment may be merged twice, which changes nothing.
+"""Current-works table kept up to date from sanctioned exports, in whatever order they are handed over.
+
+Only ``extracted_at`` tells which row of a work is newer. Each export appends
+its newest row per work; the current row is the newest of these. That choice is
+a maximum, so exports may come late, split, or twice.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from risklens.operators.linkage import SANCTION_COLUMNS, latest_per_key, with_link_key
-from risklens.plans.stages import cleaned
 from risklens.session import scratch_path
-from risklens.streaming.commits import commit, latest, new_version_path, remove_own_folder
-
-# Tasks a single export month may be split over when staged.
-STAGING_SALTS = 16
+from risklens.streaming.exports import appended, export_stream, follow
 
 CURRENT_COLUMNS = ("link_key", *SANCTION_COLUMNS[:8], "work_id", "work_code", "recommended_date", "sanction_date",
                    "sanction_amount", "extracted_at")
+_TIMES = {"recommended_date", "sanction_date", "extracted_at"}
+ROWS_SCHEMA = ", ".join(f"{c} {'timestamp_ntz' if c in _TIMES else 'double' if c == 'sanction_amount' else 'string'}"
+                        for c in CURRENT_COLUMNS)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "link_key", ["extracted_at", "sanction_date", "sanction_amount"], CURRENT_COLUMNS[1:])
+
+
+def append_newest(export: DataFrame, batch_id: int, folder: str) -> None:
+    """Append the newest row per work of a batch of cleaned sanctioned rows."""
+    _newest(with_link_key(export)).write.mode("append").parquet(f"{folder}/works")
+
+
+def current_works(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per work from all exports applied so far."""
+    return _newest(appended(spark, f"{folder}/works", ROWS_SCHEMA)).withColumns(
+        {c: F.col(c).cast("date") for c in ("recommended_date", "sanction_date")})
 
 
-def _prepare(sanctioned: DataFrame) -> DataFrame:
-    return (with_link_key(sanctioned)
-            .withColumns({"recommended_date": F.col("recommended_date").cast("date"),
-                          "sanction_date": F.col("sanction_date").cast("date"),
-                          "_export": F.date_trunc("month", F.col("extracted_at"))}))
-
-
-def _pick(rows: DataFrame) -> DataFrame:
-    payload = [c for c in CURRENT_COLUMNS if c != "link_key"]
-    return latest_per_key(rows, "link_key", ["extracted_at", "sanction_date", "sanction_amount"], payload)
-
-
-def merge_exports(spark: SparkSession, sanctioned: DataFrame, table_dir: str, months_per_step: int = 12,
-                  max_steps: int | None = None) -> DataFrame:
-    """Apply pending exports to the current-works table under ``table_dir`` and return it.
-
-    The cleaned rows are staged once per call in a folder of this call,
-    partitioned by export month, so each step reads only its own months.
-    ``max_steps`` stops early (as a stopped job would); calling again resumes.
-    """
-    head = latest(spark, table_dir)
-    rows = _prepare(sanctioned)
-    if head is not None:
-        rows = rows.filter(F.col("extracted_at") >= F.lit(head["applied_to"]).cast("timestamp_ntz"))
-    staging = new_version_path(table_dir, "_staging")
-    # Cluster by month and a hash salt before the partitioned write: each task then writes few
-    # month folders, a large month is still split over STAGING_SALTS tasks, and adaptive
-    # execution merges the small ones.
-    salt = F.pmod(F.xxhash64("link_key"), F.lit(STAGING_SALTS))
-    rows = rows.select(*CURRENT_COLUMNS, "_export")
-    (rows.repartition(F.col("_export"), salt)
-     .write.mode("errorifexists").partitionBy("_export").parquet(staging))
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    pending = staged.groupBy("_export").agg(F.max("extracted_at").alias("last")).orderBy("_export").collect()
-    steps = [pending[i:i + months_per_step] for i in range(0, len(pending), months_per_step)]
-    for n, step in enumerate(steps):
-        if max_steps is not None and n >= max_steps:
-            break
-        batch = staged.filter(F.col("_export").isin([r["_export"] for r in step])).select(*CURRENT_COLUMNS)
-        if head is not None:
-            batch = batch.unionByName(spark.read.parquet(head["table"]))
-        path = new_version_path(table_dir, "current")
-        _pick(batch).write.mode("errorifexists").parquet(path)
-        head = {"table": path, "applied_to": str(step[-1]["last"])}
-        commit(spark, table_dir, head)
-    remove_own_folder(spark, staging)
-    if head is None:
-        return spark.createDataFrame([], staged.select(*CURRENT_COLUMNS).schema)
-    return spark.read.parquet(head["table"])
+def follow_sanctions(spark: SparkSession, source: str, folder: str, interval: str | None = None,
+                     files_per_batch: int | None = None) -> StreamingQuery:
+    """Merge the sanctioned exports in ``source`` into the table in ``folder``: once, or every ``interval`` until stopped."""
+    stream = export_stream(spark, "sanctioned_works", source, files_per_batch)
+    return follow(stream, folder, partial(append_newest, folder=folder), interval)
 
 
 def merge_sanctioned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current-works table from all sanctioned exports in a fresh folder."""
-    return merge_exports(spark, cleaned(spark, data_dir, "sanctioned_works"), scratch_path(spark, "current-works"))
+    """Build the current-works table from the sanctioned export of ``data_dir`` in a fresh folder."""
+    folder = scratch_path(spark, "current-works")
+    follow_sanctions(spark, f"{data_dir.rstrip('/')}/sanctioned_works.parquet", folder)
+    return current_works(spark, folder)

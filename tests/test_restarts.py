@@ -1,42 +1,9 @@
-"""Late exports, interrupted commits, replaced inputs and forest samples of large tables."""
-
-import datetime as dt
-import os
+"""Replaced inputs and forest samples of large tables."""
 
 from pyspark.sql import functions as F
 
-from compare import compare
 from risklens.operators.iforest import sample_for_trees
-from risklens.plans.stages import cleaned
 from risklens.plans.store import written
-from risklens.streaming.commits import commit, latest
-from risklens.streaming.sanctioned_snapshots import CURRENT_COLUMNS, merge_exports
-
-
-def test_two_exports_in_one_month(spark, sf0001, tmp_path):
-    rows = cleaned(spark, sf0001, "sanctioned_works")
-    early = rows.withColumn("extracted_at", F.lit(dt.datetime(2024, 5, 1)).cast("timestamp_ntz"))
-    late = rows.filter("sanction_amount > 100000").withColumns({
-        "extracted_at": F.lit(dt.datetime(2024, 5, 20)).cast("timestamp_ntz"), "sanction_amount": F.col("sanction_amount") + 1})
-    merge_exports(spark, early, str(tmp_path / "steps"))
-    both = early.unionByName(late)
-    stepwise = merge_exports(spark, both, str(tmp_path / "steps"))
-    again = merge_exports(spark, both, str(tmp_path / "steps"))
-    at_once = merge_exports(spark, both, str(tmp_path / "once"))
-    cols = list(CURRENT_COLUMNS)
-    want = [tuple(r) for r in at_once.select(*cols).collect()]
-    assert compare(stepwise.select(*cols).collect(), want, cols) == []
-    assert compare(again.select(*cols).collect(), want, cols) == []
-
-
-def test_a_cut_commit_record_is_skipped(spark, tmp_path):
-    root = str(tmp_path)
-    commit(spark, root, {"step": 1})
-    os.makedirs(tmp_path / "_commits" / "c000000001")
-    (tmp_path / "_commits" / "c000000001" / "part-0.txt").write_text('{"step": ')
-    assert latest(spark, root) == {"step": 1}
-    commit(spark, root, {"step": 2})
-    assert latest(spark, root) == {"step": 2}
 
 
 def test_replaced_input_is_read_again(spark, tmp_path):
