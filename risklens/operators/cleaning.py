@@ -6,7 +6,7 @@ the scan and keeps every non-footer row (repeats included).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from risklens.functions.parse import date_tokens, money_text, number_from_trimmed, timestamp_from_tokens
@@ -46,16 +46,20 @@ def summary_row_mask(df: DataFrame, spec: ExportSpec | str) -> F.Column:
     return mask
 
 
-def clean_export(df: DataFrame, spec: ExportSpec | str) -> DataFrame:
+def clean_export(df: DataFrame, spec: ExportSpec | str, seen: Observation | None = None) -> DataFrame:
     """Clean one raw export.
 
     Drops footer rows (a null serial is kept), maps null tokens to null, parses
     the serial as a number, dates as ``timestamp_ntz`` and money as double, and
     tidies all other text (Unicode trim, inner blank runs to one space, case
     kept) but for columns that stay verbatim. Typed columns such as ``extracted_at`` pass through unchanged.
+    ``seen`` receives rows_read and summary_rows when the result is written.
     """
     spec = _spec(spec)
-    kept = df.filter(~summary_row_mask(df, spec))
+    footer = summary_row_mask(df, spec)
+    if seen is not None:
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(footer).alias("summary_rows"))
+    kept = df.filter(~footer)
     cols = [c for c in spec.columns if c in df.columns]
     # Stage 1: null tokens, trimming and date tokens, once per field.
     stage = []
@@ -85,8 +89,3 @@ def clean_export(df: DataFrame, spec: ExportSpec | str) -> DataFrame:
         else:
             out.append(F.col(c))
     return staged.select(*out)
-
-
-def summary_row_count(df: DataFrame, spec: ExportSpec | str) -> DataFrame:
-    """One-row frame with the number of footer rows a cleaning run drops."""
-    return df.agg(F.count_if(summary_row_mask(df, spec)).alias("summary_rows"))

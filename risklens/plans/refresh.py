@@ -16,14 +16,15 @@ from risklens.operators import rollups as R
 from risklens.plans import cleaning, features, model, scoring
 from risklens.plans.stages import DEFAULT_AS_OF, anomaly_run, scored_works
 from risklens.session import shared_dir
-from risklens.sources.exports import EXPORTS
+from risklens.sources.exports import EXPORTS, read_table
 
 
-def monitoring_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the whole refresh into ``out_dir`` (default: a new folder in the shared folder).
+def monitoring_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF,
+                       table: str = scoring.PUBLISHED_TABLE) -> DataFrame:
+    """Run the whole refresh into ``out_dir`` (default: a new folder in the shared folder) and publish ``table``.
 
     Returns one row: the headline figures of the newly published table with the
-    model version, the snapshot date and where the table was published.
+    model version, the snapshot date and the name of the table.
     """
     out = out_dir or f"{shared_dir(spark).rstrip('/')}/risklens-refresh-{uuid.uuid4().hex[:10]}"
     clean_dir = f"{out}/clean"
@@ -32,9 +33,8 @@ def monitoring_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     features.build_master_works(spark, data_dir, f"{out}/features", as_of)
     model.train_anomaly_model(spark, data_dir, f"{out}/models")
     scored = scored_works(spark, data_dir, as_of)
-    table = f"{out}/published/works"
-    scoring.publish_scored(spark, scored, table)
-    published = spark.read.parquet(table)
+    scoring.publish_scored(spark, scored, table, f"{out}/published")
+    published = read_table(spark, table)
     version = anomaly_run(spark, data_dir, as_of).package.version
     return R.summary(published).withColumns({
         "model_version": F.lit(version), "as_of": F.lit(as_of).cast("date"), "published_table": F.lit(table)})

@@ -16,8 +16,10 @@ from risklens.operators.checks import (
 from risklens.operators.stats import numeric_profile
 from risklens.plans.stages import scored_works
 from risklens.session import scratch_path, shared_dir
-from risklens.sources.sinks import replace_table, write_csv
+from risklens.sources.sinks import publish_table, replace_table, write_csv
 
+#: Catalog table that shows the scored works of the latest run.
+PUBLISHED_TABLE = "published_works"
 # Scores described by the run report, in report order, and its upper percentiles.
 REPORT_SCORES = ("final_risk_score", "rule_risk_score", "ml_anomaly_percentile", "priority_score",
                  "confidence_score", "data_integrity_risk_score")
@@ -62,27 +64,29 @@ def validate_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_ranges(scored_works(spark, data_dir))
 
 
-def publish_scored(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
-    """Check ranges, replace the works table at ``path`` as a whole, read it back and verify.
+def publish_scored(spark: SparkSession, scored: DataFrame, table: str, folder: str) -> DataFrame:
+    """Check ranges, write the scored works below ``folder``, verify what was written, then let ``table`` show it.
 
-    Raises when ranges or the verification fail; shared uids only warn.
+    Raises when ranges or the verification fail, and ``table`` stays as it was;
+    shared uids only warn. Returns the verification row of the published table.
     """
+    def verify(written: DataFrame) -> None:
+        row = verify_written(scored, written).first()
+        if not row["passed"]:
+            raise ValueError(f"scored works failed verification: {row.asDict()}")
+        if row["duplicate_uids"]:
+            require_unique_uids(shared_uids(written), "warn")
+
     require_ranges(score_ranges(scored))
-    replace_table(scored, path)
-    written = spark.read.parquet(path)
-    report = verify_written(scored, written)
-    row = report.first()
-    if not row["passed"]:
-        raise ValueError(f"published works table failed verification: {row.asDict()}")
-    if row["duplicate_uids"]:
-        require_unique_uids(shared_uids(written), "warn")
-    return report
-
-
-def publish_works_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Publish the scored works (default location: the shared folder) and return the verification row."""
-    path = table_path or f"{shared_dir(spark).rstrip('/')}/risklens-published/works"
-    return publish_scored(spark, scored_works(spark, data_dir), path)
+    return verify_written(scored, publish_table(scored, table, folder, verify))
+
+
+def publish_works_table(spark: SparkSession, data_dir: str, table: str = PUBLISHED_TABLE, folder: str | None = None) -> DataFrame:
+    """Publish the scored works as a catalog table and return the verification row.
+
+    The files lie in ``folder`` (default: in the shared folder).
+    """
+    return publish_scored(spark, scored_works(spark, data_dir), table, folder or f"{shared_dir(spark).rstrip('/')}/risklens-published")
 
 
 def ordered_export(scored: DataFrame) -> DataFrame:

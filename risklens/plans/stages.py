@@ -10,10 +10,11 @@ analytic reads the scored works table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from risklens.operators import linkage as L
@@ -37,6 +38,8 @@ from risklens.operators.signals import rule_features
 from risklens.plans.store import remembered, written
 from risklens.sources.exports import read_export
 
+log = logging.getLogger(__name__)
+
 # Snapshot date of the monitoring run: ages and future-date checks are measured
 # against it, never against the day the job happens to run.
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
@@ -48,8 +51,17 @@ def cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def cleaned_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The cleaned export written once per application (read by every later stage)."""
-    return written(spark, f"clean-{name}", (data_dir,), lambda: cleaned(spark, data_dir, name))
+    """The cleaned export written once per application (read by every later stage); logs the footers dropped."""
+    seen = []
+
+    def build() -> DataFrame:
+        seen.append(Observation())
+        return clean_export(read_export(spark, data_dir, name), name, seen[0])
+
+    table = written(spark, f"clean-{name}", (data_dir,), build)
+    for counts in seen:
+        log.info("%s: dropped %d summary rows of %d", name, counts.get["summary_rows"], counts.get["rows_read"])
+    return table
 
 
 def linked(spark: SparkSession, data_dir: str, source=cleaned) -> DataFrame:

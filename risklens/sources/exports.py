@@ -92,8 +92,8 @@ HEADER_VARIANTS = {
 
 
 def snake_case(name: str) -> str:
-    """Lower-case, every non-alphanumeric run to '_', no leading/trailing '_'."""
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lstrip("﻿").lower()).strip("_")
+    """Lower-case, every run of other characters than letters and digits to '_', no leading/trailing '_'."""
+    return re.sub(r"[\W_]+", "_", name.lower()).strip("_")
 
 
 def normalize_columns(df: DataFrame, variants: dict[str, str] | None = None) -> DataFrame:
@@ -114,11 +114,12 @@ def normalize_columns(df: DataFrame, variants: dict[str, str] | None = None) ->
 def read_csv_text(spark: SparkSession, path: str, spec: ExportSpec | None = None) -> DataFrame:
     """Read a CSV export with every field as text (no inference), headers normalised.
 
-    Quoted fields may hold line breaks (long work descriptions), so files are
-    read whole (``multiLine``): each file is one task. Large exports should
-    arrive as many files, as monthly exports do, or be converted to Parquet.
+    Quoted fields may hold commas, line breaks and doubled quotes. Only a
+    reader that starts at the top of a file can tell such line breaks from the
+    ends of records, so each file is one task: large exports should arrive as
+    many files, as monthly exports do.
     """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+    reader = spark.read.options(header=True, encoding="UTF-8", multiLine=True, escape='"')
     if spec is not None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
         return normalize_columns(reader.schema(schema).csv(path))
@@ -193,11 +194,16 @@ def read_first_available(readers: Sequence[tuple[str, Callable[[], DataFrame]]],
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table after checking that its name is a plain identifier."""
+def require_identifier(name: str) -> str:
+    """``name`` if it is a plain table name, with or without a database."""
     if not _IDENTIFIER.match(name):
         raise ValueError(f"invalid table name {name!r}")
-    return spark.table(name)
+    return name
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table after checking that its name is a plain identifier."""
+    return spark.table(require_identifier(name))
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Sinks: Parquet and CSV writers with whole-table replacement.
+"""Sinks: published catalog tables, and Parquet and CSV folders replaced as a whole.
 
-A table is replaced by writing a complete new copy beside it and then swapping
-folders with the Hadoop file system's rename, so readers never see a half
-written table and a failed write leaves the old one in place. The previous
-copy is kept as a hidden sibling (``.<name>.retired-<id>``), which Spark
-readers skip; removing old copies is left to the table's owner.
+``publish_table`` replaces a table in one step: the new content is written
+beside the old one, and the name then turns to it. A folder can't be replaced
+in one step on every file system, so ``replace_table`` moves the old one aside
+first. Older copies are kept (folders as ``.<name>.retired-<id>``, which Spark
+readers skip); removing them is left to their owner.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from risklens.sources.exports import read_table, require_identifier
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -36,6 +39,23 @@ def _sibling(spark: SparkSession, path: str, tag: str):
     return jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{tag}-{uuid.uuid4().hex[:10]}")
 
 
+def publish_table(df: DataFrame, name: str, folder: str, check: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Make ``df`` the content of the catalog table ``name`` and return that table.
+
+    The rows go to a new folder below ``folder``. ``check`` may look at them
+    there and raise. Only then does the catalog's view ``name`` turn to the new
+    folder, which is one change of the catalog: a reader finds the old rows or
+    the new ones, wherever a job stops.
+    """
+    spark = df.sparkSession
+    version = f"{folder.rstrip('/')}/{require_identifier(name)}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(version)
+    if check is not None:
+        check(spark.read.parquet(version))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{version.replace('`', '``')}`")
+    return read_table(spark, name)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> str:
     """Write ``df`` as the complete new content of ``path`` and swap it in.
 
@@ -68,5 +88,6 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Replace the CSV export at ``path``: header row, null written as '', UTF-8 without BOM."""
-    return replace_table(df, path, "csv", header="true", nullValue="", emptyValue="", encoding="UTF-8")
+    """Replace the CSV export at ``path``: header row, null written as '', quotes doubled, blanks kept, UTF-8 without BOM."""
+    return replace_table(df, path, "csv", header="true", nullValue="", emptyValue="", escape='"', encoding="UTF-8",
+                         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")

@@ -3,11 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from risklens.functions.scores import hashed_uid, stable_uid
 from risklens.operators.cleaning import clean_export
 from risklens.operators.schema import ensure_columns, normalize_types, require_columns
-from risklens.sources.exports import normalize_columns, read_export, snake_case
+from risklens.sources.exports import (
+    normalize_columns, read_export, read_exports, read_first_available, read_table, snake_case)
+from risklens.sources.sinks import publish_table
 
 # A made-up calamity consent export: UTF-8 BOM, every field quoted, a footer row.
 CONSENT_CSV = (
@@ -90,3 +93,33 @@ def test_scored_csv_round_trip(spark, tmp_path):
     require_unique_key(df, "work_uid")
     with pytest.raises(ValueError):
         require_unique_key(df.unionByName(df), "work_uid")
+
+
+def test_published_table_stays_readable_when_a_run_stops(spark, tmp_path):
+    def fail(written):
+        assert written.count() == 9  # the new rows are there, but not yet shown
+        raise RuntimeError("stopped")
+
+    table = publish_table(spark.range(5), "test_published", str(tmp_path))
+    assert table.count() == 5
+    with pytest.raises(RuntimeError):
+        publish_table(spark.range(9), "test_published", str(tmp_path), fail)
+    broken = spark.range(9).select(F.raise_error(F.lit("stopped while writing")).alias("id"))
+    with pytest.raises(Exception, match="stopped while writing"):
+        publish_table(broken, "test_published", str(tmp_path))
+    assert spark.table("test_published").count() == 5
+    assert publish_table(spark.range(9), "test_published", str(tmp_path)).count() == 9
+    with pytest.raises(ValueError):
+        publish_table(spark.range(9), "works; drop", str(tmp_path))
+
+
+def test_sources_are_tried_in_order(spark, sf0001):
+    """A failing source and one without the required columns are passed over; a table is read by name."""
+    exports = read_exports(spark, sf0001, ["mp_allocation", "calamity_consent"])
+    assert {n: df.columns[0] for n, df in exports.items()} == {"mp_allocation": "sr_no", "calamity_consent": "sr_no"}
+    spark.range(3).createOrReplaceTempView("test_numbers")
+    sources = [("missing", lambda: read_exports(spark, sf0001, ["nowhere"])["nowhere"]), ("names", lambda: exports["mp_allocation"]),
+               ("numbers", lambda: read_table(spark, "test_numbers"))]
+    assert read_first_available(sources, ["id"]).count() == 3
+    with pytest.raises(ValueError, match="missing.*names"):
+        read_first_available(sources[:2], ["id"])

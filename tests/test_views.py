@@ -103,7 +103,7 @@ def test_score_report_and_ranges(spark, sf0001):
 
 
 def test_publish_and_ordered_export(spark, sf0001, pdf, tmp_path):
-    report = scoring.publish_works_table(spark, sf0001, str(tmp_path / "works")).first()
+    report = scoring.publish_works_table(spark, sf0001, folder=str(tmp_path)).first()
     assert report["passed"] and report["written_rows"] == len(pdf) and report["missing_required"] == []
     export = scoring.ordered_risk_export(spark, sf0001).toPandas().sort_values("export_position")
     assert list(export["export_position"]) == list(range(1, len(pdf) + 1))
