@@ -4,7 +4,8 @@ Exact ranks and quantiles are computed without a global sort and without
 gathering a group into one task:
 
 1. count rows per (group, value): a partial aggregate, so a value or a group
-   holding a third of all rows is combined map-side;
+   holding a third of all rows is combined map-side. The counts are written
+   once; all later steps read them and not the rows;
 2. split each group's distinct values into buckets at approximate quantiles
    (the split points only balance work; they never change the result, because
    every distinct value is one row and lands in exactly one bucket);
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from risklens.functions.scores import safe_rate
+from risklens.sources.sinks import stored
 
 DEFAULT_BUCKETS = 64
 APPROX_ACCURACY = 10000
@@ -51,15 +53,15 @@ def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how
 
 def value_counts(df: DataFrame, value: Column | str, groups: Sequence[str] = (), weight: Column | str | None = None,
                  finite_only: bool = True) -> DataFrame:
-    """Rows (or summed weights) per (groups, value) as columns ``groups..., _v, _c``."""
+    """Rows (or summed weights) per (groups, value) as a written table ``groups..., _v, _c``."""
     v = _c(value).cast("double")
     keep = _finite(v) if finite_only else v.isNotNull()
     w = F.count(F.lit(1)) if weight is None else F.sum(_c(weight)).cast("long")
-    return df.filter(keep).groupBy(*groups, v.alias("_v")).agg(w.alias("_c"))
+    return stored(df.filter(keep).groupBy(*groups, v.alias("_v")).agg(w.alias("_c")), "value-counts")
 
 
 def positions(counts: DataFrame, groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``_below`` (rows with a smaller value in the group) and ``_n`` to value counts."""
+    """Add ``_below`` (rows with a smaller value in the group) and ``_n`` to written value counts."""
     groups = list(groups)
     fractions = [i / buckets for i in range(1, buckets)]
     if groups:
@@ -159,14 +161,35 @@ def approx_group_quantiles(df: DataFrame, value: Column | str, groups: Sequence[
     return agg.select(*groups, "_n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(probs)])
 
 
+#: A value that more than one in this many rows hold counts as frequent.
+FREQUENT = 1000
+
+
+def attach_by_value(df: DataFrame, value: str, table: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` from ``table`` (``_v``, ``_c`` rows of ``_n`` hold it, ``out``) to each row of ``df`` by its value.
+
+    Frequent values, ``FREQUENT`` at most, are broadcast; their rows are spread
+    over all tasks of the join that looks up the other values, so no task gets
+    all rows of one value.
+    """
+    frequent = F.col("_c") * FREQUENT > F.col("_n")
+    few = F.broadcast(table.filter(frequent).select(F.col("_v").alias("_few_v"), F.col(out).alias("_few")))
+    rest = table.filter(~frequent).select(F.col("_v").alias("_rest_v"), F.lit(0).alias("_rest_spread"), F.col(out).alias("_rest"))
+    settled = F.col("_few_v").isNotNull() | F.col(value).isNull()
+    spread = F.when(settled, F.pmod(F.xxhash64(*df.columns), F.lit(FREQUENT)).cast("int") + 1).otherwise(0)
+    looked_up = df.join(few, df[value].cast("double") == F.col("_few_v"), "left").withColumns(
+        {"_key": F.coalesce(F.col(value).cast("double"), F.lit(0.0)), "_spread": spread})
+    return looked_up.join(rest, (F.col("_key") == F.col("_rest_v")) & (F.col("_spread") == F.col("_rest_spread")), "left").select(
+        *df.columns, F.coalesce("_few", "_rest").alias(out))
+
+
 def average_rank_percentile(df: DataFrame, value: str, out: str, digits: int = 2,
                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """ECDF percentile with average ranks for ties: avg position / N * 100; null gives 0."""
     pos = positions(value_counts(df, value, finite_only=False), buckets=buckets)
     pct = (F.col("_below") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("_n") * F.lit(100.0)
-    table = pos.select(F.col("_v"), F.round(pct, digits).alias(out))
-    joined = df.join(table, df[value].cast("double") == table["_v"], "left").drop("_v")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
+    ranked = attach_by_value(df, value, stored(pos.withColumn(out, F.round(pct, digits)), "percentiles"), out)
+    return ranked.withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
 
 
 def competition_rank_desc(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -176,8 +199,8 @@ def competition_rank_desc(df: DataFrame, value: str, out: str, buckets: int = DE
     a null rank.
     """
     pos = positions(value_counts(df, value, finite_only=False), buckets=buckets)
-    table = pos.select("_v", (F.col("_n") - F.col("_below") - F.col("_c") + 1).cast("long").alias(out))
-    return df.join(table, df[value].cast("double") == table["_v"], "left").drop("_v")
+    rank = (F.col("_n") - F.col("_below") - F.col("_c") + 1).cast("long")
+    return attach_by_value(df, value, stored(pos.withColumn(out, rank), "ranks"), out)
 
 
 def peer_statistics(df: DataFrame, measures: Mapping[str, str], group: Column | str,
@@ -205,10 +228,11 @@ def peer_statistics(df: DataFrame, measures: Mapping[str, str], group: Column |
         # Both passes work on rows per (measure, group, value): the deviations of the
         # second pass are weighted by those counts instead of re-reading every work.
         counts = value_counts(long, "_x", keys)
-        first = _quantile_frame(positions(counts, keys, buckets), keys, probs)
+        first = stored(_quantile_frame(positions(counts, keys, buckets), keys, probs), "peer-quartiles")
         dev = join_on_groups(counts, first.select(*keys, "_m"), keys)
         dev = dev.groupBy(*keys, F.abs(F.col("_v") - F.col("_m")).alias("_dev")).agg(F.sum("_c").alias("_c"))
-        mad = _quantile_frame(positions(dev.withColumnRenamed("_dev", "_v"), keys, buckets), keys, {"_mad": 0.5})
+        dev = stored(dev.withColumnRenamed("_dev", "_v"), "peer-deviations")
+        mad = _quantile_frame(positions(dev, keys, buckets), keys, {"_mad": 0.5})
     stats = join_on_groups(first, mad.drop("_n"), keys, "left")
     wide = []
     for p in prefixes:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from risklens.session import scratch_path
 from risklens.sources.exports import read_table, require_identifier
 
 
@@ -39,6 +40,13 @@ def _sibling(spark: SparkSession, path: str, tag: str):
     return jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{tag}-{uuid.uuid4().hex[:10]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, however often it is used."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_table(df: DataFrame, name: str, folder: str, check: Callable[[DataFrame], object] | None = None) -> DataFrame:
     """Make ``df`` the content of the catalog table ``name`` and return that table.
 
