@@ -6,7 +6,7 @@ gathering a group into one task:
 1. count rows per (group, value): a partial aggregate, so a value or a group
    holding a third of all rows is combined map-side. The counts are written
    once; all later steps read them and not the rows;
-2. split each group's distinct values into buckets at approximate quantiles
+2. split the distinct values of large groups into buckets at approximate quantiles
    (the split points only balance work; they never change the result, because
    every distinct value is one row and lands in exactly one bucket);
 3. running sums of the counts inside each (group, bucket) give the rows below
@@ -30,6 +30,8 @@ from risklens.functions.scores import safe_rate
 from risklens.sources.sinks import stored
 
 DEFAULT_BUCKETS = 64
+#: Groups with more distinct values than this are split into buckets.
+VALUES_PER_BUCKET = 10_000
 APPROX_ACCURACY = 10000
 
 
@@ -65,10 +67,11 @@ def positions(counts: DataFrame, groups: Sequence[str] = (), buckets: int = DEFA
     groups = list(groups)
     fractions = [i / buckets for i in range(1, buckets)]
     if groups:
-        splits = counts.groupBy(*groups).agg(
+        large = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_values")).filter(F.col("_values") > VALUES_PER_BUCKET)
+        splits = join_on_groups(counts, large, groups, "left_semi").groupBy(*groups).agg(
             F.percentile_approx("_v", F.array(*[F.lit(f) for f in fractions]), APPROX_ACCURACY).alias("_splits"))
-        with_splits = join_on_groups(counts, splits, groups)
-        bucket = F.size(F.filter("_splits", lambda s: s < F.col("_v")))
+        with_splits = join_on_groups(counts, splits, groups, "left")
+        bucket = F.coalesce(F.size(F.filter("_splits", lambda s: s < F.col("_v"))), F.lit(0))
         keyed = with_splits.withColumn("_b", bucket).drop("_splits")
     else:
         points = sorted(set(counts.approxQuantile("_v", fractions, 0.001))) if buckets > 1 else []

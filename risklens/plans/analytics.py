@@ -3,7 +3,7 @@ matrices, profiles, the review queue and the composite request bundles."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from risklens.operators import scope as Sc
 from risklens.operators.stats import bucket_distribution as histograms, numeric_profile
 from risklens.plans.stages import DEFAULT_AS_OF, scored_works
 from risklens.plans.store import written
+from risklens.sources.sinks import stored
 
 # The standing review of open road works: category ' ROADS ' (trimmed, any case),
 # open works only, "road" in the text, at least one lakh sanctioned, risk 10 to 100.
@@ -63,35 +64,25 @@ def _histograms(scored: DataFrame) -> DataFrame:
     return histograms(scored, {m: c for m, (c, _) in BUCKET_SETS.items()}, {m: b for m, (_, b) in BUCKET_SETS.items()})
 
 
-def _bands_by_basis(scored: DataFrame) -> DataFrame:
-    parts = [R.band_distribution(scored, col).select(F.lit(name).alias("basis"), "risk_category", "works", "pct")
-             for name, col in (("final", "final_risk_score"), ("rule", "rule_risk_score"), ("ml", "ml_anomaly_percentile"))]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-# The analytics that describe any scope of works, by the name of their stand-alone job.
-SCOPE_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# Analytics that count works by groups: they share one table of cells in a request.
+GROUP_VIEWS: dict[str, Callable[[DataFrame | R.Cells], DataFrame]] = {
     "portfolio_summary": R.summary,
-    "risk_distribution_by_basis": _bands_by_basis,
+    "risk_category_distribution": lambda works: R.band_distribution(works, "final_risk_score"),
+    "risk_distribution_by_basis": R.bands_by_basis,
     "flag_summary": R.flag_summary,
     "group_risk_stats": R.group_risk_stats,
     "sector_stats": R.sector_stats,
     "time_by_financial_year": R.time_by_financial_year,
     "risk_financial": R.risk_financial,
     "financial_bands": R.financial_bands,
-    "status_distribution": lambda scored: R.value_shares(scored, "work_status"),
-    "quality_distribution": lambda scored: R.value_shares(scored, "data_quality_status"),
+    "status_distribution": lambda works: R.value_shares(works, "work_status"),
+    "quality_distribution": lambda works: R.value_shares(works, "data_quality_status"),
     "group_deep_stats": R.group_deep_stats,
     "time_by_calendar_year": R.time_by_calendar_year,
     "category_risk_matrix": R.category_risk_matrix,
-    "status_risk_matrix": lambda scored: R.pair_counts(scored, "work_status", "risk_category"),
-    "signal_cooccurrence": R.signal_cooccurrence,
+    "status_risk_matrix": lambda works: R.pair_counts(works, "work_status", "risk_category"),
     "state_signal_matrix": R.state_signal_matrix,
     "exposure_by_group": R.exposure_by_group,
-    "bucket_distribution": _histograms,
-    "numeric_profile_exact": lambda scored: numeric_profile(scored, PROFILE_MEASURES),
-    "filter_options": Sc.filter_options,
-    "scatter_sample": lambda scored: Sc.scatter_sample(scored, columns=SAMPLE_COLUMNS),
 }
 # All measures of a sampled work that the charts of a deep request compare.
 DEEP_SAMPLE_COLUMNS = (
@@ -100,6 +91,9 @@ DEEP_SAMPLE_COLUMNS = (
     "execution_risk_score", "duplicate_risk_score", "data_integrity_risk_score", "days_open_since_sanction",
     "days_since_last_expenditure", "financial_exposure_percentile", "cost_robust_z", "duration_robust_z",
 )
+# The scores behind a work's risk.
+COMPONENT_SCORES = ("final_risk_score", "rule_risk_score", "ml_anomaly_percentile", "financial_risk_score", "execution_risk_score",
+                    "duplicate_risk_score", "data_integrity_risk_score", "priority_score", "confidence_score")
 # What an overview page shows first; the deep request adds the others.
 OVERVIEW = ("portfolio_summary", "risk_distribution_by_basis", "flag_summary", "group_risk_stats", "sector_stats",
             "time_by_financial_year", "risk_financial", "financial_bands", "status_distribution")
@@ -117,13 +111,12 @@ def filtered_summary(spark: SparkSession, data_dir: str, scope: Sc.Scope = OPEN_
 
 def risk_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works per final risk band, all four bands, with the share of all works."""
-    return R.band_distribution(scored_works(spark, data_dir), "final_risk_score").select(
-        "risk_category", "band_order", "works", "pct")
+    return R.band_distribution(scored_works(spark, data_dir), "final_risk_score")
 
 
 def risk_distribution_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works per band of the final score, the rule score and the model percentile."""
-    return _bands_by_basis(scored_works(spark, data_dir))
+    return R.bands_by_basis(scored_works(spark, data_dir))
 
 
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,12 +259,28 @@ def work_detail(spark: SparkSession, data_dir: str, uids=DETAIL_UIDS) -> DataFra
     return Sc.work_detail(scored_works(spark, data_dir), uids)
 
 
-def bundle(scoped: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The named views of ``scoped``, stacked as (result_set, row) with each row as JSON; nothing is collected."""
-    views = {name: SCOPE_VIEWS[name](scoped) for name in names}
-    parts = [df.select(F.lit(name).alias("result_set"), F.to_json(F.struct(*df.columns)).alias("row"))
-             for name, df in views.items()]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def component_profiles(spark: SparkSession, data_dir: str, scope: Sc.Scope = Sc.Scope(completion="open")) -> DataFrame:
+    """Distribution profile of the nine scores behind a work's risk, over one scope (default: open works)."""
+    return numeric_profile(Sc.filter_scope(scored_works(spark, data_dir), scope), COMPONENT_SCORES)
+
+
+def _row_views(works: DataFrame) -> dict[str, DataFrame]:
+    """Analytics that look at single works."""
+    profiles = stored(numeric_profile(works, list(dict.fromkeys([*PROFILE_MEASURES, *COMPONENT_SCORES]))), "profiles")
+    return {
+        "numeric_profile": profiles.filter(F.col("measure").isin(*PROFILE_MEASURES)),
+        "component_profiles": profiles.filter(F.col("measure").isin(*COMPONENT_SCORES)),
+        "bucket_distribution": _histograms(works),
+        "signal_cooccurrence": R.signal_cooccurrence(works),
+        "filter_options": Sc.filter_options(works),
+        "deep_sample": Sc.scatter_sample(works, columns=DEEP_SAMPLE_COLUMNS),
+    }
+
+
+def _stacked(views: dict[str, DataFrame]) -> DataFrame:
+    """All views as (result_set, row) with each row as JSON; nothing is collected."""
+    parts = [df.select(F.lit(name).alias("result_set"), F.to_json(F.struct(*df.columns)).alias("row")) for name, df in views.items()]
+    return reduce(DataFrame.union, parts)
 
 
 def _scope(spark: SparkSession, data_dir: str, scope: Sc.Scope) -> DataFrame:
@@ -281,9 +290,12 @@ def _scope(spark: SparkSession, data_dir: str, scope: Sc.Scope) -> DataFrame:
 
 def scope_analytics(spark: SparkSession, data_dir: str, scope: Sc.Scope = Sc.Scope()) -> DataFrame:
     """The overview of one scope: nine analytics, stacked as JSON rows."""
-    return bundle(_scope(spark, data_dir, scope), OVERVIEW)
+    cells = R.Cells(_scope(spark, data_dir, scope))
+    return _stacked({name: GROUP_VIEWS[name](cells) for name in OVERVIEW})
 
 
 def deep_analytics(spark: SparkSession, data_dir: str, scope: Sc.Scope = Sc.Scope()) -> DataFrame:
     """Every analytic that describes a scope, over the same works, stacked as JSON rows."""
-    return bundle(_scope(spark, data_dir, scope), SCOPE_VIEWS)
+    works = _scope(spark, data_dir, scope)
+    cells = R.Cells(works)
+    return _stacked({name: view(cells) for name, view in GROUP_VIEWS.items()} | _row_views(works))

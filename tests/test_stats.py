@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from risklens.operators import stats
 from risklens.operators.stats import (
     average_rank_percentile,
     competition_rank_desc,
@@ -62,7 +63,9 @@ def test_single_row_and_all_equal(spark):
     assert {r["r"] for r in competition_rank_desc(df, "x", "r").collect()} == {1}
 
 
-def test_group_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("values_per_bucket", [10, 10_000])
+def test_group_quantiles_match_numpy(spark, monkeypatch, values_per_bucket):
+    monkeypatch.setattr(stats, "VALUES_PER_BUCKET", values_per_bucket)
     rng = random.Random(3)
     rows = [(g, None if rng.random() < 0.05 else float(rng.randint(0, 50))) for g in ("a", "b", None) for _ in range(97)]
     rows += [("tiny", 4.0)]

@@ -162,14 +162,23 @@ def test_evidence_holds_the_terms_of_each_score(pdf):
 
 
 def test_deep_analytics_agrees_with_the_single_jobs(spark, sf0001):
-    rows = analytics.deep_analytics(spark, sf0001).toPandas().groupby("result_set")["row"].apply(sorted)
-    assert set(rows.index) == set(analytics.SCOPE_VIEWS)
-    for name in ("flag_summary", "group_deep_stats", "time_by_calendar_year", "exposure_by_group", "scatter_sample"):
-        alone = getattr(analytics, name)(spark, sf0001).toJSON().collect()
-        assert len(alone) == len(rows[name])
-        for key in ("works", "count", "work_uid", "high_critical_works"):
-            values = lambda texts: sorted(str(json.loads(t).get(key)) for t in texts)
-            assert values(alone) == values(rows[name]), (name, key)
+    """Each result set equals its stand-alone job, which reads the works themselves."""
+    found = analytics.deep_analytics(spark, sf0001).toPandas().groupby("result_set")["row"].apply(list)
+    everything = analytics.Sc.Scope()
+    alone = {name: view(scored_works(spark, sf0001)) for name, view in analytics.GROUP_VIEWS.items()} | {
+        "numeric_profile": analytics.numeric_profile_exact(spark, sf0001), "signal_cooccurrence": analytics.signal_cooccurrence(spark, sf0001),
+        "component_profiles": analytics.component_profiles(spark, sf0001, everything), "filter_options": analytics.filter_options(spark, sf0001),
+        "bucket_distribution": analytics.bucket_distribution(spark, sf0001), "deep_sample": analytics.deep_sample(spark, sf0001, everything)}
+
+    def plain(rows):
+        rounded = lambda v: round(v, 6) if isinstance(v, float) else v
+        return sorted(str(sorted((k, rounded(v)) for k, v in json.loads(r).items())) for r in rows)
+
+    assert set(found.index) == set(alone)
+    for name, df in alone.items():
+        assert plain(found[name]) == plain(df.toJSON().collect()), name
+    overview = analytics.scope_analytics(spark, sf0001).groupBy("result_set").count().collect()
+    assert {r.result_set: r["count"] for r in overview} == {name: len(found[name]) for name in analytics.OVERVIEW}
 
 
 def test_group_stats_match_pandas(spark, sf0001, pdf):
