@@ -3,11 +3,10 @@
 Spark ML has no isolation forest, so the forest is built from DataFrame steps
 plus two pandas functions:
 
-* sampling: every (row, tree) pair gets a seeded 64-bit hash; a tree keeps the
-  ``psi`` rows with the smallest hashes among a pre-filtered candidate set, so
-  the sample never depends on partitioning or row order. For large inputs each
-  row is offered to one tree only (rows are drawn once by a hash threshold), so
-  sampling costs one scan and ships about ``2 * trees * psi`` rows;
+* sampling: trees draw their rows by seeded hashes, independently of each other,
+  so the sample never depends on partitioning or row order. One hash tells the
+  first tree that a row serves, which for most rows of a large table is none;
+  one scan ships about ``2 * trees * psi`` rows;
 * training: ``groupBy("tree").applyInPandas`` grows each tree from its sample
   (at most ``psi`` rows per group); the whole forest is a node table of at most
   ``trees * (2 * psi - 1)`` rows;
@@ -91,8 +90,13 @@ def sample_for_trees(matrix: DataFrame, key: str, features: Sequence[str], n_row
     base = matrix.select(*cols)
     rate = min(1.0, 2.0 * psi / max(n_rows, 1) + 64.0 / max(n_rows, 1))
     trees = F.sequence(F.lit(0), F.lit(params.trees - 1))
-    drawn = F.filter(trees, lambda tree: _unit_hash(F.col(key), tree, seed) < F.lit(rate))
-    cand = base.withColumn("tree", F.explode(drawn))
+    if rate < 1:
+        # The number of trees before the first that takes a row has a geometric distribution.
+        first = F.floor(F.log(1 - _unit_hash(F.col(key), seed, F.lit("first"))) / math.log1p(-rate)).cast("int")
+        base = base.withColumn("_first", first).filter(F.col("_first") < params.trees)
+        trees = F.filter(trees, lambda tree: (tree == F.col("_first")) | (
+            (tree > F.col("_first")) & (_unit_hash(F.col(key), tree, seed) < rate)))
+    cand = base.withColumn("tree", F.explode(trees)).drop("_first")
     order = F.xxhash64(F.col(key), F.col("tree"), seed, F.lit("order"))
     w = Window.partitionBy("tree").orderBy(order, F.col(key))
     return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r")
