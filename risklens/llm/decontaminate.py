@@ -2,7 +2,7 @@
 
 Texts are lower-cased (A-Z) and cut into words; every benchmark item gives its
 windows of ``n`` consecutive words (an item of fewer words is one window). The
-hashes of all windows form a set that is broadcast, the windows of every
+hashes of all windows form a sorted set that is broadcast, the windows of every
 document are looked up in it, and each hit is verified word by word. The set is
 built from blocks of the benchmark of at most ``block_bytes`` of text; a
 larger benchmark is scanned in several passes, one broadcast block each, over
@@ -11,7 +11,7 @@ the same rows without a shuffle.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from risklens.session import ship_library
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 64 * 1024 * 1024
+#: Text of the benchmark that is broadcast at once.
+BLOCK_BYTES = 16 * 1024 * 1024
 _FOUND = "n_words long, runs array<long>, items array<string>"
 
 # Bytes outside words become blanks; A-Z become a-z; bytes of non-ASCII characters are word bytes.
@@ -47,23 +48,27 @@ def _hashes(numbers: np.ndarray, n: int) -> np.ndarray:
 
 
 class WindowSet:
-    """Hash set of the windows of some benchmark items, with the words to verify a hit."""
+    """The windows of some benchmark items: sorted hashes with the place of each in one array of word numbers.
+
+    Takes about 24 bytes a word of the benchmark, and its vocabulary.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], n: int):
-        self.numbers: dict[bytes, int] = {}
-        self.by_length: dict[int, np.ndarray] = {}
-        self.windows: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item_id, text in items:
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            size = min(n, len(ids))
-            for at in range(len(ids) - size + 1 if ids else 0):
-                found = self.windows[size][tuple(ids[at:at + size])]
-                if item_id is not None:
-                    found.add(item_id)
-        self.windows = {size: dict(w) for size, w in self.windows.items()}
-        for size, windows in self.windows.items():
-            rows = np.array(list(windows), np.uint64)
-            self.by_length[size] = np.unique([_hashes(r, size)[0] for r in rows])
+        self.names, self.numbers, words, counts = [item_id for item_id, _ in items], {}, array("I"), []
+        for _, text in items:
+            counts.append(-len(words))
+            words.extend(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text))
+            counts[-1] += len(words)
+        self.words, counts = np.frombuffer(words, np.uint32) if words else np.zeros(0, np.uint32), np.array(counts, np.int64)
+        self.ends = np.cumsum(counts)
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        left = np.repeat(self.ends, counts) - np.arange(len(self.words))  # words from each place to the end of its item
+        whole = np.repeat(counts, counts)
+        for size in np.unique(np.minimum(counts[counts > 0], n)).tolist():
+            places = np.flatnonzero((left >= size) & ((whole == size) | (whole > size) & (size == n)))
+            hashes = _hashes(self.words.astype(np.uint64), size)[places]
+            order = np.argsort(hashes, kind="stable")
+            self.by_length[size] = hashes[order], places[order].astype(np.uint32)
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (start, end) of verified windows, and the items they come from."""
@@ -71,15 +76,21 @@ class WindowSet:
         ids = np.fromiter((number(w, 0) for w in words), np.uint64, len(words))
         runs, items = [], set()
         known = np.concatenate([[0], np.cumsum(ids > 0)])
-        for size, hashes in self.by_length.items():
-            starts = np.flatnonzero(known[size:] - known[:-size] == size) if len(ids) >= size else []
-            if len(starts):
-                starts = starts[np.isin(_hashes(ids, size)[starts], hashes)]
-            for at in starts:
-                if (of := self.windows[size].get(tuple(ids[at:at + size].tolist()))) is not None:
-                    runs.append((int(at), int(at) + size))
-                    items |= of
-        return runs, items
+        for size, (hashes, places) in self.by_length.items():
+            if len(ids) < size:
+                continue
+            starts = np.flatnonzero(known[size:] - known[:-size] == size)
+            wanted = _hashes(ids, size)[starts]
+            first = np.searchsorted(hashes, wanted)
+            met = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == wanted)
+            last = np.searchsorted(hashes, wanted[met], "right")
+            for at, begin, end in zip(starts[met].tolist(), first[met].tolist(), last.tolist()):
+                same = places[begin:end, None].astype(np.int64) + np.arange(size)
+                same = places[begin:end][(self.words[same] == ids[at:at + size]).all(axis=1)]
+                if len(same):
+                    runs.append((at, at + size))
+                    items.update(self.names[i] for i in np.unique(np.searchsorted(self.ends, same, "right")).tolist())
+        return runs, items - {None}
 
 
 def _joined(runs: list[tuple[int, int]]) -> list[int]:

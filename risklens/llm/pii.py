@@ -35,7 +35,8 @@ _LIKE = {"email": r"^[^@\s]+@[^@\s]+$", "ip": r"^[0-9]+[.:][0-9.:]+(?=\s|$)",
          "phone": r"^(?:(?:[\h().\[\]-]{3,5}+|[^0-9]{0,2}+)[0-9]){6,15}[^0-9\s]?(?=\s|$)"}
 _MARK, _INSTEAD = "\u0001", "\u0002"
 _BLOCK = 128
-_BEFORE = 60
+#: The word right before a string, however long it or the gap is. The search starts at the end of the text before.
+_WORD_BEFORE = r"(?s)^(?:.*\s)?(\p{L}+)[:=]?\s*$"
 #: A pattern needs so many different identifiers behind it, and this share of all places where its words stand.
 MIN_SUPPORT = 3
 MIN_TRUST = 0.6
@@ -85,7 +86,7 @@ def _running(lengths: Column) -> Column:
 
 
 def _with_matches(docs: DataFrame, name: str, pattern: str) -> DataFrame:
-    """``docs`` with column ``name``: matches of ``pattern`` in ``text`` as (start, end, value, before).
+    """``docs`` with column ``name``: matches of ``pattern`` in ``text`` as (start, end, value, word before).
 
     The text is cut at marks put around every match; lengths of the parts give the places.
     """
@@ -95,7 +96,7 @@ def _with_matches(docs: DataFrame, name: str, pattern: str) -> DataFrame:
     docs = docs.withColumn(starts, F.when(F.size(parts) > 1, _running(F.transform(parts, lambda p: F.char_length(p).cast("long")))))
     matches = F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda i: F.struct(
         F.get(starts, i).alias("start"), F.get(starts, i + 1).alias("end"), F.get(parts, i).alias("value"),
-        F.right(F.get(parts, i - 1), F.lit(_BEFORE)).alias("before")))
+        F.lower(F.regexp_extract(F.get(parts, i - 1), _WORD_BEFORE, 1)).alias("before")))
     none = F.array().cast("array<struct<start: bigint, end: bigint, value: string, before: string>>")
     return docs.withColumn(name, F.when(F.size(parts) > 1, matches).otherwise(none)).drop(parts, starts)
 
@@ -131,8 +132,7 @@ def _mentions(spans: DataFrame) -> DataFrame:
         return F.transform(name, lambda m: F.struct(kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                                                     m["value"].alias("value"), m["before"].alias("before")))
     rows = spans.select(ROW, F.explode(F.concat(*(tagged(n) for n in (*KINDS, "other")))).alias("m")).select(ROW, "m.*")
-    word = F.lower(F.regexp_extract("before", r"(?:^|\s)(\p{L}+)[:=]?\s*$", 1))
-    return rows.withColumn("pattern", word).drop("before")
+    return rows.withColumnRenamed("before", "pattern")
 
 
 def _places(docs: DataFrame, patterns: DataFrame) -> DataFrame:

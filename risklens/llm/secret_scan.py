@@ -4,7 +4,10 @@ Known forms (assignments to names such as ``token``, access key ids, long
 hexadecimal strings) come from patterns. They also serve as labelled samples:
 character Markov models are counted over all of them and over all ordinary
 words and identifiers of the corpus. Any other long string that is far likelier
-under the first model than under the second is reported as ``random``.
+under the first model than under the second is reported as ``random``. Known
+forms mix all characters, so a string drawn evenly from its own kinds of
+characters, such as capitals alone, counts as random too; and words keep the
+likelihood of their small letters when they are written in capitals.
 """
 
 from __future__ import annotations
@@ -131,8 +134,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                      names=["label", "step", "n"])
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """ln P(random) - ln P(ordinary) of each step, from counts of shape (2, 68 ** 3): ordinary, random.
+def log_chances(counts: np.ndarray) -> np.ndarray:
+    """ln P of each step among ordinary and among random strings, from counts of the same shape (2, 68 ** 3).
 
     Each model leans on its shorter contexts: a context seen ``n`` times is
     trusted by n / (n + 20), the rest comes from one character less, at last from equal chances.
@@ -142,33 +145,42 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
         chance = np.full(_N, 1 / (_N - 1))
         for level in (seen.sum(axis=(0, 1)), seen.sum(axis=0), seen):
             chance = (level + 20 * chance) / (level.sum(axis=-1, keepdims=True) + 20)
-        logs.append(np.log(chance))
-    return (logs[1] - logs[0]).reshape(-1)
+        logs.append(np.log(chance).reshape(-1))
+    return np.array(logs)
 
 
 def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-likelihood ratios from all texts; at most 2 * 68 ** 3 counts reach the driver."""
+    """Both models from all texts; at most 2 * 68 ** 3 counts reach the driver."""
     ship_library(docs.sparkSession)
     rows = (docs.select(F.col(text_col)).mapInArrow(_count_batches, "label long, step long, n long")
             .groupBy("label", "step").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros((2, _N ** 3), np.int64)
     counts[rows["label"].to_numpy(int), rows["step"].to_numpy(int)] = rows["n"]
-    return log_ratios(counts)
+    return log_chances(counts)
 
 
-def looks_random(string: str, ratios: np.ndarray) -> bool:
-    return float(ratios[_steps(string.encode())].mean()) >= MIN_RATIO
+_KINDS_OF_CHARACTERS = (re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10), (re.compile("[+/_=-]"), 5)
+
+
+def looks_random(string: str, chances: np.ndarray) -> bool:
+    """Whether the mean log-likelihood per character is greater by ``MIN_RATIO`` or more for random strings."""
+    if _is_ordinary(string):
+        return False
+    steps, small = _steps(string.encode()), _steps(string.lower().encode())
+    evenly = -np.log(sum(n for kind, n in _KINDS_OF_CHARACTERS if kind.search(string)))
+    ordinary, random = chances
+    return max(random[steps].mean(), evenly) - max(ordinary[steps].mean(), ordinary[small].mean()) >= MIN_RATIO
 
 
 def _scanner(shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = shared.value
+        chances = shared.value
         for batch in batches:
             found = []
             for text in batch.column(1).to_pylist():
                 text = text or ""
                 spans, _ = known_secrets(text)
-                more = [s for s in _candidates(text, spans) if looks_random(text[s.start:s.end], ratios)]
+                more = [s for s in _candidates(text, spans) if looks_random(text[s.start:s.end], chances)]
                 found.append([s._asdict() for s in spans + more])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["doc_id", "secrets"])

@@ -1,11 +1,14 @@
 """Accepting or rejecting web addresses: rules first, then a comparison of two character models.
 
-URLs that a rule decides are the training sample. For accepted and for rejected
-ones, Spark counts every character after its four predecessors and derives a
+URLs that a rule decides are the training sample. The models see only what no
+rule looks at: the host without its last labels and the path without its first
+segments, as many as the rules have, and the query. So they learn how accepted
+and rejected addresses are worded, and not the rules. For both kinds, Spark counts every character after its four predecessors and derives a
 Markov model whose order varies with the evidence: each longer context is
 trusted as far as it was seen. A URL is scored by the mean of ln P(accepted) -
-ln P(rejected) over its characters, so length doesn't matter, and compared with
-a threshold calibrated on a fifth of the sample that the models never saw.
+ln P(rejected) over its characters, so length doesn't matter. It is rejected if
+it scores lower than nearly all accepted URLs of hosts that the models never
+saw, a fifth of all; ``WRONGLY_BLOCKED`` is the share of these that may.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ ORDER = 4
 #: Distinct following characters assumed when nothing is known, and the weight of the shorter context.
 ALPHABET = 64
 TRUST = 2.0
+#: Share of accepted URLs of unseen hosts that the models may reject.
+WRONGLY_BLOCKED = 0.05
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)"
 
@@ -78,15 +83,13 @@ def step_ratios(steps: DataFrame) -> DataFrame:
     return table.select("step", (F.log(chances[0]) - F.log(chances[1])).alias("ratio"))
 
 
-def _threshold(held: DataFrame) -> float:
-    """Between the mean scores of both classes, nearer to the class that spreads less; 0 without both."""
-    a, b = F.col("accept"), ~F.col("accept")
-    row = held.agg(*(f(F.when(which, F.col("score"))) for which in (a, b) for f in (F.avg, F.stddev_pop))).first()
-    good, good_spread, bad, bad_spread = row
-    if good is None or bad is None:
-        return 0.0
-    spread = good_spread + bad_spread
-    return (good * bad_spread + bad * good_spread) / spread if spread else (good + bad) / 2
+def unruled_part(host: Column, path: Column, query: Column, rules: dict[str, str]) -> Column:
+    """What the rules can't tell apart: the same labels and segments are left out of every address."""
+    labels = max((len(r.partition("/")[0].split(".")) for r in rules), default=0)
+    segments = max((r.partition("/")[2].count("/") for r in rules), default=0)
+    names, steps = F.split(host, r"\."), F.split(path, "/")
+    return F.concat(F.array_join(F.slice(names, F.lit(1), F.greatest(F.size(names) - labels, F.lit(0))), "."), F.lit("/"),
+                    F.array_join(F.slice(steps, F.lit(2 + segments), F.size(steps)), "/"), query)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -102,19 +105,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                          query_of(url).alias("query"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = reduce(lambda c, r: F.when(F.col("rule") == r[0], r[1]).otherwise(c), rules.items(), F.lit(None).cast("string"))
-    parts = written(parts.withColumns({"ruled": verdict, "address": F.concat("host", "path", "query")}).drop("query"), "url-parts")
-
-    accept = F.col("ruled") == "allow"
-    urls = parts.filter("address != ''").groupBy("address").agg(F.first("ruled").alias("ruled"), F.count("*").alias("pages"))
-    urls = urls.withColumns({"accept": accept, "held": F.pmod(F.xxhash64("address"), F.lit(5)) == 0})
-    counted = F.when(F.col("held"), 0).otherwise(F.col("pages"))
-    steps = written(_steps(urls).groupBy("step").agg(
-        F.sum(F.when(F.col("accept"), counted).otherwise(0)).alias("accepted"),
-        F.sum(F.when(~F.col("accept"), counted).otherwise(0)).alias("rejected")), "url-steps")
+    address = unruled_part(F.col("host"), F.col("path"), F.col("query"), rules)
+    parts = written(parts.withColumns({"ruled": verdict, "address": F.when(F.col("host") != "", address)}).drop("query"), "url-parts")
+
+    held, accepted = F.pmod(F.xxhash64("host"), F.lit(5)) == 0, F.col("ruled") == "allow"
+    urls = parts.filter("address is not null").groupBy("address").agg(
+        F.count_if(accepted & ~held).alias("accepted"), F.count_if(~accepted & ~held).alias("rejected"),
+        F.max(F.coalesce(accepted & held, F.lit(False))).alias("held"))
+    steps = written(_steps(urls).groupBy("step").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")), "url-steps")
     ratios = written(step_ratios(steps), "url-ratios")
     scores = written(_steps(urls).join(ratios, "step").groupBy("address").agg(
-        F.avg("ratio").alias("score"), F.first("accept").alias("accept"), F.first("held").alias("held")), "url-scores")
-    cut = _threshold(scores.filter("held AND accept IS NOT NULL"))
+        F.avg("ratio").alias("score"), F.first("held").alias("held")), "url-scores")
+    cut = scores.filter("held").agg(F.percentile_approx("score", WRONGLY_BLOCKED)).first()[0] or 0.0
     judged = parts.join(scores.select("address", (F.col("score") - cut).alias("score")), "address", "left")
     return judged.select("page_id", "host", "path", "rule", "score", F.coalesce(
         "ruled", F.when(F.col("score") < 0, "block").otherwise("allow")).alias("verdict"))

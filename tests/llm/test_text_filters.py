@@ -9,6 +9,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from risklens.llm import decontaminate, packing, pii, secret_scan, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string"
@@ -39,6 +41,18 @@ def test_url_models_see_the_query(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == [("x.com", "/index.php", None, v) for v in ("block", "allow")]
 
 
+def test_url_models_judge_unseen_hosts_by_their_wording(spark):
+    """Addresses made up for this test: both kinds occur under one ending that no rule knows."""
+    rng = random.Random(2)
+    good, bad = ["history", "science", "garden", "library", "recipes"], ["casino", "jackpot", "pills", "betting", "loans"]
+    page = lambda words, i, ending: f"https://{rng.choice(words)}{i}.site.{ending}/{rng.choice(words)}/{rng.choice(words)}-{i}.html"
+    urls = [page(good, i, "org") for i in range(300)] + [page(bad, i, "biz") for i in range(300)]
+    urls += [page(good, i, "info") for i in range(600, 800)] + [page(bad, i, "info") for i in range(800, 1000)]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {"org/": "allow", "biz/": "block"})
+    blocked = dict(found.filter("page_id >= 600").groupBy((F.col("page_id") >= 800).alias("bad")).agg(F.count_if(F.col("verdict") == "block")).collect())
+    assert blocked[True] >= 190 and blocked[False] <= 20
+
+
 def test_personal_data_by_form_and_by_context(spark):
     text = "a@b.c%x@d.ee \u0001 1.2.3.4.5.6.7.8 card 4111 1111 1111 1111, +1 (555) 123-4567 \U0001F600 z@z.zz 999.1.1.1"
     rows = [(0, text), (1, None), (2, "")] + [(10 + i, f"{'so ' * i}passport {v} here") for i, v in enumerate(["a@b.cc", "c@d.ee", "e@f.gg", "who(at)x@y"])]
@@ -114,6 +128,18 @@ def test_without_labels_all_texts_score_alike(spark, labelled):
     assert toxicity.score_texts(docs, model).select("score").distinct().count() == 1
 
 
+def test_planted_identifiers_are_found_by_their_context(spark):
+    """Known forms of made-up numbers teach the words; other spellings behind the same words are to be found."""
+    rng = random.Random(7)
+    number = lambda: f"{rng.randint(200, 999)}{rng.choice(' .-')}{rng.randint(200, 999)}{rng.choice('-. ')}{rng.randint(1000, 9999)}"
+    rows = [(i, f"{prose(i, 30)} {rng.choice(['phone', 'mobile:'])} +1 {number()} {prose(i + 1, 30)}") for i in range(120)]
+    rows += [(1000 + i, f"{prose(i, 40)} {rng.choice(['phone', 'mobile:'])}{' ' * rng.choice([1, 1, 90])}{number()} {prose(i, 9)}") for i in range(100)]
+    rows += [(2000 + i, f"{prose(i, 40)} {rng.choice(['part', 'order', 'dogs'])} {number()} {prose(i, 9)}") for i in range(200)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).filter("size(discovered) > 0")
+    hits = dict(found.groupBy(F.expr("doc_id div 1000")).count().collect())
+    assert hits[1] >= 90 and hits.get(2, 0) <= 4
+
+
 def plain_leaks(text, items, n=10):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, of = cut(text), set(), set()
@@ -140,6 +166,19 @@ def test_benchmark_windows_match_brute_force(spark, block_bytes):
     assert {r.runs for r in clean.collect()} == {i for i, t in rows if not plain_leaks(t, items)[1]}
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters, string.ascii_lowercase + string.digits])
+def test_keys_of_any_alphabet_are_found_and_identifiers_are_not(spark, letters):
+    """Keys and identifiers made up for this test; they stand alone, without a name that gives them away."""
+    rng = random.Random(3)
+    style = [lambda w: "_".join(w), lambda w: "-".join(w).upper(), lambda w: "".join(x.title() for x in w), "".join]
+    rows = [(i, f"{prose(i, 60)} token = {''.join(rng.choices(string.ascii_letters + string.digits, k=24))}") for i in range(150)]
+    rows += [(1000 + i, f"see {''.join(rng.choices(letters, k=24))} in the field") for i in range(100)]
+    rows += [(2000 + i, f"see {style[i % 4](rng.sample(WORDS, 5))} in the field") for i in range(200)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, SCHEMA)).filter("doc_id >= 1000 and size(secrets) > 0")
+    hits = dict(found.groupBy(F.expr("doc_id div 1000")).count().collect())
+    assert hits[1] >= 95 and hits.get(2, 0) <= 4
+
+
 def test_secrets_by_form_and_by_character_model(spark):
     rng = random.Random(1)
     key = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
