@@ -132,7 +132,7 @@ def test_planted_identifiers_are_found_by_their_context(spark):
     """Known forms of made-up numbers teach the words; other spellings behind the same words are to be found."""
     rng = random.Random(7)
     number = lambda: f"{rng.randint(200, 999)}{rng.choice(' .-')}{rng.randint(200, 999)}{rng.choice('-. ')}{rng.randint(1000, 9999)}"
-    rows = [(i, f"{prose(i, 30)} {rng.choice(['phone', 'mobile:'])} +1 {number()} {prose(i + 1, 30)}") for i in range(120)]
+    rows = [(i, f"{prose(i, 30)} {rng.choice(['phone', 'mobile:'])} +1 {number()} {prose(i + 1, 30)}") for i in range(300)]
     rows += [(1000 + i, f"{prose(i, 40)} {rng.choice(['phone', 'mobile:'])}{' ' * rng.choice([1, 1, 90])}{number()} {prose(i, 9)}") for i in range(100)]
     rows += [(2000 + i, f"{prose(i, 40)} {rng.choice(['part', 'order', 'dogs'])} {number()} {prose(i, 9)}") for i in range(200)]
     found = pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).filter("size(discovered) > 0")
