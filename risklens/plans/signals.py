@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from risklens.functions.text import nullif_blank
 from risklens.operators import rollups as R
 from risklens.operators import signals as G
+from risklens.operators.linkage import latest_sanction
 from risklens.operators.scoring import exposure
 from risklens.operators.similarity import near_duplicates, word_set
-from risklens.plans.stages import master_works, rule_scored_works
+from risklens.plans.stages import cleaned, master_works, rule_scored_works
 from risklens.plans.store import written
 
 
@@ -58,7 +59,7 @@ def duplicate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works of one constituency whose title and description share at least nine tenths of their words."""
     def build() -> DataFrame:
-        works = master_works(spark, data_dir).select("link_key", "constituency", "work", "work_description")
+        works = latest_sanction(cleaned(spark, data_dir, "sanctioned_works"), extra=())
         return near_duplicates(works, "link_key", F.lower(nullif_blank("constituency")), word_set("work", "work_description"))
 
     return written(spark, "near-duplicates", (data_dir,), build)

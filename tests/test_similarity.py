@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from risklens.operators.components import component_labels
-from risklens.operators.similarity import near_duplicates, word_set
+from risklens.operators.similarity import meeting_sets, near_duplicates, word_set
 from risklens.plans.linking import latest_sanction_per_work
 from risklens.plans.signals import near_duplicate_works, text_duplicate_signals
 
@@ -53,6 +53,14 @@ def test_matches_equal_all_pairs(spark, percent):
     assert got == all_pairs([(k, g, (t or "").lower().split()) for k, g, t in rows], percent) and len(got) > 20
 
 
+def test_few_texts_of_a_large_group_meet(spark):
+    # Every text has a place of its own and shares its number, kind of work and closing words with many others.
+    common = [f"c{n}" for n in range(18)]
+    rows = [(i, "a", sorted([f"place{i}", f"no{i % 20}", f"kind{i // 20 % 10}", f"by{i // 200 % 10}", *common])) for i in range(2000)]
+    sets = spark.createDataFrame(rows, "set long, group string, words array<string>")
+    assert meeting_sets(sets, 90).count() < 2000
+
+
 def test_no_rows_no_matches(spark):
     none = spark.createDataFrame([], "id string, place string, text string")
     assert near_duplicates(none, "id", F.col("place"), word_set("text")).count() == 0
