@@ -36,6 +36,10 @@ MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
 NAMED_MONTH = r"^[0-9]{1,2}-[A-Za-z]+-[0-9]{4}" + _TIME_NO_FRACTION + "$"
 _TOKEN_SPLIT = r"[^0-9A-Za-z]+"
 
+# Dates without a time of day, the usual case: day first is turned round to year first.
+_BARE_DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})$"
+_BARE_YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
 
 def number_from_trimmed(t: Column) -> Column:
     """Trimmed decimal text as double, else null."""
@@ -49,9 +53,9 @@ def parse_number(c: Column | str) -> Column:
 
 def money_text(c: Column | str) -> Column:
     """Money text reduced to a bare number text: no '₹', leading 'Rs'/'Rs.' or commas, trimmed."""
-    t = utrim(F.regexp_replace(_col(c), "₹", ""))
+    t = utrim(F.replace(_col(c), F.lit("₹"), F.lit("")))
     t = F.regexp_replace(t, r"(?i)^rs\.?", "")
-    return utrim(F.regexp_replace(t, ",", ""))
+    return utrim(F.replace(t, F.lit(","), F.lit("")))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -93,6 +97,15 @@ def _month_number(name: Column) -> Column:
                       F.nullif(F.array_position(names, lowered), F.lit(0))).cast("int")
 
 
+def bare_date(text: Column) -> Column:
+    """Trimmed d/m/y, d-m-y, d.m.y or y-m-d text without a time as ``timestamp_ntz``; null for all else.
+
+    A null leaves the text to :func:`timestamp_from_tokens`, which knows every shape but takes several times as long.
+    """
+    iso = F.regexp_replace(text, _BARE_DAY_FIRST, "$4-$3-$1")
+    return F.when(iso.rlike(_BARE_YEAR_FIRST), iso.try_cast("timestamp_ntz"))
+
+
 def date_tokens(text: Column) -> Column:
     """Digit and letter runs of a trimmed date text, for :func:`timestamp_from_tokens`."""
     return F.split(text, _TOKEN_SPLIT)
@@ -122,7 +135,7 @@ def parse_timestamp(c: Column | str) -> Column:
     trims and splits each column once before parsing.
     """
     text = utrim(c)
-    return timestamp_from_tokens(text, date_tokens(text))
+    return F.coalesce(bare_date(text), timestamp_from_tokens(text, date_tokens(text)))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -20,6 +20,8 @@ SUMMARY_SERIALS = ["grand total", "total", "sub total", "subtotal"]
 WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
               + "\u2028\u2029\u202f\u205f\u3000")
 _SPACES = " " * len(WHITESPACE)
+# Any character that is not printable ASCII. Most fields have none, so no blank but plain spaces.
+_UNUSUAL = "[^ -~]"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,8 +40,12 @@ def utrim(c: Column | str) -> Column:
 
 
 def blanks_to_spaces(c: Column | str) -> Column:
-    """Every Unicode white-space character replaced by a plain space (no regex)."""
-    return F.translate(_col(c), WHITESPACE, _SPACES)
+    """Every Unicode white-space character replaced by a plain space.
+
+    Translation looks up each character, so only texts with unusual ones go through it.
+    """
+    c = _col(c)
+    return F.when(c.rlike(_UNUSUAL), F.translate(c, WHITESPACE, _SPACES)).otherwise(c)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -16,6 +16,7 @@ from risklens.functions import (
     risk_band,
     exp_severity,
 )
+from risklens.functions.parse import bare_date, date_tokens, timestamp_from_tokens
 from risklens.operators.cleaning import clean_export
 
 
@@ -91,3 +92,13 @@ def test_clean_export_keeps_null_serial_and_drops_footers(spark):
     assert out[0]["sr_no"] is None and out[0]["consent_amount"] == 1000.0
     assert out[1]["sr_no"] == 3.0 and out[1]["calamity_name"] == "Drought 2024"
     assert out[1]["date_of_consent"] == dt.datetime(2025, 1, 2)
+
+
+def test_bare_dates_take_the_short_way_and_agree_with_the_long_one(spark):
+    dates = ["7/3/2025", "07-03-2025", "7.3.2025", "2025-3-7", "2024-02-29"]
+    others = ["12/25/2025", "2023-02-29", "31/02/2024", "00-00-0000", "7/3-2025", "2025", "2025-03", "7/3/2025 10:11:12", "7-Mar-2025", "", None]
+    df = spark.createDataFrame([(t,) for t in dates + others], "t string")
+    t = F.col("t")
+    got = df.select("t", bare_date(t).alias("short"), timestamp_from_tokens(t, date_tokens(t)).alias("long")).collect()
+    assert [r.t for r in got if r.short is not None] == dates
+    assert all(r.short == r.long for r in got if r.short is not None)
