@@ -9,8 +9,7 @@ from risklens.functions.text import link_key
 from risklens.operators import linkage as L
 from risklens.operators.checks import join_key_audit as audit_keys
 from risklens.operators.checks import require_unique
-from risklens.plans.stages import cleaned, linked
-from risklens.plans.store import written
+from risklens.plans.stages import cleaned, linked, payment_summary
 
 
 def expenditure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +17,7 @@ def expenditure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Written as its own table in the shared folder, which is returned.
     """
-    return written(spark, "expenditure-summary", (data_dir,),
-                   lambda: L.expenditure_summary(cleaned(spark, data_dir, "work_expenditure")))
+    return payment_summary(spark, data_dir)
 
 
 def latest_sanction_per_work(spark: SparkSession, data_dir: str) -> DataFrame:

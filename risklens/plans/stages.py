@@ -37,6 +37,7 @@ from risklens.operators.scoring import final_scores
 from risklens.operators.signals import rule_features
 from risklens.plans.store import remembered, written
 from risklens.sources.exports import read_export
+from risklens.sources.sinks import stored
 
 log = logging.getLogger(__name__)
 
@@ -50,38 +51,64 @@ def cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return clean_export(read_export(spark, data_dir, name), name)
 
 
+def _log_footers(seen: dict[str, Observation]) -> None:
+    for name, counts in seen.items():
+        log.info("%s: dropped %d summary rows of %d", name, counts.get["summary_rows"], counts.get["rows_read"])
+
+
 def cleaned_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The cleaned export written once per application (read by every later stage); logs the footers dropped."""
-    seen = []
+    """The cleaned export written once per application, for jobs that read it whole or often; logs the footers dropped."""
+    seen = {}
 
     def build() -> DataFrame:
-        seen.append(Observation())
-        return clean_export(read_export(spark, data_dir, name), name, seen[0])
+        seen[name] = Observation()
+        return clean_export(read_export(spark, data_dir, name), name, seen[name])
 
     table = written(spark, f"clean-{name}", (data_dir,), build)
-    for counts in seen:
-        log.info("%s: dropped %d summary rows of %d", name, counts.get["summary_rows"], counts.get["rows_read"])
+    _log_footers(seen)
     return table
 
 
-def linked(spark: SparkSession, data_dir: str, source=cleaned) -> DataFrame:
+def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per linked work (written once: payment lines are the largest export)."""
+    return written(spark, "expenditure-summary", (data_dir,),
+                   lambda: L.expenditure_summary(cleaned(spark, data_dir, "work_expenditure")))
+
+
+def linked(spark: SparkSession, data_dir: str, source=cleaned, payments: DataFrame | None = None) -> DataFrame:
     """One row per latest sanctioned work with its recommendation, completion,
     payment summary and MP allocation (lazy; carries the chosen row's
     financial_year, district and coordinates for later features).
-    ``source(spark, data_dir, name)`` supplies the cleaned exports."""
+    ``source(spark, data_dir, name)`` supplies the cleaned exports; ``payments`` a summary made before."""
+    if payments is None:
+        payments = L.expenditure_summary(source(spark, data_dir, "work_expenditure"))
     return L.link_works(
         L.latest_sanction(source(spark, data_dir, "sanctioned_works")),
         L.latest_recommendation(source(spark, data_dir, "recommended_works")),
         L.latest_completion(source(spark, data_dir, "completed_works")),
-        L.expenditure_summary(source(spark, data_dir, "work_expenditure")),
+        payments,
         L.allocation_per_constituency(source(spark, data_dir, "mp_allocation")),
     )
 
 
 def master_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The master works table: linked works plus every per-work feature (written once)."""
-    return written(spark, "master-works", (data_dir, str(as_of)),
-                   lambda: work_features(linked(spark, data_dir, cleaned_table), as_of))
+    """The master works table: linked works plus every per-work feature (written once).
+
+    Linking reads a few columns of each export once, so the exports are cleaned on
+    the way. The linked works are written, since the duplicate groups read them twice.
+    """
+    def build() -> DataFrame:
+        seen = {}
+
+        def observed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+            seen[name] = Observation()
+            return clean_export(read_export(spark, data_dir, name), name, seen[name])
+
+        works = stored(linked(spark, data_dir, observed, payment_summary(spark, data_dir)), "linked-works")
+        _log_footers(seen)
+        return work_features(works, as_of)
+
+    return written(spark, "master-works", (data_dir, str(as_of)), build)
 
 
 def rule_scored_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -103,7 +130,8 @@ def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> Da
 
     key = (data_dir, str(day))
     return written(spark, "rule-works-known", key, lambda: rule_features(
-        written(spark, "master-works-known", key, lambda: work_features(linked(spark, data_dir, known), day))))
+        written(spark, "master-works-known", key, lambda: work_features(
+            stored(linked(spark, data_dir, known), "linked-works"), day))))
 
 
 @dataclass
