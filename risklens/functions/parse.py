@@ -39,6 +39,10 @@ _TOKEN_SPLIT = r"[^0-9A-Za-z]+"
 # Dates without a time of day, the usual case: day first is turned round to year first.
 _BARE_DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})$"
 _BARE_YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Starts of other day-first dates, which are turned round to year first.
+_DAY_FIRST_START = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})(?![0-9])"
+_NAMED_START = r"^([0-9]{1,2})-[A-Za-z]+-([0-9]{4})"
+_MONTH_NUMBERS = {name: i for names in (MONTH_ABBREVIATIONS, MONTH_NAMES) for i, name in enumerate(names, 1)}
 
 
 def number_from_trimmed(t: Column) -> Column:
@@ -98,14 +102,27 @@ def _month_number(name: Column) -> Column:
 
 
 def bare_date(text: Column) -> Column:
-    """Trimmed d/m/y, d-m-y, d.m.y or y-m-d text without a time as ``timestamp_ntz``; null for all else.
-
-    A null leaves the text to :func:`timestamp_from_tokens`, which knows every shape but takes several times as long.
-    """
+    """Trimmed d/m/y, d-m-y, d.m.y or y-m-d text without a time as ``timestamp_ntz``; null for all else."""
     iso = F.regexp_replace(text, _BARE_DAY_FIRST, "$4-$3-$1")
     return F.when(iso.rlike(_BARE_YEAR_FIRST), iso.try_cast("timestamp_ntz"))
 
 
+def plain_date(text: Column) -> Column:
+    """Trimmed date text as ``timestamp_ntz`` where its first fitting shape holds a real date; null for all else.
+
+    The date is turned round to year first, which a cast reads. A null leaves the
+    text to :func:`timestamp_from_tokens`, which also tries the other shapes but
+    takes several times as long.
+    """
+    months = F.create_map(*[F.lit(x) for pair in _MONTH_NUMBERS.items() for x in pair])
+    name = F.lower(F.substring_index(F.substring_index(text, "-", 2), "-", -1))
+    year_month = F.concat(F.lit("$2-"), F.try_element_at(months, name).cast("string"), F.lit("-$1"))
+    iso = F.when(text.rlike(NAMED_MONTH), F.regexp_replace(text, F.lit(_NAMED_START), year_month)).otherwise(
+        F.regexp_replace(text, _DAY_FIRST_START, "$4-$3-$1"))
+    longer = F.when(iso.rlike(YEAR_FIRST), iso.try_cast("timestamp_ntz"))
+    return F.when(text.rlike("[ A-Za-z]"), longer).otherwise(bare_date(text))
+
+
 def date_tokens(text: Column) -> Column:
     """Digit and letter runs of a trimmed date text, for :func:`timestamp_from_tokens`."""
     return F.split(text, _TOKEN_SPLIT)
@@ -135,7 +152,7 @@ def parse_timestamp(c: Column | str) -> Column:
     trims and splits each column once before parsing.
     """
     text = utrim(c)
-    return F.coalesce(bare_date(text), timestamp_from_tokens(text, date_tokens(text)))
+    return F.coalesce(plain_date(text), timestamp_from_tokens(text, date_tokens(text)))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -19,9 +19,9 @@ SUMMARY_SERIALS = ["grand total", "total", "sub total", "subtotal"]
 # U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
               + "\u2028\u2029\u202f\u205f\u3000")
-_SPACES = " " * len(WHITESPACE)
-# Any character that is not printable ASCII. Most fields have none, so no blank but plain spaces.
-_UNUSUAL = "[^ -~]"
+# What tidying turns into one plain space: two or more blanks in a row, or one other than a space.
+_OTHER_BLANKS = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_UNTIDY = f"[ {_OTHER_BLANKS}]{{2,}}|[{_OTHER_BLANKS}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,17 +40,18 @@ def utrim(c: Column | str) -> Column:
 
 
 def blanks_to_spaces(c: Column | str) -> Column:
-    """Every Unicode white-space character replaced by a plain space.
-
-    Translation looks up each character, so only texts with unusual ones go through it.
-    """
-    c = _col(c)
-    return F.when(c.rlike(_UNUSUAL), F.translate(c, WHITESPACE, _SPACES)).otherwise(c)
+    """Every Unicode white-space character replaced by a plain space."""
+    return F.regexp_replace(_col(c), f"[{_OTHER_BLANKS}]", " ")
 
 
 def clean_text(c: Column | str) -> Column:
     """Trim Unicode blanks and turn each inner run into one space; keeps case and null."""
-    return F.trim(F.regexp_replace(blanks_to_spaces(c), "  +", " "))
+    c = _col(c)
+    # Most texts are plain ASCII with single spaces; finding that out takes far less time than a search by pattern.
+    untidy = F.octet_length(c) != F.length(c)
+    for blank in ("  ", "\t", "\n", "\x0b", "\x0c", "\r"):
+        untidy = untidy | F.contains(c, F.lit(blank))
+    return F.trim(F.when(untidy, F.regexp_replace(c, _UNTIDY, " ")).otherwise(c))
 
 
 def match_text(c: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from risklens.functions.parse import bare_date, date_tokens, money_text, number_from_trimmed, timestamp_from_tokens
+from risklens.functions.parse import date_tokens, money_text, number_from_trimmed, plain_date, timestamp_from_tokens
 from risklens.functions.text import SUMMARY_SERIALS, clean_text, is_summary_serial, null_tokens, utrim
 from risklens.sources.exports import EXPORTS, ExportSpec
 
@@ -79,7 +79,7 @@ def clean_export(df: DataFrame, spec: ExportSpec | str, seen: Observation | None
             stage.append(clean_text(null_tokens(c)).alias(c))
     staged = kept.select(*stage)
     dates = [c for c in cols if c in spec.dates]
-    staged = staged.select("*", *[bare_date(F.col(f"_t_{c}")).alias(f"_d_{c}") for c in dates])
+    staged = staged.select("*", *[plain_date(F.col(f"_t_{c}")).alias(f"_d_{c}") for c in dates])
     staged = staged.select("*", *[F.when(F.col(f"_d_{c}").isNull(), date_tokens(F.col(f"_t_{c}"))).alias(f"_k_{c}") for c in dates])
     # Stage 2: typed values from the prepared columns.
     out = []

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from risklens.session import scratch_path
-from risklens.sources.sinks import path_exists
+from risklens.sources.sinks import path_exists, write_intermediate
 
 _LOCK = threading.RLock()
 _TABLES: dict[tuple, str] = {}
@@ -44,7 +44,7 @@ def written(spark: SparkSession, name: str, key: tuple, build: Callable[[], Data
         path = _TABLES.get(full)
         if path is None or not path_exists(spark, path):
             path = scratch_path(spark, name)
-            build().write.mode("errorifexists").parquet(path)
+            write_intermediate(build(), path)
             _TABLES[full] = path
     return spark.read.parquet(path)
 

@@ -40,10 +40,29 @@ def _sibling(spark: SparkSession, path: str, tag: str):
     return jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{tag}-{uuid.uuid4().hex[:10]}")
 
 
+#: Java runs longer methods (in bytes) uncompiled, many times slower.
+LONGEST_COMPILED_METHOD = 8000
+
+
+def write_intermediate(df: DataFrame, path: str) -> None:
+    """Write ``df`` to the new folder ``path``, compressed for tables that are read back soon.
+
+    Cleaning and scoring have many expressions per row. Spark would put them all
+    into one method; with this limit it splits those that Java wouldn't compile.
+    """
+    conf = df.sparkSession.conf
+    limit = conf.get("spark.sql.codegen.hugeMethodLimit")
+    conf.set("spark.sql.codegen.hugeMethodLimit", min(int(limit), LONGEST_COMPILED_METHOD))
+    try:
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    finally:
+        conf.set("spark.sql.codegen.hugeMethodLimit", limit)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: computed once, however often it is used."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    write_intermediate(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from risklens.functions import (
     risk_band,
     exp_severity,
 )
-from risklens.functions.parse import bare_date, date_tokens, timestamp_from_tokens
+from risklens.functions.parse import bare_date, date_tokens, plain_date, timestamp_from_tokens
 from risklens.operators.cleaning import clean_export
 
 
@@ -102,3 +102,13 @@ def test_bare_dates_take_the_short_way_and_agree_with_the_long_one(spark):
     got = df.select("t", bare_date(t).alias("short"), timestamp_from_tokens(t, date_tokens(t)).alias("long")).collect()
     assert [r.t for r in got if r.short is not None] == dates
     assert all(r.short == r.long for r in got if r.short is not None)
+
+
+def test_dates_with_times_and_named_months_take_the_short_way_too(spark):
+    dates = ["7/3/2025", "7/3/2025 10:11:12", "07.03.2025 1:2:3.5", "2025-3-7 10:11:12.123456789", "7-Mar-2025", "07-MARCH-2025 1:2:3"]
+    others = ["12/25/2025 1:2:3", "7-Mar-2025 10:11:12.5", "7-Foo-2025", "31-Feb-2025", "7/3/2025 10:11:60", "7/3/20255", "7 Mar 2025", None]
+    t = F.col("t")
+    got = spark.createDataFrame([(x,) for x in dates + others], "t string").select(
+        "t", plain_date(t).alias("short"), timestamp_from_tokens(t, date_tokens(t)).alias("long")).collect()
+    assert [r.t for r in got if r.short is not None] == dates
+    assert all(r.short == r.long for r in got if r.short is not None)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from risklens.functions.scores import hashed_uid, stable_uid
@@ -10,7 +11,7 @@ from risklens.operators.cleaning import clean_export
 from risklens.operators.schema import ensure_columns, normalize_types, require_columns
 from risklens.sources.exports import (
     normalize_columns, read_export, read_exports, read_first_available, read_table, snake_case)
-from risklens.sources.sinks import publish_table
+from risklens.sources.sinks import publish_table, stored
 
 # A made-up calamity consent export: UTF-8 BOM, every field quoted, a footer row.
 CONSENT_CSV = (
@@ -123,3 +124,13 @@ def test_sources_are_tried_in_order(spark, sf0001):
     assert read_first_available(sources, ["id"]).count() == 3
     with pytest.raises(ValueError, match="missing.*names"):
         read_first_available(sources[:2], ["id"])
+
+
+def test_written_tables_keep_generated_methods_short(spark, monkeypatch):
+    """Java compiles methods of up to 8000 bytes; the session's own limit is back afterwards."""
+    seen, name = [], "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), parquet(self, *a, **k))[1])
+    assert stored(spark.range(3), "numbers").count() == 3
+    assert seen == [8000] and spark.conf.get(name) == before
