@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from risklens.functions.scores import clip, risk_band, weighted_mean_available
 from risklens.operators.features import INTEGRITY_FLAGS
 from risklens.operators.stats import average_rank_percentile, competition_rank_desc
+from risklens.sources.sinks import stored
 
 # Blend of the final risk score: model percentile and the three rule components.
 FINAL_WEIGHTS = {
@@ -93,13 +94,17 @@ def evidence(df: DataFrame) -> DataFrame:
     return df.withColumn("evidence_json", F.to_json(F.struct(*groups), {"ignoreNullFields": "false"}))
 
 
-def final_scores(df: DataFrame, model_features: Sequence[str]) -> DataFrame:
-    """Final risk, confidence, exposure, priority, rank and evidence on top of the
-    rule features and anomaly percentile."""
-    out = final_risk(df)
+def final_scores(rules: DataFrame, anomalies: DataFrame, model_features: Sequence[str], key: str = "link_key") -> DataFrame:
+    """Rule features with their anomaly figures (one row per ``key`` in both), final risk,
+    confidence, exposure, priority, rank and evidence.
+
+    Ranks and percentiles move works between tasks, so they are computed from the
+    few columns that the scores need; the wide rows are joined to them once.
+    """
+    inputs = [c for c in dict.fromkeys([*FINAL_WEIGHTS, *KEY_FIELDS, *model_features, "cost_peer_group_n"]) if c in rules.columns]
+    out = final_risk(rules.select(key, *inputs).join(anomalies, key, "left"))
     out = confidence(out, model_features)
     out = exposure(out)
-    out = priority(out)
-    out = priority_rank(out)
-    out = evidence(out)
+    out = priority_rank(stored(priority(out), "priorities"))
+    out = evidence(rules.join(out.drop(*inputs), key))
     return out.withColumns({"final_risk_version": F.lit(SCORED_VERSION), "risk_engine_version": F.lit(RULE_VERSION)})

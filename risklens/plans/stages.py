@@ -183,10 +183,10 @@ def scored_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
             "link_key", "ml_raw_anomaly_score", "ml_raw_decision_score", "ml_anomaly_percentile", "ml_label",
             F.col("ml_anomaly_percentile").alias("ml_anomaly_score"))
         missing = run.matrix.select("link_key", "model_input_missing_pct")
-        joined = rules.join(ml, "link_key", "left").join(missing, "link_key", "left").withColumns({
+        anomalies = ml.join(missing, "link_key").withColumns({
             "ml_score_method": F.lit("isolation_forest_reference_percentile"),
             "model_version": F.lit(run.package.version),
         })
-        return final_scores(joined, run.package.features)
+        return final_scores(rules, anomalies, run.package.features)
 
     return written(spark, "scored-works", (data_dir, str(as_of), params.trees, params.max_sample, params.seed), build)

@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from risklens.operators import scope as Sc
+from risklens.operators.scoring import final_scores
 from risklens.plans import analytics, scoring
-from risklens.plans.stages import scored_works
+from risklens.plans.stages import rule_scored_works, scored_works
 
 
 @pytest.fixture(scope="module")
@@ -151,6 +152,17 @@ def test_final_scores_follow_their_formulas(pdf):
     assert pdf.sort_values("ml_raw_anomaly_score")["ml_anomaly_percentile"].is_monotonic_increasing
 
 
+def test_ranking_moves_no_texts(spark, sf0001, scored):
+    """The wide rows meet the finished scores in one join; ranks and percentiles are looked up without them."""
+    rules = rule_scored_works(spark, sf0001)
+    anomalies = scored.select("link_key", "ml_anomaly_percentile", "ml_raw_anomaly_score")
+    out = final_scores(rules, anomalies, ["sanction_amount", "overrun_pct"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    spread = [line for line in plan.splitlines() if "xxhash64(" in line]
+    assert spread and not any("work_description" in line for line in spread)
+    assert out.count() == rules.count() and set(rules.columns) < set(out.columns)
+
+
 def test_evidence_holds_the_terms_of_each_score(pdf):
     for work, text in zip(pdf.to_dict("records"), pdf["evidence_json"]):
         found = json.loads(text)
