@@ -185,22 +185,26 @@ class Forest:
         return cls(feature, threshold, left, right, leaf_path, int(nodes["depth"].max()), psi)
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        """Anomaly score s in (0, 1) for each row of ``x`` (rows x features)."""
-        n = x.shape[0]
-        n_trees = self.feature.shape[0]
-        tt = np.broadcast_to(np.arange(n_trees), (n, n_trees))
-        rr = np.arange(n)[:, None]
-        idx = np.zeros((n, n_trees), dtype=np.int32)
-        for _ in range(self.max_depth):
-            f = self.feature[tt, idx]
-            inner = f >= 0
-            if not inner.any():
-                break
-            xv = x[rr, np.maximum(f, 0)]
-            nxt = np.where(xv < self.threshold[tt, idx], self.left[tt, idx], self.right[tt, idx])
-            idx = np.where(inner, nxt, idx)
-        mean_path = self.leaf_path[tt, idx].mean(axis=1)
-        return np.power(2.0, -mean_path / average_path_length(self.psi))
+        """Anomaly score s in (0, 1) for each row of ``x`` (rows x features).
+
+        All rows walk one tree at a time, whose nodes and the rows' places in it fit
+        the processor's cache. Leaves lead to themselves.
+        """
+        n, (n_trees, width) = x.shape[0], self.feature.shape
+        leaf = self.feature < 0
+        here = np.arange(width)
+        # Where a value at or above the threshold leads, and then where one below it does.
+        ways = np.stack([np.where(leaf, here, self.right), np.where(leaf, here, self.left)], axis=2).reshape(n_trees, 2 * width)
+        values, rows = np.ascontiguousarray(x.T).ravel(), np.arange(n)
+        starts = np.where(leaf, 0, self.feature).astype(np.intp) * n
+        paths = np.empty((n, n_trees))
+        for tree in range(n_trees):
+            at = np.zeros(n, dtype=np.intp)
+            for _ in range(self.max_depth):
+                below = values[starts[tree][at] + rows] < self.threshold[tree][at]
+                at = ways[tree][2 * at + below]
+            paths[:, tree] = self.leaf_path[tree][at]
+        return np.power(2.0, -paths.mean(axis=1) / average_path_length(self.psi))
 
 
 def score_rows(spark: SparkSession, matrix: DataFrame, key: str, features: Sequence[str], forest: Forest,

@@ -1,7 +1,10 @@
 """Isolation forest properties: planted outliers rank first, scores are bounded and
 partition-independent, the reference distribution is thinned as specified."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from risklens.operators.anomaly import reference_scores
@@ -105,3 +108,22 @@ def test_training_summary_matches_scores(spark, sf0001):
     assert summary["min_score"] == scores.min() and summary["max_score"] == scores.max()
     assert summary["median_score"] == pytest.approx(float(np.median(scores)))
     assert 0 < summary["min_score"] <= summary["median_score"] <= summary["max_score"] < 1
+
+
+def test_scoring_holds_one_path_length_per_row_and_tree():
+    """Each of 200 trees splits once at 0; other arrays as large as rows times trees would show."""
+    trees, rows = 200, 5000
+    nodes = pd.DataFrame([(t, *node) for t in range(trees) for node in (
+        (0, 0, 0.0, 1, 2, 4, 0), (1, -1, None, -1, -1, 1, 1), (2, -1, None, -1, -1, 3, 1))],
+        columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"])
+    forest = Forest.from_nodes(nodes, 4)
+    x = np.where(np.arange(rows) % 2 == 0, -1.0, 0.0)[:, None]
+    tracemalloc.start()
+    try:
+        scores = forest.scores(x)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * rows * trees * 8
+    lengths = np.where(x[:, 0] < 0, 1.0, 1.0 + average_path_length(3))
+    assert np.allclose(scores, 2.0 ** (-lengths / average_path_length(4)))
