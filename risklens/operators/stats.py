@@ -255,10 +255,11 @@ def peer_outliers(df: DataFrame, measures: Mapping[str, str], group: Column | st
     is ``100 (1 - exp(-|z| / scale))``; the IQR flag marks x outside
     ``[Q1 - 1.5 IQR, Q3 + 1.5 IQR]`` (n >= min_n, IQR > 0). Adds
     ``<prefix>_robust_z``, ``<prefix>_peer_group_n``, ``<prefix>_outlier_score``
-    and ``<prefix>_iqr_flag``. The per-group table is joined back once.
+    and ``<prefix>_iqr_flag``. The per-group table is written first: Spark then knows
+    how small it is and sends it to the rows instead of shuffling them by group.
     """
     base = df.withColumn("_peer", _c(group))
-    stats = peer_statistics(base, measures, "_peer", approx, accuracy, buckets)
+    stats = stored(peer_statistics(base, measures, "_peer", approx, accuracy, buckets), "peer-statistics")
     full = join_on_groups(base, stats, ["_peer"], "left")
     new = {}
     for p, v in measures.items():

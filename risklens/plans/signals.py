@@ -11,13 +11,13 @@ from risklens.operators import signals as G
 from risklens.operators.linkage import latest_sanction
 from risklens.operators.scoring import exposure
 from risklens.operators.similarity import near_duplicates, word_set
-from risklens.plans.stages import cleaned, master_works, rule_scored_works
+from risklens.plans.stages import cleaned, master_works, rule_scored_works, rule_signals
 from risklens.plans.store import written
 
 
 def cost_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact robust z, peer-group size, outlier score and IQR flag of sanctioned cost within category."""
-    return rule_scored_works(spark, data_dir).select(
+    return rule_signals(spark, data_dir).select(
         "link_key", "cost_robust_z", "cost_peer_group_n", "cost_outlier_score", "flag_cost_outlier")
 
 
@@ -29,7 +29,7 @@ def approx_cost_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust z and IQR flag of sanction-to-completion days within category."""
-    return rule_scored_works(spark, data_dir).select(
+    return rule_signals(spark, data_dir).select(
         "link_key", "duration_robust_z", "duration_peer_group_n", "duration_outlier_score", "flag_duration_outlier")
 
 
@@ -40,20 +40,20 @@ def exposure_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financial_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overspend severity, over-sanction flag and the financial risk score."""
-    return rule_scored_works(spark, data_dir).select(
+    return rule_signals(spark, data_dir).select(
         "link_key", "financial_overspend_severity", "flag_disbursement_over_sanction", "financial_risk_score")
 
 
 def execution_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overdue and stalled scores and flags, and the execution risk score."""
-    return rule_scored_works(spark, data_dir).select(
+    return rule_signals(spark, data_dir).select(
         "link_key", "overdue_open_score", "stalled_expenditure_score", "flag_overdue_open_work",
         "flag_stalled_expenditure", "execution_risk_score")
 
 
 def duplicate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate flag and score."""
-    return rule_scored_works(spark, data_dir).select("link_key", "flag_duplicate_candidate", "duplicate_risk_score")
+    return rule_signals(spark, data_dir).select("link_key", "flag_duplicate_candidate", "duplicate_risk_score")
 
 
 def near_duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +76,12 @@ def text_duplicate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-integrity score (kept out of the final risk) and bad-dates flag."""
-    return rule_scored_works(spark, data_dir).select("link_key", "data_integrity_risk_score", "flag_bad_dates")
+    return rule_signals(spark, data_dir).select("link_key", "data_integrity_risk_score", "flag_bad_dates")
 
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted rule score, raised and independent signal counts, rule band."""
-    return rule_scored_works(spark, data_dir).select(
+    return rule_signals(spark, data_dir).select(
         "link_key", "rule_risk_score", "signal_count", "independent_signal_count", "rule_risk_category")
 
 
@@ -92,7 +92,7 @@ def rule_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_risk_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main risk driver among the financial, execution and duplicate components."""
-    return rule_scored_works(spark, data_dir).select("link_key", "primary_risk_reason")
+    return rule_signals(spark, data_dir).select("link_key", "primary_risk_reason")
 
 
 def risk_explanation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ from risklens.operators.cleaning import clean_export
 from risklens.operators.features import work_features
 from risklens.operators.iforest import ForestParams
 from risklens.operators.scoring import final_scores
-from risklens.operators.signals import rule_features
-from risklens.plans.store import remembered, written
+from risklens.operators.signals import RULE_INPUTS, rule_features
+from risklens.plans.store import is_written, remembered, written
 from risklens.sources.exports import read_export
 from risklens.sources.sinks import stored
 
@@ -117,6 +117,32 @@ def rule_scored_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
                    lambda: rule_features(master_works(spark, data_dir, as_of)))
 
 
+#: What the features that the rules look at are derived from, of a linked work.
+RULE_SOURCES = (
+    "link_key", "state", "constituency", "ida", "work", "work_description", "work_category", "recommended_date", "sanction_date",
+    "sanction_amount", "completion_date", "completed_amount", "num_transactions", "total_expenditure", "last_expenditure_date",
+)
+
+
+def _rule_run(works: DataFrame, day: dt.date) -> DataFrame:
+    """All rule signals, scores and explanations of linked works, with the inputs of the rules and no other column."""
+    sources = stored(works.select(*RULE_SOURCES), "linked-works")
+    return rule_features(stored(work_features(sources, day).select(*RULE_INPUTS), "rule-inputs"))
+
+
+def rule_signals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rule signals, scores and explanations per ``link_key`` (written once).
+
+    Taken from the rule-scored works where this application has master works.
+    Otherwise only what the rules look at is linked and written, which for large
+    exports is a small part of the master works.
+    """
+    key = (data_dir, str(as_of))
+    if is_written(spark, "master-works", key):
+        return rule_scored_works(spark, data_dir, as_of)
+    return written(spark, "rule-signals", key, lambda: _rule_run(linked(spark, data_dir), as_of))
+
+
 def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """The rule run as it would have gone on ``day``: only rows extracted by then, ages measured at it.
 

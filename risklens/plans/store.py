@@ -49,6 +49,12 @@ def written(spark: SparkSession, name: str, key: tuple, build: Callable[[], Data
     return spark.read.parquet(path)
 
 
+def is_written(spark: SparkSession, name: str, key: tuple) -> bool:
+    """Whether this application has written the table for ``key`` already."""
+    path = _TABLES.get(_app_key(spark, (name, *key)))
+    return path is not None and path_exists(spark, path)
+
+
 def remembered(spark: SparkSession, name: str, key: tuple, build: Callable[[], object]) -> object:
     """Keep a small driver-side result (such as a trained model package) per application."""
     full = _app_key(spark, (name, *key))

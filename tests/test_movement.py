@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +12,9 @@ import pytest
 from compare import compare
 from risklens.operators.signals import RULE_WEIGHTS
 from risklens.plans.movement import band_outcomes, compare_runs, risk_backtest, risk_movement
-from risklens.plans.stages import rule_scored_as_known, rule_scored_works
+from risklens.plans.signals import financial_signals
+from risklens.plans.stages import DEFAULT_AS_OF, rule_scored_as_known, rule_scored_works, rule_signals
+from risklens.plans.store import is_written
 
 DAY = dt.date(2024, 6, 30)
 
@@ -70,3 +73,15 @@ def test_backtest_bands_add_up(spark, sf0001):
     for column in ("works", "completed_later", "not_overspent", "overspent_later"):
         figures = {r.risk_category: r[column] for r in rows}
         assert figures.pop("ALL") == sum(figures.values())
+
+
+def test_signals_alone_need_no_master_works(spark, sf0001, tmp_path):
+    """One signal links only what the rules look at, and gets the figures of the full run."""
+    folder = str(shutil.copytree(sf0001, tmp_path / "exports"))
+    financial_signals(spark, folder)
+    assert not is_written(spark, "master-works", (folder, str(DEFAULT_AS_OF)))
+    alone = rule_signals(spark, folder)
+    assert not {"work_description", "work_text", "num_vendors"} & set(alone.columns)
+    rows = alone.collect()
+    full = [tuple(r) for r in rule_scored_works(spark, folder).select(*alone.columns).collect()]
+    assert full and compare(rows, full, alone.columns) == []

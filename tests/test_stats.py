@@ -104,3 +104,16 @@ def test_numeric_profile_matches_numpy(spark):
     assert prof["a"]["median"] == round(float(np.quantile(xs, 0.5)), 4)
     assert prof["a"]["p90"] == round(float(np.quantile(xs, 0.9)), 4)
     assert prof["b"]["count"] == 0 and prof["b"]["median"] is None
+
+
+def test_peer_figures_go_to_the_works(spark, capsys):
+    """Few groups: the works themselves aren't shuffled to meet the figures of their group."""
+    works = spark.range(20000).selectExpr("cast(id % 5 as string) as g", "cast(id % 97 as double) as x", "repeat('text', 9) as t")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        peer_outliers(works, {"c": "x"}, "g").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
