@@ -146,7 +146,7 @@ def rule_signals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """The rule run as it would have gone on ``day``: only rows extracted by then, ages measured at it.
 
-    Master works and rule scores are written once per day and application.
+    Has the columns of :func:`rule_signals`, written once per day and application.
     """
     def known(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         table = cleaned_table(spark, data_dir, name)
@@ -154,10 +154,7 @@ def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> Da
             return table
         return table.filter(F.col("extracted_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz"))
 
-    key = (data_dir, str(day))
-    return written(spark, "rule-works-known", key, lambda: rule_features(
-        written(spark, "master-works-known", key, lambda: work_features(
-            stored(linked(spark, data_dir, known), "linked-works"), day))))
+    return written(spark, "rule-signals-known", (data_dir, str(day)), lambda: _rule_run(linked(spark, data_dir, known), day))
 
 
 @dataclass

@@ -85,3 +85,7 @@ def test_signals_alone_need_no_master_works(spark, sf0001, tmp_path):
     rows = alone.collect()
     full = [tuple(r) for r in rule_scored_works(spark, folder).select(*alone.columns).collect()]
     assert full and compare(rows, full, alone.columns) == []
+
+
+def test_replayed_works_carry_no_descriptions(spark, sf0001):
+    assert "work_description" not in rule_scored_as_known(spark, sf0001, DAY).columns
