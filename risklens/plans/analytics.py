@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from risklens.operators import rollups as R
 from risklens.operators import scope as Sc
 from risklens.operators.stats import bucket_distribution as histograms, numeric_profile
-from risklens.plans.stages import DEFAULT_AS_OF, scored_works
+from risklens.plans.stages import DEFAULT_AS_OF, scored_works, scored_works_once
 from risklens.plans.store import written
 from risklens.sources.sinks import stored
 
@@ -211,7 +211,7 @@ def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filterable values of seven dimensions."""
-    return Sc.filter_options(scored_works(spark, data_dir))
+    return Sc.filter_options(scored_works_once(spark, data_dir))
 
 
 def scope_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,12 +236,12 @@ def filtered_work_queue(spark: SparkSession, data_dir: str,
 def deep_sample(spark: SparkSession, data_dir: str, scope: Sc.Scope = Sc.Scope(completion="open"), n: int = 3500,
                 seed: int = 42) -> DataFrame:
     """A repeatable sample of the works of one scope with every measure the charts compare (default: open works)."""
-    return Sc.scatter_sample(Sc.filter_scope(scored_works(spark, data_dir), scope), n, seed, DEEP_SAMPLE_COLUMNS)
+    return Sc.scatter_sample(Sc.filter_scope(scored_works_once(spark, data_dir), scope), n, seed, DEEP_SAMPLE_COLUMNS)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str, n: int = 3500, seed: int = 42) -> DataFrame:
     """A repeatable sample of works for exposure-against-risk charts."""
-    return Sc.scatter_sample(scored_works(spark, data_dir), n, seed, SAMPLE_COLUMNS)
+    return Sc.scatter_sample(scored_works_once(spark, data_dir), n, seed, SAMPLE_COLUMNS)
 
 
 def geo_points(spark: SparkSession, data_dir: str, min_risk: float = 25.0) -> DataFrame:

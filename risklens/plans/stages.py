@@ -196,20 +196,35 @@ def anomaly_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return remembered(spark, "anomaly-run", key, build)
 
 
+def _scored(spark: SparkSession, data_dir: str, as_of, params: ForestParams) -> DataFrame:
+    """Rule features, anomaly scores and final scores of all works (lazy)."""
+    rules = rule_scored_works(spark, data_dir, as_of)
+    run = anomaly_run(spark, data_dir, as_of, params)
+    ml = run.scores.select(
+        "link_key", "ml_raw_anomaly_score", "ml_raw_decision_score", "ml_anomaly_percentile", "ml_label",
+        F.col("ml_anomaly_percentile").alias("ml_anomaly_score"))
+    missing = run.matrix.select("link_key", "model_input_missing_pct")
+    anomalies = ml.join(missing, "link_key").withColumns({
+        "ml_score_method": F.lit("isolation_forest_reference_percentile"),
+        "model_version": F.lit(run.package.version),
+    })
+    return final_scores(rules, anomalies, run.package.features)
+
+
 def scored_works(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                  params: ForestParams = ForestParams()) -> DataFrame:
     """The scored works table: rule features, anomaly scores and final scores (written once)."""
-    def build() -> DataFrame:
-        rules = rule_scored_works(spark, data_dir, as_of)
-        run = anomaly_run(spark, data_dir, as_of, params)
-        ml = run.scores.select(
-            "link_key", "ml_raw_anomaly_score", "ml_raw_decision_score", "ml_anomaly_percentile", "ml_label",
-            F.col("ml_anomaly_percentile").alias("ml_anomaly_score"))
-        missing = run.matrix.select("link_key", "model_input_missing_pct")
-        anomalies = ml.join(missing, "link_key").withColumns({
-            "ml_score_method": F.lit("isolation_forest_reference_percentile"),
-            "model_version": F.lit(run.package.version),
-        })
-        return final_scores(rules, anomalies, run.package.features)
-
-    return written(spark, "scored-works", (data_dir, str(as_of), params.trees, params.max_sample, params.seed), build)
+    return written(spark, "scored-works", (data_dir, str(as_of), params.trees, params.max_sample, params.seed),
+                   lambda: _scored(spark, data_dir, as_of, params))
+
+
+def scored_works_once(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      params: ForestParams = ForestParams()) -> DataFrame:
+    """The scored works for a view that reads a few of their columns, once.
+
+    Unless this application has written them already, they aren't written for
+    it: only the columns that the view reads meet their scores.
+    """
+    if is_written(spark, "scored-works", (data_dir, str(as_of), params.trees, params.max_sample, params.seed)):
+        return scored_works(spark, data_dir, as_of, params)
+    return _scored(spark, data_dir, as_of, params)

@@ -1,14 +1,17 @@
 """Scoring laws and review views on the smallest tables, checked against brute force."""
 
 import json
+import shutil
 
 import pandas as pd
 import pytest
 
 from risklens.operators import scope as Sc
+from risklens.operators.iforest import ForestParams
 from risklens.operators.scoring import final_scores
 from risklens.plans import analytics, scoring
-from risklens.plans.stages import rule_scored_works, scored_works
+from risklens.plans.stages import DEFAULT_AS_OF, rule_scored_works, scored_works
+from risklens.plans.store import is_written
 
 
 @pytest.fixture(scope="module")
@@ -210,3 +213,13 @@ def test_group_stats_match_pandas(spark, sf0001, pdf):
             pdf[pdf["work_category"] == row["work_category"]]
         expect = grp["sanction_amount"].median()
         assert (pd.isna(row["median_cost"]) and pd.isna(expect)) or row["median_cost"] == pytest.approx(expect)
+
+
+def test_a_sample_alone_writes_no_scored_works(spark, sf0001, tmp_path):
+    """A view that reads the works once gets the same rows whether or not they are written."""
+    folder = str(shutil.copytree(sf0001, tmp_path / "exports"))
+    alone = sorted(map(tuple, analytics.deep_sample(spark, folder).collect()))
+    params = ForestParams()
+    assert not is_written(spark, "scored-works", (folder, str(DEFAULT_AS_OF), params.trees, params.max_sample, params.seed))
+    scored_works(spark, folder)
+    assert alone and alone == sorted(map(tuple, analytics.deep_sample(spark, folder).collect()))
