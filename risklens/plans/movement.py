@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from risklens.functions.scores import RISK_BANDS
 from risklens.operators.signals import RULE_WEIGHTS
 from risklens.plans.stages import rule_scored_as_known
+from risklens.plans.store import side_by_side
 
 #: Monitoring dates to compare, and past ones to test the bands at.
 PREVIOUS, CURRENT = dt.date(2025, 12, 31), dt.date(2026, 6, 30)
 BACKTEST_DAYS = tuple(dt.date(year, 6, 30) for year in range(2021, 2026))
 
 
+def replayed(spark: SparkSession, data_dir: str, days: Sequence[dt.date]) -> list[DataFrame]:
+    """The rule run of each day, several at the same time."""
+    return side_by_side(spark, *(partial(rule_scored_as_known, spark, data_dir, day) for day in days))
+
+
 def compare_runs(before: DataFrame, now: DataFrame) -> DataFrame:
     """One row per work of ``now`` with both scores and bands, the movement and the newly raised flags.
 
@@ -42,7 +48,7 @@ def risk_movement(spark: SparkSession, data_dir: str, previous: dt.date = PREVIO
 
     Each date is scored from what the exports had brought by then.
     """
-    return compare_runs(*(rule_scored_as_known(spark, data_dir, day) for day in (previous, current)))
+    return compare_runs(*replayed(spark, data_dir, (previous, current)))
 
 
 def band_outcomes(then: DataFrame, later: DataFrame) -> DataFrame:
@@ -68,8 +74,8 @@ def band_outcomes(then: DataFrame, later: DataFrame) -> DataFrame:
 
 def risk_backtest(spark: SparkSession, data_dir: str, days: Sequence[dt.date] = BACKTEST_DAYS) -> DataFrame:
     """Per past date and rule-risk band: how many open works were completed or overspent a year later."""
-    parts = []
-    for day in days:
-        runs = (rule_scored_as_known(spark, data_dir, d) for d in (day, day.replace(year=day.year + 1)))
-        parts.append(band_outcomes(*runs).select(F.lit(day).alias("as_of"), "*"))
+    later = {day: day.replace(year=day.year + 1) for day in days}
+    dates = sorted({*later, *later.values()})
+    runs = dict(zip(dates, replayed(spark, data_dir, dates)))
+    parts = [band_outcomes(runs[day], runs[later[day]]).select(F.lit(day).alias("as_of"), "*") for day in days]
     return reduce(DataFrame.union, parts)

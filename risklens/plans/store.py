@@ -11,13 +11,19 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from risklens.session import scratch_path
-from risklens.sources.sinks import path_exists, write_intermediate
+from risklens.sources.sinks import compiled_methods, path_exists, write_intermediate
 
-_LOCK = threading.RLock()
+#: Steps of a run that may go on at the same time.
+STEPS_AT_ONCE = 3
+
+# One lock per table or object: a step waits only for what it needs itself.
+_LOCKS: dict[tuple, threading.RLock] = {}
 _TABLES: dict[tuple, str] = {}
 _OBJECTS: dict[tuple, object] = {}
 
@@ -40,7 +46,7 @@ def _app_key(spark: SparkSession, key: tuple) -> tuple:
 def written(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table for ``key``, writing ``build()`` to the shared folder on first use."""
     full = _app_key(spark, (name, *key))
-    with _LOCK:
+    with _LOCKS.setdefault(full, threading.RLock()):
         path = _TABLES.get(full)
         if path is None or not path_exists(spark, path):
             path = scratch_path(spark, name)
@@ -58,7 +64,17 @@ def is_written(spark: SparkSession, name: str, key: tuple) -> bool:
 def remembered(spark: SparkSession, name: str, key: tuple, build: Callable[[], object]) -> object:
     """Keep a small driver-side result (such as a trained model package) per application."""
     full = _app_key(spark, (name, *key))
-    with _LOCK:
+    with _LOCKS.setdefault(full, threading.RLock()):
         if full not in _OBJECTS:
             _OBJECTS[full] = build()
         return _OBJECTS[full]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Results of steps that don't need each other, ``STEPS_AT_ONCE`` of them at a time.
+
+    A step is a row of Spark jobs, many of them short. While one is planned or
+    waits for its last tasks, the jobs of the others use the free cores.
+    """
+    with compiled_methods(spark), ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(step)) for step in steps]]

@@ -10,7 +10,8 @@ readers skip); removing them is left to their owner.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,19 +45,24 @@ def _sibling(spark: SparkSession, path: str, tag: str):
 LONGEST_COMPILED_METHOD = 8000
 
 
-def write_intermediate(df: DataFrame, path: str) -> None:
-    """Write ``df`` to the new folder ``path``, compressed for tables that are read back soon.
+@contextmanager
+def compiled_methods(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark splits those generated methods that Java wouldn't compile.
 
-    Cleaning and scoring have many expressions per row. Spark would put them all
-    into one method; with this limit it splits those that Java wouldn't compile.
+    Cleaning and scoring have many expressions per row, which Spark would put into one method.
     """
-    conf = df.sparkSession.conf
-    limit = conf.get("spark.sql.codegen.hugeMethodLimit")
-    conf.set("spark.sql.codegen.hugeMethodLimit", min(int(limit), LONGEST_COMPILED_METHOD))
+    limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", min(int(limit), LONGEST_COMPILED_METHOD))
     try:
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        yield
     finally:
-        conf.set("spark.sql.codegen.hugeMethodLimit", limit)
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", limit)
+
+
+def write_intermediate(df: DataFrame, path: str) -> None:
+    """Write ``df`` to the new folder ``path``, compressed for tables that are read back soon."""
+    with compiled_methods(df.sparkSession):
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
