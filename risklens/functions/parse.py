@@ -36,9 +36,10 @@ MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
 NAMED_MONTH = r"^[0-9]{1,2}-[A-Za-z]+-[0-9]{4}" + _TIME_NO_FRACTION + "$"
 _TOKEN_SPLIT = r"[^0-9A-Za-z]+"
 
-# Dates without a time of day, the usual case: day first is turned round to year first.
+# Dates without a time of day, the usual case, and those day-first ones that have ten characters.
 _BARE_DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})$"
 _BARE_YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_TEN_DAY_FIRST = r"^[0-9]{2}([/.-])[0-9]{2}\1[0-9]{4}$"
 # Starts of other day-first dates, which are turned round to year first.
 _DAY_FIRST_START = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})(?![0-9])"
 _NAMED_START = r"^([0-9]{1,2})-[A-Za-z]+-([0-9]{4})"
@@ -58,7 +59,7 @@ def parse_number(c: Column | str) -> Column:
 def money_text(c: Column | str) -> Column:
     """Money text reduced to a bare number text: no '₹', leading 'Rs'/'Rs.' or commas, trimmed."""
     t = utrim(F.replace(_col(c), F.lit("₹"), F.lit("")))
-    t = F.regexp_replace(t, r"(?i)^rs\.?", "")
+    t = F.when(t.startswith("R") | t.startswith("r"), F.regexp_replace(t, r"(?i)^rs\.?", "")).otherwise(t)
     return utrim(F.replace(t, F.lit(","), F.lit("")))
 
 
@@ -103,14 +104,16 @@ def _month_number(name: Column) -> Column:
 
 def bare_date(text: Column) -> Column:
     """Trimmed d/m/y, d-m-y, d.m.y or y-m-d text without a time as ``timestamp_ntz``; null for all else."""
-    iso = F.regexp_replace(text, _BARE_DAY_FIRST, "$4-$3-$1")
-    return F.when(iso.rlike(_BARE_YEAR_FIRST), iso.try_cast("timestamp_ntz"))
+    turned = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2))
+    return (F.when(text.rlike(_BARE_YEAR_FIRST), text.try_cast("timestamp_ntz"))
+            .when(text.rlike(_TEN_DAY_FIRST), turned.try_cast("timestamp_ntz"))
+            .when(text.rlike(_BARE_DAY_FIRST), F.regexp_replace(text, _BARE_DAY_FIRST, "$4-$3-$1").try_cast("timestamp_ntz")))
 
 
 def plain_date(text: Column) -> Column:
     """Trimmed date text as ``timestamp_ntz`` where its first fitting shape holds a real date; null for all else.
 
-    The date is turned round to year first, which a cast reads. A null leaves the
+    A date that isn't year first is turned round, which a cast then reads. A null leaves the
     text to :func:`timestamp_from_tokens`, which also tries the other shapes but
     takes several times as long.
     """
@@ -120,7 +123,8 @@ def plain_date(text: Column) -> Column:
     iso = F.when(text.rlike(NAMED_MONTH), F.regexp_replace(text, F.lit(_NAMED_START), year_month)).otherwise(
         F.regexp_replace(text, _DAY_FIRST_START, "$4-$3-$1"))
     longer = F.when(iso.rlike(YEAR_FIRST), iso.try_cast("timestamp_ntz"))
-    return F.when(text.rlike("[ A-Za-z]"), longer).otherwise(bare_date(text))
+    return (F.when(text.rlike(YEAR_FIRST), text.try_cast("timestamp_ntz"))
+            .when(text.rlike("[ A-Za-z]"), longer).otherwise(bare_date(text)))
 
 
 def date_tokens(text: Column) -> Column:

@@ -36,7 +36,11 @@ def null_tokens(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Trim Unicode white space at both ends (Spark's ``trim`` strips only spaces)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    c = _col(c)
+    last = F.substring(c, -1, 1)
+    # Most texts start and end with a visible ASCII character; comparing those two takes less time than looking for blanks.
+    tidy = (c >= "!") & (c < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.when(tidy, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def blanks_to_spaces(c: Column | str) -> Column:

@@ -125,13 +125,17 @@ RULE_SOURCES = (
 
 
 def _rule_run(works: DataFrame, day: dt.date) -> DataFrame:
-    """All rule signals, scores and explanations of linked works, with the inputs of the rules and no other column."""
+    """All rule signals, scores and explanations of linked works, with the inputs of the rules and no other column.
+
+    The inputs and the figures of peer groups are written. What follows from them
+    within one work is lazy, so that a reader pays for the columns it looks at.
+    """
     sources = stored(works.select(*RULE_SOURCES), "linked-works")
     return rule_features(stored(work_features(sources, day).select(*RULE_INPUTS), "rule-inputs"))
 
 
 def rule_signals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rule signals, scores and explanations per ``link_key`` (written once).
+    """Rule signals, scores and explanations per ``link_key`` (their inputs are written once).
 
     Taken from the rule-scored works where this application has master works.
     Otherwise only what the rules look at is linked and written, which for large
@@ -140,13 +144,13 @@ def rule_signals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     key = (data_dir, str(as_of))
     if is_written(spark, "master-works", key):
         return rule_scored_works(spark, data_dir, as_of)
-    return written(spark, "rule-signals", key, lambda: _rule_run(linked(spark, data_dir), as_of))
+    return remembered(spark, "rule-signals", key, lambda: _rule_run(linked(spark, data_dir), as_of))
 
 
 def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """The rule run as it would have gone on ``day``: only rows extracted by then, ages measured at it.
 
-    Has the columns of :func:`rule_signals`, written once per day and application.
+    Has the columns of :func:`rule_signals`, whose inputs are written once per day and application.
     """
     def known(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         table = cleaned_table(spark, data_dir, name)
@@ -154,7 +158,7 @@ def rule_scored_as_known(spark: SparkSession, data_dir: str, day: dt.date) -> Da
             return table
         return table.filter(F.col("extracted_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz"))
 
-    return written(spark, "rule-signals-known", (data_dir, str(day)), lambda: _rule_run(linked(spark, data_dir, known), day))
+    return remembered(spark, "rule-signals-known", (data_dir, str(day)), lambda: _rule_run(linked(spark, data_dir, known), day))
 
 
 @dataclass

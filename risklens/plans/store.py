@@ -77,4 +77,4 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     waits for its last tasks, the jobs of the others use the free cores.
     """
     with compiled_methods(spark), ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
-        return [done.result() for done in [pool.submit(inheritable_thread_target(step)) for step in steps]]
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
