@@ -35,7 +35,7 @@ from risklens.operators.features import work_features
 from risklens.operators.iforest import ForestParams
 from risklens.operators.scoring import final_scores
 from risklens.operators.signals import RULE_INPUTS, rule_features
-from risklens.plans.store import is_written, remembered, written
+from risklens.plans.store import is_written, remembered, side_by_side, written
 from risklens.sources.exports import read_export
 from risklens.sources.sinks import stored
 
@@ -202,8 +202,9 @@ def anomaly_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def _scored(spark: SparkSession, data_dir: str, as_of, params: ForestParams) -> DataFrame:
     """Rule features, anomaly scores and final scores of all works (lazy)."""
-    rules = rule_scored_works(spark, data_dir, as_of)
-    run = anomaly_run(spark, data_dir, as_of, params)
+    master_works(spark, data_dir, as_of)
+    rules, run = side_by_side(spark, lambda: rule_scored_works(spark, data_dir, as_of),
+                              lambda: anomaly_run(spark, data_dir, as_of, params))
     ml = run.scores.select(
         "link_key", "ml_raw_anomaly_score", "ml_raw_decision_score", "ml_anomaly_percentile", "ml_label",
         F.col("ml_anomaly_percentile").alias("ml_anomaly_score"))
